@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from skywx.functions.timefmt import name_stamp, to_epoch_seconds
 from skywx.operators import gold, spatial
-from skywx.operators.flights import silver_flights
-from skywx.operators.weather import silver_weather
-from skywx.plans import layers
+from skywx.operators.flights import SILVER_FLIGHT_COLUMNS, silver_flights
+from skywx.operators.weather import SILVER_WEATHER_COLUMNS, silver_weather
+from skywx.plans import incremental, layers
 from skywx.session import ensure_utc, new_work_dir
 from skywx.sources import landed
 
@@ -157,3 +157,116 @@ def storm_hotspots(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     layers.append_layer(enriched_rows(spark, tables_dir, t), path, ["year", "month"])
     name = layers.register_layer(spark, "silver_enriched", path)
     return gold.storm_hotspots_sql(spark, name)
+
+
+# --------------------------------------------------------------------------- incremental layers
+
+
+def hourly_run_instants(spark: SparkSession, tables_dir: str, every_hours: int = 1) -> list[int]:
+    """Run instants every ``every_hours`` hours, on the hour, from the first hour
+    after the earliest landing up to the first hour at or after the latest one."""
+    row = landed.read_state_rows(spark, tables_dir).agg(
+        F.unix_seconds(F.min("landed_at")).alias("lo"), F.unix_seconds(F.max("landed_at")).alias("hi")
+    ).first()
+    step = 3600 * every_hours
+    first = (int(row["lo"]) // 3600 + 1) * 3600
+    last = -(-int(row["hi"]) // 3600) * 3600
+    runs = list(range(first, last + 1, step))
+    if runs[-1] < last:
+        runs.append(last)
+    return runs
+
+
+def _without_run(df: DataFrame) -> DataFrame:
+    return df.drop("run") if "run" in df.columns else df
+
+
+def silver_flights_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """One flight ingest run at ``as_of`` into an empty silver flights layer;
+    returns the layer read back (partition columns year, month restored)."""
+    t = _as_of(spark, tables_dir, as_of)
+    root = new_work_dir(spark, "silver-flights")
+    incremental.ingest_flights(landed.read_state_rows(spark, tables_dir), f"{root}/table", f"{root}/progress", t)
+    out = layers.read_layer(spark, f"{root}/table")
+    return out.select(*SILVER_FLIGHT_COLUMNS)
+
+
+def silver_weather_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """One weather ingest run at ``as_of`` into an empty silver weather layer
+    (partitioned by country); returns the layer read back."""
+    t = _as_of(spark, tables_dir, as_of, weather_only=True)
+    root = new_work_dir(spark, "silver-weather")
+    incremental.ingest_weather(landed.read_weather_reports(spark, tables_dir), f"{root}/table", f"{root}/progress", t)
+    return layers.read_layer(spark, f"{root}/table").select(*SILVER_WEATHER_COLUMNS)
+
+
+def partitioned_layer_readback(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The silver weather layer read back from its country folders."""
+    return silver_weather_ingest(spark, tables_dir, as_of)
+
+
+def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+    """Hourly flight ingest runs over newly landed documents; the silver flights
+    layer after the last run."""
+    ensure_utc(spark)
+    runs = runs or hourly_run_instants(spark, tables_dir)
+    root = new_work_dir(spark, "flight-ingest")
+    states = landed.read_state_rows(spark, tables_dir)
+    for r in runs:
+        incremental.ingest_flights(states, f"{root}/table", f"{root}/progress", r)
+    return layers.read_layer(spark, f"{root}/table").select(*SILVER_FLIGHT_COLUMNS)
+
+
+def weather_ingest_restart(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+    """Hourly weather ingest runs over newly landed report files; the silver
+    weather layer after the last run."""
+    ensure_utc(spark)
+    runs = runs or hourly_run_instants(spark, tables_dir)
+    root = new_work_dir(spark, "weather-ingest")
+    reports = landed.read_weather_reports(spark, tables_dir)
+    for r in runs:
+        incremental.ingest_weather(reports, f"{root}/table", f"{root}/progress", r)
+    return layers.read_layer(spark, f"{root}/table").select(*SILVER_WEATHER_COLUMNS)
+
+
+ENRICH_NEW_COLUMNS = [
+    "icao24", "snapshot_time", "latitude", "longitude", "time_position", "city", "country", "lat", "lon",
+    "weather", "description", "distance_km", "source_file", "processing_date", "year", "month", "day",
+]
+
+
+class HourlyLayers:
+    """Folders of the incremental silver layers of one deployment."""
+
+    def __init__(self, root: str):
+        self.root = root
+        self.flights = f"{root}/silver_flights"
+        self.weather = f"{root}/silver_weather"
+        self.enriched = f"{root}/silver_enriched"
+
+    def progress(self, stage: str) -> str:
+        return f"{self.root}/_progress/{stage}"
+
+    def run(self, spark: SparkSession, tables_dir: str, r: int) -> None:
+        """Flight ingest, weather ingest, then enrichment of new documents at ``r``."""
+        incremental.ingest_flights(landed.read_state_rows(spark, tables_dir), self.flights, self.progress("flights"), r)
+        incremental.ingest_weather(landed.read_weather_reports(spark, tables_dir), self.weather, self.progress("weather"), r)
+        if incremental.path_exists(spark, self.flights) and incremental.path_exists(spark, self.weather):
+            incremental.enrich_new(
+                _without_run(layers.read_layer(spark, self.flights)),
+                _without_run(layers.read_layer(spark, self.weather)),
+                self.enriched,
+                self.progress("enriched"),
+                r,
+            )
+
+
+def enrich_new_flights(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+    """Hourly enrichment of the silver flight rows added since the last run; the
+    enriched layer after the last run."""
+    ensure_utc(spark)
+    runs = runs or hourly_run_instants(spark, tables_dir)
+    deploy = HourlyLayers(new_work_dir(spark, "hourly"))
+    for r in runs:
+        deploy.run(spark, tables_dir, r)
+    return layers.read_layer(spark, deploy.enriched).select(*ENRICH_NEW_COLUMNS)

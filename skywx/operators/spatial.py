@@ -78,27 +78,39 @@ def station_hour_map(flight_hours: DataFrame, run_hours: DataFrame) -> DataFrame
     )
 
 
-def attach_station_hour(flights: DataFrame, stations: DataFrame) -> DataFrame:
+def hour_map_for(flights: DataFrame, stations: DataFrame) -> DataFrame:
+    """The snapshot-hour -> station-hour map for the hours of ``flights``.
+
+    Only ``snapshot_time`` of the flights is read, so the scan behind it is a
+    single narrow column.
+    """
+    flight_hours = flights.select(epoch_hour("snapshot_time").alias("snap_hour")).distinct()
+    return station_hour_map(flight_hours, stations.select("run_hour").distinct())
+
+
+def attach_station_hour(flights: DataFrame, hours: DataFrame) -> DataFrame:
     """Flights with ``snap_hour`` and the ``station_hour`` whose weather they use.
 
     Flights whose hour has no weather at or before it are dropped here; use
     :func:`flights_without_weather` to find them.
     """
     f = flights.withColumn("snap_hour", epoch_hour("snapshot_time"))
-    hours = station_hour_map(
-        f.select("snap_hour").distinct(),
-        stations.select("run_hour").distinct(),
-    )
     return f.join(F.broadcast(hours), "snap_hour")
 
 
-def flights_without_weather(flights: DataFrame, stations: DataFrame) -> DataFrame:
+def flights_without_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Flight rows whose snapshot hour has no weather run at or before it."""
+    hours = hour_map_for(flights, stations_of(weather))
     f = flights.withColumn("snap_hour", epoch_hour("snapshot_time"))
-    hours = station_hour_map(f.select("snap_hour").distinct(), stations.select("run_hour").distinct())
     return f.join(F.broadcast(hours), "snap_hour", "left_anti").drop("snap_hour")
 
 
+def stations_for_hours(stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Stations of the run hours some snapshot uses, keyed by ``station_hour``."""
+    used = hours.select(F.col("station_hour").alias("run_hour")).distinct()
+    return stations.join(F.broadcast(used), "run_hour", "left_semi").withColumnRenamed("run_hour", "station_hour")
+
+
 def _cell_size(degrees: float) -> float:
     # Slightly wider than the box so that points within the box are at most one
     # cell apart even when one sits exactly on a cell edge.
@@ -136,9 +148,9 @@ def box_pairs(
     ``distance_km``.  Repeated flight rows give repeated pairs.
     """
     stations = stations_of(weather)
-    f = attach_station_hour(positioned(flights), stations)
-    used_hours = f.select(F.col("station_hour").alias("run_hour")).distinct()
-    s = stations.join(F.broadcast(used_hours), "run_hour", "left_semi").withColumnRenamed("run_hour", "station_hour")
+    hours = hour_map_for(flights, stations)
+    f = attach_station_hour(positioned(flights), hours)
+    s = stations_for_hours(stations, hours)
     station_rows = s.count()
     s = sized_broadcast(replicate_to_neighbour_cells(s, degrees), station_rows * 9, broadcast_max_rows)
     d = _cell_size(degrees)
