@@ -16,4 +16,12 @@ Layout:
 * ``jobs``      -- one function per published job, taking ``(spark, tables_dir)``
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (pandas group functions,
+# streaming batch handlers) are shipped by value, so executors need no install.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming", "jobs"]

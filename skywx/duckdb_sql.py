@@ -62,12 +62,10 @@ def silver_weather_cte(run: str = FLIGHT_RUN) -> str:
     return f"""weather_flat as (
   select name as city, sys.country as country, coord.lat as lat, coord.lon as lon,
     weather[1].main as weather, weather[1].description as description,
-    case when json_valid(main) and json_type(main) = 'OBJECT'
-              and json_type(main, '$.temp') in ('DOUBLE', 'BIGINT', 'UBIGINT')
-         then (main->>'$.temp')::DOUBLE end as temp,
-    case when json_valid(main) and json_type(main) = 'OBJECT'
-              and json_type(main, '$.humidity') in ('BIGINT', 'UBIGINT')
-         then (main->>'$.humidity')::BIGINT end as humidity,
+    case when json_valid(main) then case when json_type(main) = 'OBJECT' then
+         case when json_type(main, '$.temp') in ('DOUBLE', 'BIGINT', 'UBIGINT') then (main->>'$.temp')::DOUBLE end end end as temp,
+    case when json_valid(main) then case when json_type(main) = 'OBJECT' then
+         case when json_type(main, '$.humidity') in ('BIGINT', 'UBIGINT') then (main->>'$.humidity')::BIGINT end end end as humidity,
     wind.speed as wind_speed, dt as observed_time, file_name as source_file,
     {_ist(run)} as timestamp_sil
   from weather_reports where main is not null and main <> ''
@@ -87,7 +85,8 @@ def _hav(lat1, lon1, lat2, lon2) -> str:
         f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)"
     )
-    return f"2 * 6371.0 * asin(sqrt(least({a}, 1.0)))"
+    # Clamp with CASE: least() would turn a null term into 1.
+    return f"2 * 6371.0 * asin(sqrt(case when ({a}) > 1.0 then 1.0 else ({a}) end))"
 
 
 def pairs_cte(run: str = FLIGHT_RUN) -> str:
@@ -181,3 +180,207 @@ from silver_flights f
 where f.latitude is not null and f.longitude is not null
   and not exists (select 1 from matched m where m.snapshot_time = f.snapshot_time
                   and m.latitude = f.latitude and m.longitude = f.longitude)"""
+
+
+# --------------------------------------------------------------------------- flight reports
+
+_SF = f"with {silver_flights_cte()}"
+
+AIRCRAFT_PER_COUNTRY_SNAPSHOT = f"""{_SF}
+select snapshot_time, origin_country, count(distinct icao24) as aircraft,
+  count(distinct case when on_ground = false then icao24 end) as airborne, count(*) as states
+from silver_flights group by all"""
+
+AIRCRAFT_DENSITY_GRID = f"""{_SF}
+select snapshot_time, cast(floor(latitude::DOUBLE) as int) as cell_lat, cast(floor(longitude::DOUBLE) as int) as cell_lon,
+  count(distinct icao24) as aircraft, count(*) as positions
+from silver_flights where latitude is not null and longitude is not null group by all"""
+
+REPEATED_ADDRESSES = f"""{_SF}
+select snapshot_time, icao24, count(*) as rows,
+  count(distinct case when latitude is not null and longitude is not null then (latitude, longitude) end) as distinct_positions,
+  count(distinct callsign) as callsigns
+from silver_flights where icao24 is not null group by all having count(*) > 1"""
+
+STALE_POSITIONS = f"""{_SF}
+select icao24, snapshot_time, time_position, snapshot_time - time_position as age, source_doc
+from silver_flights where time_position is not null and snapshot_time - time_position > 300"""
+
+POSITION_LATENCY = f"""{_SF}
+select source_doc, snapshot_time, count(*) as fixes, avg(snapshot_time - time_position) as mean_age,
+  max(snapshot_time - time_position) as max_age
+from silver_flights where time_position is not null group by all"""
+
+FREQUENT_ADDRESSES = f"""{_SF}
+select icao24, count(*) as rows_estimate from silver_flights where icao24 is not null group by all
+having count(*) > 0.01 * (select count(*) from silver_flights)"""
+
+AIRCRAFT_TRACK_DISTANCE = f"""{_SF},
+p as (select distinct icao24, snapshot_time, latitude, longitude from silver_flights
+      where icao24 is not null and latitude is not null and longitude is not null),
+good as (select * from p where icao24 not in (
+  select icao24 from p group by icao24, snapshot_time having count(*) > 1)),
+legs as (select icao24, {_hav('lag(latitude) over w', 'lag(longitude) over w', 'latitude', 'longitude')} as leg_km
+  from good window w as (partition by icao24 order by snapshot_time))
+select icao24, count(*) as snapshots, count(leg_km) as legs, coalesce(sum(leg_km), 0) as track_km, max(leg_km) as max_leg_km
+from legs group by icao24"""
+
+
+def _bad_slots() -> str:
+    terms = []
+    for i, (n, k) in enumerate(_SLOTS):
+        if k == "string":
+            continue
+        typed = _slot(i, n, k).rsplit(" as ", 1)[0]
+        terms.append(f"(case when state[{i + 1}] is not null and ({typed}) is null then 1 else 0 end)")
+    return " + ".join(terms)
+
+
+FLIGHT_SLOT_QUALITY = f"""with s as (select doc_name, state,
+  {_bad_slots()} as bad,
+  {_slot(6, 'latitude', 'float').rsplit(' as ', 1)[0]} as lat,
+  {_slot(5, 'longitude', 'float').rsplit(' as ', 1)[0]} as lon
+  from state_vectors),
+rep as (select doc_name, sum(n - 1) as repeated_states from
+  (select doc_name, state, count(*) as n from s where state is not null group by all) group by doc_name)
+select doc_name, count(state) as states,
+  count(*) filter (where state is not null and len(state) < 17) as short_states,
+  coalesce(sum(bad) filter (where state is not null), 0) as bad_values,
+  count(*) filter (where state is not null and (lat is null or lon is null)) as no_position,
+  coalesce(any_value(repeated_states), 0) as repeated_states
+from s left join rep using (doc_name) group by doc_name"""
+
+LATE_DOCUMENTS = """with d as (select distinct doc_name, doc_time, landed_at,
+  regexp_extract(doc_name, '^[^/]*/(.*)/[^/]*$', 1) as feed from state_vectors)
+select a.doc_name, a.doc_time, a.landed_at, epoch(a.landed_at)::BIGINT - a.doc_time as delay_seconds, count(*) as overtaken_by
+from d a join d b on a.feed = b.feed and b.doc_time > a.doc_time and b.landed_at < a.landed_at
+group by all"""
+
+# --------------------------------------------------------------------------- weather reports
+
+_SW = f"with {silver_weather_cte(WEATHER_RUN)}"
+_RUN_HOUR = "date_trunc('hour', strptime(regexp_extract(source_file, '(\\d{8}_\\d{6})', 1), '%Y%m%d_%H%M%S'))"
+
+CITY_WEATHER_EXTREMES = f"""{_SW}
+select country, city, lat, lon, count(*) as reports, min(temp) as min_temp, max(temp) as max_temp,
+  min(humidity) as min_humidity, max(humidity) as max_humidity,
+  min(observed_time) filter (where temp = (select min(temp) from silver_weather w2 where w2.country is not distinct from silver_weather.country
+       and w2.city is not distinct from silver_weather.city and w2.lat is not distinct from silver_weather.lat and w2.lon is not distinct from silver_weather.lon)) as min_temp_time,
+  min(observed_time) filter (where temp = (select max(temp) from silver_weather w2 where w2.country is not distinct from silver_weather.country
+       and w2.city is not distinct from silver_weather.city and w2.lat is not distinct from silver_weather.lat and w2.lon is not distinct from silver_weather.lon)) as max_temp_time
+from silver_weather group by all"""
+
+CITY_WEATHER_DAILY = f"""{_SW}
+select country, city, lat, lon, cast(to_timestamp(observed_time) at time zone 'UTC' as date) as day, count(*) as reports,
+  avg(temp) as mean_temp, min(temp) as min_temp, max(temp) as max_temp, avg(humidity) as mean_humidity, max(wind_speed) as max_wind
+from silver_weather group by all"""
+
+_STORM_W = "description in ('very heavy rain', 'heavy intensity rain', 'moderate rain')"
+
+STORM_HOURS_PER_CITY = f"""{_SW},
+h as (select country, city, lat, lon, epoch({_RUN_HOUR})::BIGINT as hour, max(case when {_STORM_W} then 1 else 0 end) as stormy
+      from silver_weather group by all),
+i as (select *, hour - 3600 * row_number() over (partition by country, city, lat, lon order by hour) as island from h where stormy = 1),
+l as (select country, city, lat, lon, max(n) as longest from (select country, city, lat, lon, island, count(*) as n from i group by all) group by all)
+select h.country, h.city, h.lat, h.lon, count(*) as hours, sum(stormy) as storm_hours, coalesce(any_value(l.longest), 0) as longest_storm
+from h left join l on h.country is not distinct from l.country and h.city is not distinct from l.city
+  and h.lat is not distinct from l.lat and h.lon is not distinct from l.lon
+group by h.country, h.city, h.lat, h.lon"""
+
+CONDITION_TRANSITIONS = f"""{_SW},
+s as (select * from (select country, city, lat, lon, {_RUN_HOUR} as hour, weather,
+        row_number() over (partition by country, city, lat, lon, {_RUN_HOUR} order by observed_time desc nulls last, weather nulls last) as rn
+      from silver_weather) where rn = 1),
+t as (select country, city, lat, lon, lag(hour) over w as from_hour, hour as to_hour,
+        lag(weather) over w as from_weather, weather as to_weather
+      from s window w as (partition by country, city, lat, lon order by hour))
+select * from t where from_hour is not null and from_weather is distinct from to_weather"""
+
+CONDITION_MIX = f"""{_SW}
+select {_RUN_HOUR} as hour_start, weather, count(*) as rows, count(distinct (country, city, lat, lon)) as cities
+from silver_weather group by all"""
+
+SHARED_CITY_NAMES = """select name, count(distinct id) as ids, count(distinct {'c': sys.country}) as countries,
+  count(distinct (coord.lat, coord.lon)) as places
+from weather_reports group by name having count(distinct id) > 1"""
+
+STALE_OBSERVATIONS = """select file_name, id, name, dt,
+  epoch(strptime(regexp_extract(file_name, '(\\d{8}_\\d{6})', 1), '%Y%m%d_%H%M%S'))::BIGINT - dt as age
+from weather_reports
+where epoch(strptime(regexp_extract(file_name, '(\\d{8}_\\d{6})', 1), '%Y%m%d_%H%M%S'))::BIGINT - dt > 3600"""
+
+WEATHER_REPORT_QUALITY = f"""with {silver_weather_cte(WEATHER_RUN)},
+base as (select file_name, count(*) as reports,
+  count(*) filter (where main is null or main = '') as dropped,
+  count(*) filter (where main is not null and main <> '' and coalesce(case when json_valid(main) then
+                   case when json_type(main) = 'OBJECT' then json_type(main, '$.temp') in ('DOUBLE', 'BIGINT', 'UBIGINT') end end, false) = false) as unreadable,
+  count(*) filter (where weather is null or len(weather) = 0) as no_condition
+  from weather_reports group by file_name),
+kept as (select source_file as file_name, count(*) as n from weather_flat group by all),
+out as (select source_file as file_name, count(*) as n from silver_weather group by all)
+select b.file_name, reports, dropped, unreadable, no_condition, coalesce(k.n, 0) - coalesce(o.n, 0) as deduplicated
+from base b left join kept k using (file_name) left join out o using (file_name)"""
+
+# --------------------------------------------------------------------------- responses and lists
+
+_WS = r"'^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$'"
+
+LOCATION_LIST = f"""select list_name, line_no, regexp_replace(line, {_WS}, '', 'g') as city from city_list
+where regexp_replace(line, {_WS}, '', 'g') <> ''"""
+
+_OUTCOMES = """outcomes as (
+  select request_id, run_name, requested_city, payload,
+    coalesce(case when json_valid(payload) then json_type(payload) = 'OBJECT' end, false) as parsed,
+    coalesce(list_contains(case when json_valid(payload) then case when json_type(payload) = 'OBJECT' then json_keys(payload) end end, 'error'), false) as has_error
+  from weather_responses),
+routed as (
+  select request_id, run_name, requested_city,
+    case when parsed and not has_error then 'ok' else 'failed' end as outcome,
+    case when parsed then case when has_error then payload->>'$.error' end end as error,
+    case when parsed then case when not has_error then payload->>'$.name' else payload->>'$.city' end end as city_in_payload
+  from outcomes)"""
+
+RESPONSE_ROUTING = f"with {_OUTCOMES} select request_id, run_name, outcome, error, city_in_payload from routed"
+
+WEATHER_FETCH_LANDING = f"""with {_OUTCOMES}
+select run_name, count(*) filter (where outcome = 'ok') as successful_calls, count(*) filter (where outcome = 'failed') as failed_calls,
+  case when count(*) filter (where outcome = 'ok') > 0 then run_name end as output_location
+from routed group by run_name"""
+
+LOCATION_FAILURES = f"""with {_OUTCOMES}
+select requested_city, count(*) as requests, count(*) filter (where outcome = 'failed') as failures,
+  count(distinct case when outcome = 'failed' then run_name end) as runs_failed,
+  arg_max_null(error, (run_name, request_id)) filter (where outcome = 'failed') as last_error
+from routed group by requested_city having count(*) filter (where outcome = 'failed') > 0"""
+
+LOCATION_COVERAGE = f"""with {_OUTCOMES},
+per_run as (select run_name, count(*) as requested, count(distinct requested_city) as distinct_requested,
+  count(*) filter (where outcome = 'ok') as succeeded, count(*) filter (where outcome = 'failed') as failed
+  from routed group by run_name),
+landed as (select file_name as run_name, count(*) as landed from weather_reports group by all)
+select p.*, coalesce(l.landed, 0) as landed from per_run p left join landed l using (run_name)"""
+
+# --------------------------------------------------------------------------- enriched reports
+
+_EN = f"with {enriched_cte()}"
+
+DISTINCT_AIRCRAFT_PER_CITY_DAY = f"""{_EN}
+select {_EVENT_DATE} as date, country, city, count(distinct icao24) as aircraft,
+  count(distinct case when {_STORM} then icao24 end) as storm_aircraft
+from enriched group by all"""
+
+STORM_EXPOSURE_PER_AIRCRAFT = f"""{_EN}
+select icao24, count(*) as snapshots, count(*) filter (where {_STORM}) as storm_snapshots,
+  min(snapshot_time) filter (where {_STORM}) as first_storm_time,
+  count(distinct case when {_STORM} then {{'country': country, 'city': city}} end) as storm_cities
+from enriched group by all"""
+
+HOURLY_STORM_SHARE = f"""{_EN}
+select to_timestamp(floor(snapshot_time / 3600) * 3600) at time zone 'UTC' as hour_start, count(*) as matched,
+  count(*) filter (where {_STORM}) as in_storm, (count(*) filter (where {_STORM}))::DOUBLE / count(*) as storm_share
+from enriched group by all"""
+
+AIRBORNE_STORM_EXPOSURE = f"""{_EN}
+select {_EVENT_DATE} as date, country, city, count(*) as airborne, count(*) filter (where {_STORM}) as airborne_in_storm,
+  count(distinct case when {_STORM} then icao24 end) as aircraft
+from enriched where on_ground = false group by all"""
