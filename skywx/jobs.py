@@ -205,11 +205,11 @@ def partitioned_layer_readback(spark: SparkSession, tables_dir: str, as_of=None)
     return silver_weather_ingest(spark, tables_dir, as_of)
 
 
-def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
     """Hourly flight ingest runs over newly landed documents; the silver flights
     layer after the last run."""
     ensure_utc(spark)
-    runs = runs or hourly_run_instants(spark, tables_dir)
+    runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
     root = new_work_dir(spark, "flight-ingest")
     states = landed.read_state_rows(spark, tables_dir)
     for r in runs:
@@ -217,11 +217,11 @@ def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None) -> Da
     return layers.read_layer(spark, f"{root}/table").select(*SILVER_FLIGHT_COLUMNS)
 
 
-def weather_ingest_restart(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+def weather_ingest_restart(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
     """Hourly weather ingest runs over newly landed report files; the silver
     weather layer after the last run."""
     ensure_utc(spark)
-    runs = runs or hourly_run_instants(spark, tables_dir)
+    runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
     root = new_work_dir(spark, "weather-ingest")
     reports = landed.read_weather_reports(spark, tables_dir)
     for r in runs:
@@ -261,11 +261,11 @@ class HourlyLayers:
             )
 
 
-def enrich_new_flights(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+def enrich_new_flights(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
     """Hourly enrichment of the silver flight rows added since the last run; the
     enriched layer after the last run."""
     ensure_utc(spark)
-    runs = runs or hourly_run_instants(spark, tables_dir)
+    runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
     deploy = HourlyLayers(new_work_dir(spark, "hourly"))
     for r in runs:
         deploy.run(spark, tables_dir, r)

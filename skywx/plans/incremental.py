@@ -58,7 +58,14 @@ class ProgressLog:
 
     def record(self, names: DataFrame, run: int, name_col: str = "name") -> None:
         rows = names.select(F.col(name_col).alias("name")).distinct().withColumn("run", F.lit(run).cast("long"))
-        layers.overwrite_partitions(rows, self.path, ["run"])
+        # One run's names are few: one file per run keeps the log cheap to list.
+        (
+            rows.coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run")
+            .parquet(self.path)
+        )
 
 
 def run_stage(
