@@ -384,3 +384,106 @@ AIRBORNE_STORM_EXPOSURE = f"""{_EN}
 select {_EVENT_DATE} as date, country, city, count(*) as airborne, count(*) filter (where {_STORM}) as airborne_in_storm,
   count(distinct case when {_STORM} then icao24 end) as aircraft
 from enriched where on_ground = false group by all"""
+
+
+# --------------------------------------------------------------------------- multi-run jobs
+# Runs every 6 hours on the hour, from the first hour after the earliest flight
+# landing up to the first hour at or after the latest one (the jobs' default).
+
+_FIRST = "((floor(epoch((select min(landed_at) from state_vectors)) / 3600) + 1) * 3600)"
+_LAST = "(ceil(epoch((select max(landed_at) from state_vectors)) / 3600) * 3600)"
+
+
+def _run_at(t: str, step: int = 21600) -> str:
+    """The first scheduled run at or after epoch ``t`` (null when after the last run)."""
+    return (
+        f"(case when {t} > {_LAST} then null when {t} <= {_FIRST} then {_FIRST} "
+        f"else least({_FIRST} + ceil(({t} - {_FIRST}) / {step}) * {step}, {_LAST}) end)"
+    )
+
+
+def _run_ts(t: str) -> str:
+    return f"to_timestamp({_run_at(t)})"
+
+
+_FILE_STAMP = "epoch(strptime(regexp_extract(file_name, '(\\d{8}_\\d{6})', 1), '%Y%m%d_%H%M%S'))"
+
+
+def _with_runs(body: str) -> str:
+    """Rename the landed views so the silver CTEs see only rows taken by some run,
+    each carrying its run instant (``run_at``)."""
+    return body.replace("from state_vectors where state is not null", "from sv_runs where state is not null").replace(
+        "from weather_reports where main is not null", "from wr_runs where main is not null"
+    )
+
+
+_RUN_VIEWS = f"""sv_runs as (select *, {_run_ts('epoch(landed_at)')} as run_at from state_vectors
+  where {_run_at('epoch(landed_at)')} is not null),
+wr_runs as (select *, {_run_ts(_FILE_STAMP)} as run_at from weather_reports
+  where {_run_at(_FILE_STAMP)} is not null)"""
+
+FLIGHT_INGEST_RESTART = "with " + _RUN_VIEWS + ",\n" + _with_runs(silver_flights_cte("run_at")) + "\nselect * from silver_flights"
+
+WEATHER_INGEST_RESTART = "with " + _RUN_VIEWS + ",\n" + _with_runs(silver_weather_cte("run_at")) + "\nselect * from silver_weather"
+
+_ENRICH_RUNS = "with " + _RUN_VIEWS + ",\n" + _with_runs(pairs_cte("run_at")).replace(
+    "    s.wind_speed, s.observed_time, s.source_file, s.timestamp_sil,",
+    "    s.wind_speed, s.observed_time, s.source_file, s.timestamp_sil, f.processed_timestamp as flight_run,",
+) + f""",
+enriched as (
+  select * exclude (rn, snap_hour) from (
+    select *, row_number() over (partition by icao24, snapshot_time order by {_NEAREST_ORDER}) as rn from pairs)
+  where rn = 1)"""
+
+ENRICH_NEW_FLIGHTS = _ENRICH_RUNS + """
+select icao24, snapshot_time, latitude, longitude, time_position, city, country, lat, lon, weather, description,
+  distance_km, source_file,
+  cast(timezone('UTC', timezone('Asia/Kolkata', flight_run)) as date) as processing_date,
+  cast(year(cast(timezone('UTC', timezone('Asia/Kolkata', flight_run)) as date)) as int) as year,
+  cast(month(cast(timezone('UTC', timezone('Asia/Kolkata', flight_run)) as date)) as int) as month,
+  day
+from enriched"""
+
+STORM_IMPACT_UPSERT = _ENRICH_RUNS + f"""
+select {_EVENT_DATE} as date, country, city, count(*) as count,
+  count(*) filter (where {_STORM}) as flights_in_storm, max(processed_timestamp) as timestamp
+from enriched group by all"""
+
+FLIGHT_WEATHER_APPEND = _ENRICH_RUNS + """
+select icao24, snapshot_time, origin_country, time_position, latitude, longitude, city as weather_nearest_city,
+  description, distance_km, strftime(processed_timestamp, '%Y-%m-%d %H:%M:%S') as timestamp_ist
+from enriched"""
+
+CITY_HISTORY_UPSERT = "with " + _RUN_VIEWS + ",\n" + _with_runs(silver_weather_cte("run_at")) + f"""
+select country, city, lat, lon, {_round2('avg(temp)')} as average_temp, max(wind_speed) as max_wind,
+  {_round2('avg(humidity)')} as average_humidity
+from silver_weather group by all"""
+
+CURRENT_WEATHER_UPSERT = f"""with w as (select * from weather_reports where {_run_at(_FILE_STAMP)} is not null),
+best as (select *, row_number() over (partition by id order by dt desc nulls last, file_name desc nulls last, name nulls last) as rn from w)
+select id, name, sys.country as country, coord.lat as lat, coord.lon as lon, weather[1].main as weather,
+  weather[1].description as description,
+  case when json_valid(main) then case when json_type(main) = 'OBJECT' then
+       case when json_type(main, '$.temp') in ('DOUBLE', 'BIGINT', 'UBIGINT') then (main->>'$.temp')::DOUBLE end end end as temp,
+  dt
+from best where rn = 1"""
+
+PARTITIONED_LAYER_READBACK = f"""with {silver_weather_cte(WEATHER_RUN)}
+select * replace (nullif(country, '') as country) from silver_weather"""
+
+ENRICH_BACKFILL_RANGE = f"""{_EN}
+select icao24, snapshot_time, latitude, longitude, city, country, weather, description, distance_km, processing_date
+from enriched
+where floor(snapshot_time / 3600) * 3600 between (select min(floor(snapshot_time / 3600) * 3600) from silver_flights)
+  and (select min(floor(snapshot_time / 3600) * 3600) from silver_flights) + 11 * 3600"""
+
+LAYER_SQL_BY_PARTITION = f"""{_SF}
+select day, count(*) as rows, count(distinct icao24) as aircraft from silver_flights group by day"""
+
+BRONZE_TO_GOLD_RUN = f"""with {enriched_cte()}
+select 'silver_flights' as layer, (select count(*) from silver_flights) as row_count
+union all select 'silver_weather', (select count(*) from silver_weather)
+union all select 'silver_enriched', (select count(*) from enriched)
+union all select 'gold_storm_impact', (select count(*) from (select distinct {_EVENT_DATE}, country, city from enriched))
+union all select 'gold_flight_weather', (select count(*) from enriched)
+union all select 'gold_city_history', (select count(*) from (select distinct country, city, lat, lon from silver_weather))"""
