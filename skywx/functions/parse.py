@@ -11,33 +11,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain JSON number literals: integers, and decimals with an optional exponent.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a plain JSON integer / number literal may hold.
+INTEGER_CHARS = "0123456789+-"
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _guarded(text: Column, pattern: str, type_name: str) -> Column:
-    return F.when(text.rlike(pattern), text.try_cast(type_name))
+def _guarded(text: Column, chars: str, type_name: str) -> Column:
+    """``try_cast`` of text made only of literal characters.
+
+    ``try_cast`` alone rejects words and fractions for integers but accepts
+    padding and spellings such as ``NaN`` or ``Infinity``; deleting the allowed
+    characters with ``translate`` and requiring nothing to remain rules those
+    out.  It is a per-character mapping, far cheaper than a regular expression,
+    which matters because Spark may evaluate a projected column once per join
+    match rather than once per row.
+    """
+    return F.when(F.translate(text, chars, "") == "", text.try_cast(type_name))
 
 
 def strict_bigint(text) -> Column:
-    return _guarded(_col(text), INTEGER_TEXT, "bigint")
+    return _guarded(_col(text), INTEGER_CHARS, "bigint")
 
 
 def strict_int(text) -> Column:
-    return _guarded(_col(text), INTEGER_TEXT, "int")
+    return _guarded(_col(text), INTEGER_CHARS, "int")
 
 
 def strict_float(text) -> Column:
-    return _guarded(_col(text), NUMBER_TEXT, "float")
+    return _guarded(_col(text), NUMBER_CHARS, "float")
 
 
 def strict_double(text) -> Column:
-    return _guarded(_col(text), NUMBER_TEXT, "double")
+    return _guarded(_col(text), NUMBER_CHARS, "double")
 
 
 def strict_boolean(text) -> Column:

@@ -40,3 +40,16 @@ def top_per_group(
     name = rank_col or "__rank"
     ranked = rank_within(df, keys, order, name).where(F.col(name) <= k)
     return ranked if rank_col else ranked.drop(name)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Evaluate every column of ``df`` once per row before it meets a 1:N join.
+
+    Whole-stage code generation evaluates the streamed side's columns of a hash
+    join lazily, where the joined row is emitted -- once per *match*.  Columns
+    computed by expressions (typed slot decoding, JSON parsing) then cost once
+    per candidate pair instead of once per row.  ``coalesce`` to at least the
+    current number of partitions keeps the partitioning and adds no shuffle,
+    but it runs outside code generation, so rows cross it fully computed.
+    """
+    return df.coalesce(1 << 30)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from skywx.functions.geo import grid_cell, haversine_km, in_box
 from skywx.functions.timefmt import epoch_hour, instant, utc_date
 from skywx.operators.flights import FLIGHT_COLUMNS, positioned
-from skywx.operators.ranking import asc, desc, top_per_group
+from skywx.operators.ranking import asc, desc, materialized, top_per_group
 from skywx.operators.weather import SILVER_WEATHER_COLUMNS, with_run_hour
 
 BOX_DEGREES = 2.0
@@ -149,7 +149,7 @@ def box_pairs(
     """
     stations = stations_of(weather)
     hours = hour_map_for(flights, stations)
-    f = attach_station_hour(positioned(flights), hours)
+    f = materialized(attach_station_hour(positioned(flights), hours))
     s = stations_for_hours(stations, hours)
     station_rows = s.count()
     s = sized_broadcast(replicate_to_neighbour_cells(s, degrees), station_rows * 9, broadcast_max_rows)
