@@ -76,3 +76,17 @@ def strip_unicode_space(text) -> Column:
 def json_object_keys_or_null(text) -> Column:
     """Top-level keys when the text parses as a JSON object, else null."""
     return F.json_object_keys(_col(text))
+
+
+# Branches of a choice value, in the order they are tried when unwrapping.
+CHOICE_BRANCHES = ("string", "int", "double", "boolean")
+
+
+def unwrap_choice(choice) -> Column:
+    """Text of a choice value (a struct with one field per possible type).
+
+    A null struct gives null; otherwise the first non-null branch in the order
+    string, int, double, boolean, cast to text.
+    """
+    c = _col(choice)
+    return F.coalesce(*[c[b].cast("string") for b in CHOICE_BRANCHES])

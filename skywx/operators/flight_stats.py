@@ -237,3 +237,17 @@ def snapshot_volume(states: DataFrame) -> DataFrame:
         F.sum("states").cast("long").alias("states"),
         F.count_if(F.col("states") == 0).alias("empty_documents"),
     )
+
+
+def document_census(docs: DataFrame) -> DataFrame:
+    """Per landed document (doc_name, time, states): states listed, short states
+    and distinct addresses, computed on the document's arrays before decoding."""
+    states = F.coalesce(F.col("states"), F.array())
+    first_slots = F.filter(F.transform(states, lambda s: F.get(s, 0)), lambda a: a.isNotNull())
+    return docs.select(
+        "doc_name",
+        "time",
+        F.size(states).cast("long").alias("states_listed"),
+        F.size(F.filter(states, lambda s: F.size(s) < 17)).cast("long").alias("short_states"),
+        F.size(F.array_distinct(first_slots)).cast("long").alias("distinct_addresses"),
+    )

@@ -83,3 +83,15 @@ def silver_flights(states: DataFrame, as_of_epoch: int, zone: str = IST_ZONE) ->
 def positioned(flights: DataFrame) -> DataFrame:
     """Flight rows that carry both coordinates."""
     return flights.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+
+def decode_choice_states(choice_states: DataFrame, state_col: str = "state") -> DataFrame:
+    """Typed flight columns from states whose slots arrive as choice structs.
+
+    Each slot is unwrapped to text first, so typing follows exactly the same
+    strict rules as text tokens.
+    """
+    from skywx.functions.parse import unwrap_choice
+
+    text = F.transform(F.col(state_col), lambda slot: unwrap_choice(slot))
+    return choice_states.select(text.alias("_text")).select(*decode_slots("_text"))

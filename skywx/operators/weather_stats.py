@@ -218,3 +218,14 @@ def location_list(lines: DataFrame) -> DataFrame:
     city = strip_unicode_space("line")
     return lines.select("list_name", "line_no", city.alias("city")).where(F.col("city") != "")
 
+
+
+def report_file_census(reports: DataFrame) -> DataFrame:
+    """Per landed weather file: reports, distinct city ids, reports without
+    ``main`` and reports without a condition."""
+    return reports.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct("id").alias("distinct_city_ids"),
+        F.count_if(F.col("main").isNull()).alias("missing_main"),
+        F.count_if(F.col("weather").isNull() | (F.size("weather") == 0)).alias("no_condition"),
+    )
