@@ -487,3 +487,9 @@ union all select 'silver_enriched', (select count(*) from enriched)
 union all select 'gold_storm_impact', (select count(*) from (select distinct {_EVENT_DATE}, country, city from enriched))
 union all select 'gold_flight_weather', (select count(*) from enriched)
 union all select 'gold_city_history', (select count(*) from (select distinct country, city, lat, lon from silver_weather))"""
+
+NEAREST_UNBOUNDED = f"""with {pairs_cte().replace(
+    "    and abs(s.lat - f.latitude::DOUBLE) <= 2 and abs(s.lon - f.longitude::DOUBLE) <= 2", "")}
+select icao24, snapshot_time, latitude, longitude, city, country, lat, lon, distance_km
+from (select *, row_number() over (partition by icao24, snapshot_time order by {_NEAREST_ORDER}) as rn from pairs)
+where rn = 1"""

@@ -270,3 +270,13 @@ def enrich_new_flights(spark: SparkSession, tables_dir: str, runs=None, every_ho
     for r in runs:
         deploy.run(spark, tables_dir, r)
     return layers.read_layer(spark, deploy.enriched).select(*ENRICH_NEW_COLUMNS)
+
+
+def nearest_station_unbounded(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Nearest weather city of every position among all cities of its hour (no box)."""
+    from skywx.operators.nearest_any import nearest_station_any_distance
+
+    t = _as_of(spark, tables_dir, as_of)
+    flights = silver_flights(landed.read_state_rows(spark, tables_dir), t)
+    weather = silver_weather(landed.read_weather_reports(spark, tables_dir), t)
+    return nearest_station_any_distance(flights, weather)

@@ -35,6 +35,8 @@ CASES = [
      ["country", "city", "lat", "lon", "average_temp", "max_wind", "average_humidity"]),
     ("unmatched_aircraft", q.UNMATCHED,
      ["icao24", "snapshot_time", "source_doc", "latitude", "longitude", "on_ground"]),
+    ("nearest_station_unbounded", q.NEAREST_UNBOUNDED,
+     ["icao24", "snapshot_time", "latitude", "longitude", "city", "country", "lat", "lon", "distance_km"]),
 ]
 
 
