@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from skywx.functions.geo import chord_to_km, haversine_km, unit_vector
 from skywx.operators.flights import positioned
+from skywx.session import checkpoint_root
 from skywx.operators.ranking import materialized, top_per_group
 from skywx.operators.spatial import (
     attach_station_hour,
@@ -82,6 +83,7 @@ def _best_at_level(positions: DataFrame, stations: DataFrame, size: float, last:
 def nearest_station_any_distance(flights: DataFrame, weather: DataFrame, levels=LEVELS) -> DataFrame:
     """Nearest station of the flight's weather hour for every positioned flight
     row group (icao24, snapshot_time), over all stations of that hour."""
+    checkpoint_root(flights.sparkSession)
     stations = stations_of(weather)
     hours = hour_map_for(flights, stations)
     f = attach_station_hour(positioned(flights), hours)

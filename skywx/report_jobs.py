@@ -224,3 +224,40 @@ def flight_weather_sample(spark: SparkSession, tables_dir: str, as_of=None, frac
 def table_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """A handful of rows of the published city weather history, in no order."""
     return jobs.gold_city_weather_history(spark, tables_dir).limit(n)
+
+
+# --------------------------------------------------------------------------- storm regions
+
+
+def storm_region_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected regions of neighbouring stormy cities per run hour."""
+    from skywx.operators.regions import storm_regions
+
+    return storm_regions(_weather(spark, tables_dir))
+
+
+def storm_region_exposure(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Matched positions and aircraft per storm region and hour."""
+    from skywx.operators.regions import storm_region_exposure as exposure, storm_regions
+
+    t = jobs._as_of(spark, tables_dir, as_of)
+    return exposure(storm_regions(_weather(spark, tables_dir, t)), _enriched(spark, tables_dir, t))
+
+
+# --------------------------------------------------------------------------- storm models
+
+
+def storm_condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storm probability of every weather report from temperature, humidity,
+    pressure, wind and cloud cover (logistic regression, held-out rows marked)."""
+    from skywx.operators.storm_models import storm_condition_scores
+
+    return storm_condition_scores(landed.read_weather_reports(spark, tables_dir))
+
+
+def storm_nowcast_next_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and run hour, the probability that the next run reports a storm;
+    rows with ``is_latest`` are the forecasts for each city's coming run."""
+    from skywx.operators.storm_models import storm_nowcast
+
+    return storm_nowcast(_weather(spark, tables_dir))
