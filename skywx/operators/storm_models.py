@@ -7,8 +7,8 @@
   its current run's measurements and its recent stormy runs (window features
   over each city's run hours), and predicts the run after each city's latest.
 
-Both are fitted and applied with distributed Spark ML pipelines (imputation,
-vector assembly, scaling, logistic regression); each returns its scores
+Both are fitted and applied with distributed Spark ML pipelines (zero-filling with
+missing-value indicators, vector assembly, scaling, logistic regression); each returns its scores
 together with the held-out evaluation rows marked, so accuracy can be checked
 on data the model did not see.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +29,20 @@ from skywx.operators.weather_stats import CITY, run_hour_start
 REPORT_FEATURES = ["temp", "humidity", "pressure", "wind_speed", "wind_gust", "cloud_cover"]
 
 
+def _with_filled(df: DataFrame, features: list[str]) -> DataFrame:
+    """Missing measurements become 0 plus a 0/1 indicator feature, so a column
+    that is always missing (gusts are often absent) cannot stop the fit."""
+    for c in features:
+        df = df.withColumn(f"{c}_missing", F.col(c).isNull().cast("double")).withColumn(
+            f"{c}_filled", F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        )
+    return df
+
+
 def _pipeline(features: list[str]) -> Pipeline:
-    filled = [f"{c}_filled" for c in features]
+    filled = [f"{c}_filled" for c in features] + [f"{c}_missing" for c in features]
     return Pipeline(
         stages=[
-            Imputer(inputCols=features, outputCols=filled, strategy="median"),
             VectorAssembler(inputCols=filled, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
@@ -67,7 +76,7 @@ def storm_condition_scores(reports: DataFrame, held_out: float = 0.2, seed: int
     Rows are split at random (``held_out`` share, fixed ``seed``); the model is
     fitted on the training share and applied to all rows.
     """
-    rows = report_features(reports).withColumn("_u", F.rand(seed))
+    rows = _with_filled(report_features(reports), REPORT_FEATURES).withColumn("_u", F.rand(seed))
     rows = rows.withColumn("split", F.when(F.col("_u") < held_out, F.lit("test")).otherwise(F.lit("train"))).drop("_u")
     model = _pipeline(REPORT_FEATURES).fit(rows.where(F.col("split") == "train"))
     scored = model.transform(rows)
@@ -113,7 +122,7 @@ def storm_nowcast(weather: DataFrame, held_out_hours: float = 0.2) -> DataFrame:
     ``held_out_hours`` share of run hours is held out for evaluation.  Every
     city-hour is scored; ``is_latest`` marks the forecast for the coming run.
     """
-    states = city_run_states(weather)
+    states = _with_filled(city_run_states(weather), NOWCAST_FEATURES)
     hours = states.select("hour_start").distinct()
     cut = hours.agg(F.percentile_approx(F.unix_seconds("hour_start"), 1.0 - held_out_hours).alias("c")).first()["c"]
     labelled = states.where(F.col("label").isNotNull())
