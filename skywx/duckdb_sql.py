@@ -493,3 +493,13 @@ NEAREST_UNBOUNDED = f"""with {pairs_cte().replace(
 select icao24, snapshot_time, latitude, longitude, city, country, lat, lon, distance_km
 from (select *, row_number() over (partition by icao24, snapshot_time order by {_NEAREST_ORDER}) as rn from pairs)
 where rn = 1"""
+
+RANK_CANDIDATES = f"""with {pairs_cte()}
+select icao24, snapshot_time, row_number() over (partition by icao24, snapshot_time order by {_NEAREST_ORDER}) as rank,
+  latitude, longitude, city, country, weather, distance_km
+from pairs"""
+
+NEAREST_K = f"""with {pairs_cte()}
+select * from (select icao24, snapshot_time,
+  row_number() over (partition by icao24, snapshot_time order by {_NEAREST_ORDER}) as rank,
+  city, country, lat, lon, weather, distance_km from pairs) where rank <= 3"""

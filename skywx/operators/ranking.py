@@ -53,3 +53,42 @@ def materialized(df: DataFrame) -> DataFrame:
     but it runs outside code generation, so rows cross it fully computed.
     """
     return df.coalesce(1 << 30)
+
+
+def rank_spread(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number rows 1, 2, ... per group of ``keys`` in ``order`` without gathering
+    a group in one task.
+
+    A window partitioned by the group key sends a hot group (a third of all rows
+    under one key) to a single task.  Here the rows are range-partitioned and
+    sorted on (keys, order), which spreads a hot group over as many tasks as its
+    size needs; every row gets its position in that global order from its
+    partition's offset plus its place in the partition; a group's first
+    position comes from a partial/final ``min`` per key; the rank is the
+    difference.  Rows tied on every ordering column get consecutive ranks in
+    either order.  The numbered rows are checkpointed so every branch sees the
+    same numbering.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order)
+    numbered = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_rid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_rid"), 33))
+        .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
+    )
+    # One row per partition: the prefix sum over partitions is tiny.
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
+    ).fillna(0, ["_offset"])
+    positioned = numbered.join(F.broadcast(offsets), "_part").withColumn("_pos", F.col("_offset") + F.col("_local"))
+    starts = positioned.groupBy(*keys).agg(F.min("_pos").alias("_start"))
+    cond = [positioned[k].eqNullSafe(starts[k]) for k in keys]
+    joined = positioned.join(starts, cond).select(positioned["*"], starts["_start"])
+    return joined.withColumn(rank_col, (F.col("_pos") - F.col("_start") + 1).cast("int")).drop(
+        "_rid", "_part", "_local", "_offset", "_pos", "_start"
+    )

@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from skywx.functions.geo import grid_cell, haversine_km, in_box
 from skywx.functions.timefmt import epoch_hour, instant, utc_date
 from skywx.operators.flights import FLIGHT_COLUMNS, positioned
-from skywx.operators.ranking import asc, desc, materialized, top_per_group
+from skywx.operators.ranking import asc, desc, materialized, rank_spread, top_per_group
 from skywx.operators.weather import SILVER_WEATHER_COLUMNS, with_run_hour
+from skywx.session import checkpoint_root
 
 BOX_DEGREES = 2.0
 # Upper bound on replicated city-cell rows shipped to every task.
@@ -165,12 +166,13 @@ def box_pairs(
 
 def rank_candidates(pairs: DataFrame, keys: Sequence[str] = ("icao24", "snapshot_time"), k: int | None = None, *extra: Column) -> DataFrame:
     """Number each position's candidates in nearest order into ``rank``; keep
-    the first ``k`` when given."""
+    the first ``k`` when given (top-k is cut map-side by ``WindowGroupLimit``)."""
+    checkpoint_root(pairs.sparkSession)
     order = nearest_order(*extra)
     if k is None:
-        from skywx.operators.ranking import rank_within
-
-        return rank_within(pairs, list(keys), order, "rank")
+        # Every candidate is kept, so a hot position group cannot be cut down
+        # map-side; rank it spread over tasks instead of in one window partition.
+        return rank_spread(pairs, list(keys), order, "rank")
     return top_per_group(pairs, list(keys), order, k, rank_col="rank")
 
 

@@ -35,6 +35,10 @@ CASES = [
      ["country", "city", "lat", "lon", "average_temp", "max_wind", "average_humidity"]),
     ("unmatched_aircraft", q.UNMATCHED,
      ["icao24", "snapshot_time", "source_doc", "latitude", "longitude", "on_ground"]),
+    ("rank_candidate_stations", q.RANK_CANDIDATES,
+     ["icao24", "snapshot_time", "rank", "latitude", "longitude", "city", "country", "weather", "distance_km"]),
+    ("nearest_k_stations", q.NEAREST_K,
+     ["icao24", "snapshot_time", "rank", "city", "country", "lat", "lon", "weather", "distance_km"]),
     ("nearest_station_unbounded", q.NEAREST_UNBOUNDED,
      ["icao24", "snapshot_time", "latitude", "longitude", "city", "country", "lat", "lon", "distance_km"]),
 ]
