@@ -29,13 +29,7 @@ from skywx.functions.geo import chord_to_km, haversine_km, unit_vector
 from skywx.operators.flights import positioned
 from skywx.session import checkpoint_root
 from skywx.operators.ranking import materialized, top_per_group
-from skywx.operators.spatial import (
-    attach_station_hour,
-    hour_map_for,
-    nearest_order,
-    stations_for_hours,
-    stations_of,
-)
+from skywx.operators.spatial import HourMap, nearest_order, stations_of
 
 # Cube edge lengths in unit-sphere chord units, finest first; the last covers the sphere.
 LEVELS = (0.04, 0.16, 0.64, 2.0)
@@ -85,10 +79,10 @@ def nearest_station_any_distance(flights: DataFrame, weather: DataFrame, levels=
     row group (icao24, snapshot_time), over all stations of that hour."""
     checkpoint_root(flights.sparkSession)
     stations = stations_of(weather)
-    hours = hour_map_for(flights, stations)
-    f = attach_station_hour(positioned(flights), hours)
+    hours = HourMap(stations)
+    f = hours.attach(positioned(flights))
     positions = _with_xyz(materialized(f.select(*POSITION_KEYS).distinct()), "latitude", "longitude")
-    st = _with_xyz(stations_for_hours(stations, hours), "lat", "lon").select(
+    st = _with_xyz(hours.used_stations(stations), "lat", "lon").select(
         "station_hour", "city", "country", "lat", "lon", "weather", "timestamp_sil", "_x", "_y", "_z"
     )
     pending = positions

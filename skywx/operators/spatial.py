@@ -13,8 +13,8 @@ The reference compares every aircraft with every city and keeps pairs within a
 
 Cities are only matched to positions of their hour: a snapshot uses the weather
 files of the latest run hour at or before the snapshot's hour.  The hour map is
-built on the distinct-hour dimension (one row per hour of history, independent
-of data volume) and broadcast.
+built from the stations alone on the hour dimension (one row per hour of
+history, independent of data volume) and broadcast; flights are scanned once.
 
 The replicated city side is broadcast only after its row count was checked
 against ``broadcast_max_rows``; beyond that the join runs as a shuffle join on
@@ -61,55 +61,59 @@ def stations_of(weather: DataFrame) -> DataFrame:
     return with_run_hour(weather.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
-def station_hour_map(flight_hours: DataFrame, run_hours: DataFrame) -> DataFrame:
-    """snap_hour -> station_hour: the latest weather run hour at or before it.
+class HourMap:
+    """snapshot hour -> station hour (the latest weather run hour at or before it).
 
-    Works on distinct hours only.  A snapshot hour with no earlier run gets no row.
+    Built from the stations alone: one row per hour between the first and the
+    last run hour (the hour dimension, bounded by the span of history, not by
+    data volume), plus the rule that any later hour uses the last run.  Flights
+    are therefore not scanned to build it.
     """
-    marks = flight_hours.select(F.col("snap_hour").alias("hour"), F.lit(True).alias("is_flight"), F.lit(None).cast("long").alias("run")).unionByName(
-        run_hours.select(F.col("run_hour").alias("hour"), F.lit(False).alias("is_flight"), F.col("run_hour").alias("run"))
-    )
-    # The default RANGE frame includes runs of the same hour as the snapshot.
-    w = Window.orderBy("hour")
-    return (
-        marks.select("hour", "is_flight", F.max("run").over(w).alias("station_hour"))
-        .where(F.col("is_flight") & F.col("station_hour").isNotNull())
-        .select(F.col("hour").alias("snap_hour"), "station_hour")
-        .distinct()
-    )
-
-
-def hour_map_for(flights: DataFrame, stations: DataFrame) -> DataFrame:
-    """The snapshot-hour -> station-hour map for the hours of ``flights``.
-
-    Only ``snapshot_time`` of the flights is read, so the scan behind it is a
-    single narrow column.
-    """
-    flight_hours = flights.select(epoch_hour("snapshot_time").alias("snap_hour")).distinct()
-    return station_hour_map(flight_hours, stations.select("run_hour").distinct())
 
-
-def attach_station_hour(flights: DataFrame, hours: DataFrame) -> DataFrame:
-    """Flights with ``snap_hour`` and the ``station_hour`` whose weather they use.
-
-    Flights whose hour has no weather at or before it are dropped here; use
-    :func:`flights_without_weather` to find them.
-    """
-    f = flights.withColumn("snap_hour", epoch_hour("snapshot_time"))
-    return f.join(F.broadcast(hours), "snap_hour")
+    def __init__(self, stations: DataFrame):
+        stats = stations.agg(
+            F.count(F.lit(1)).alias("rows"), F.min("run_hour").alias("lo"), F.max("run_hour").alias("hi")
+        ).first()
+        self.station_rows = int(stats["rows"])
+        self.first_run = stats["lo"]
+        self.last_run = stats["hi"]
+        spark = stations.sparkSession
+        if self.first_run is None:
+            self.table = spark.createDataFrame([], "snap_hour long, station_hour long")
+            return
+        hours = spark.range(1).select(
+            F.explode(F.sequence(F.lit(self.first_run), F.lit(self.last_run), F.lit(3600))).alias("hour")
+        )
+        runs = stations.select(F.col("run_hour").alias("hour")).distinct().withColumn("run", F.col("hour"))
+        marks = hours.withColumn("run", F.lit(None).cast("long")).unionByName(runs)
+        # The default RANGE frame includes the run of the same hour.
+        w = Window.orderBy("hour")
+        self.table = (
+            marks.select(F.col("hour").alias("snap_hour"), F.max("run").over(w).alias("station_hour"))
+            .distinct()
+        )
+
+    def attach(self, flights: DataFrame, how: str = "inner") -> DataFrame:
+        """Flights with ``snap_hour`` and ``station_hour``; ``how='inner'`` drops
+        flights whose hour has no weather at or before it."""
+        f = flights.withColumn("snap_hour", epoch_hour("snapshot_time"))
+        if self.last_run is None:
+            return f.withColumn("station_hour", F.lit(None).cast("long")).where(F.lit(how != "inner"))
+        joined = f.join(F.broadcast(self.table), "snap_hour", "left").withColumn(
+            "station_hour",
+            F.coalesce(F.col("station_hour"), F.when(F.col("snap_hour") > F.lit(self.last_run), F.lit(self.last_run))),
+        )
+        return joined.where(F.col("station_hour").isNotNull()) if how == "inner" else joined
+
+    def used_stations(self, stations: DataFrame) -> DataFrame:
+        """Stations keyed by ``station_hour`` (every run hour can be used)."""
+        return stations.withColumnRenamed("run_hour", "station_hour")
 
 
 def flights_without_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Flight rows whose snapshot hour has no weather run at or before it."""
-    hours = hour_map_for(flights, stations_of(weather))
-    f = flights.withColumn("snap_hour", epoch_hour("snapshot_time"))
-    return f.join(F.broadcast(hours), "snap_hour", "left_anti").drop("snap_hour")
-
-
-def stations_for_hours(stations: DataFrame, hours: DataFrame) -> DataFrame:
-    """Stations of the run hours some snapshot uses, keyed by ``station_hour``."""
-    used = hours.select(F.col("station_hour").alias("run_hour")).distinct()
-    return stations.join(F.broadcast(used), "run_hour", "left_semi").withColumnRenamed("run_hour", "station_hour")
+    attached = HourMap(stations_of(weather)).attach(flights, how="left")
+    return attached.where(F.col("station_hour").isNull()).drop("snap_hour", "station_hour")
 
 
 def _cell_size(degrees: float) -> float:
@@ -149,11 +153,11 @@ def box_pairs(
     ``distance_km``.  Repeated flight rows give repeated pairs.
     """
     stations = stations_of(weather)
-    hours = hour_map_for(flights, stations)
-    f = materialized(attach_station_hour(positioned(flights), hours))
-    s = stations_for_hours(stations, hours)
-    station_rows = s.count()
-    s = sized_broadcast(replicate_to_neighbour_cells(s, degrees), station_rows * 9, broadcast_max_rows)
+    hours = HourMap(stations)
+    f = materialized(hours.attach(positioned(flights)))
+    s = sized_broadcast(
+        replicate_to_neighbour_cells(hours.used_stations(stations), degrees), hours.station_rows * 9, broadcast_max_rows
+    )
     d = _cell_size(degrees)
     f = f.withColumn("_cell_lat", grid_cell("latitude", d)).withColumn("_cell_lon", grid_cell("longitude", d))
     pairs = f.join(s, ["station_hour", "_cell_lat", "_cell_lon"]).where(
@@ -235,8 +239,7 @@ __all__ = [
     "BOX_DEGREES",
     "nearest_order",
     "stations_of",
-    "station_hour_map",
-    "attach_station_hour",
+    "HourMap",
     "flights_without_weather",
     "replicate_to_neighbour_cells",
     "box_pairs",

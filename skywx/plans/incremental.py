@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skywx.functions.timefmt import epoch_hour, instant, name_stamp
+from skywx.functions.timefmt import instant, name_stamp
 from skywx.operators import spatial
 from skywx.operators.flights import silver_flights
 from skywx.operators.weather import silver_weather
@@ -161,11 +161,8 @@ def enrich_new(
     weather = silver_weather_df.where(name_stamp("source_file") <= instant(run))
     done = progress.before(run).select(F.col("name").alias("source_doc"))
     pending = silver_flights_df.join(done, "source_doc", "left_anti")
-    stations = spatial.stations_of(weather)
-    hours = spatial.hour_map_for(pending, stations)
-    ready = pending.withColumn("snap_hour", epoch_hour("snapshot_time")).join(
-        F.broadcast(hours.select("snap_hour")), "snap_hour", "left_semi"
-    ).drop("snap_hour")
+    hours = spatial.HourMap(spatial.stations_of(weather))
+    ready = hours.attach(pending).drop("snap_hour", "station_hour")
     taken = ready.select("source_doc").distinct()
 
     def build(docs: DataFrame) -> DataFrame:
