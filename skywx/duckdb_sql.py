@@ -503,3 +503,12 @@ NEAREST_K = f"""with {pairs_cte()}
 select * from (select icao24, snapshot_time,
   row_number() over (partition by icao24, snapshot_time order by {_NEAREST_ORDER}) as rank,
   city, country, lat, lon, weather, distance_km from pairs) where rank <= 3"""
+
+AIRCRAFT_STORM_ENTRIES = f"""{_EN},
+steps as (select icao24, lag(snapshot_time) over w as from_snapshot, snapshot_time as to_snapshot,
+    lag(country) over w as from_country, lag(city) over w as from_city,
+    lag(coalesce({_STORM}, false)) over w as was_storm, country as to_country, city as to_city,
+    description as to_description, coalesce({_STORM}, false) as is_storm
+  from enriched where icao24 is not null window w as (partition by icao24 order by snapshot_time))
+select icao24, from_snapshot, to_snapshot, from_country, from_city, to_country, to_city, to_description
+from steps where from_snapshot is not null and not was_storm and is_storm"""

@@ -70,8 +70,25 @@ def enriched_rows(spark: SparkSession, tables_dir: str, as_of=None, keys=("icao2
 # --------------------------------------------------------------------------- silver
 
 
+def require_weather_for_snapshots(spark: SparkSession, tables_dir: str) -> None:
+    """Fail the run (so it is retried later) when some snapshot precedes every
+    weather run: its stations do not exist yet.  Two narrow aggregates only."""
+    first_doc = landed.read_state_rows(spark, tables_dir).agg(F.min("doc_time").alias("t")).first()["t"]
+    reports = landed.read_weather_reports(spark, tables_dir).select("file_name").distinct()
+    first_run = reports.agg(F.unix_seconds(F.min(name_stamp("file_name"))).alias("t")).first()["t"]
+    if first_doc is None:
+        return
+    if first_run is None or first_run // 3600 > first_doc // 3600:
+        raise RuntimeError("a snapshot has no weather run at or before its hour; retry once weather has landed")
+
+
 def silver_enrich_per_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Nearest weather city within the 2-degree box per aircraft and snapshot."""
+    """Nearest weather city within the 2-degree box per aircraft and snapshot.
+
+    Fails when a snapshot has no weather run at or before its hour, so the run
+    is retried instead of silently dropping those aircraft.
+    """
+    require_weather_for_snapshots(spark, tables_dir)
     return enriched_rows(spark, tables_dir, as_of)
 
 
@@ -206,8 +223,8 @@ def partitioned_layer_readback(spark: SparkSession, tables_dir: str, as_of=None)
 
 
 def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
-    """Hourly flight ingest runs over newly landed documents; the silver flights
-    layer after the last run."""
+    """Scheduled flight ingest runs (every ``every_hours`` hours, or ``runs``) over
+    newly landed documents; the silver flights layer after the last run."""
     ensure_utc(spark)
     runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
     root = new_work_dir(spark, "flight-ingest")
@@ -218,8 +235,8 @@ def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None, every
 
 
 def weather_ingest_restart(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
-    """Hourly weather ingest runs over newly landed report files; the silver
-    weather layer after the last run."""
+    """Scheduled weather ingest runs (every ``every_hours`` hours, or ``runs``)
+    over newly landed report files; the silver weather layer after the last run."""
     ensure_utc(spark)
     runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
     root = new_work_dir(spark, "weather-ingest")
@@ -262,8 +279,8 @@ class HourlyLayers:
 
 
 def enrich_new_flights(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
-    """Hourly enrichment of the silver flight rows added since the last run; the
-    enriched layer after the last run."""
+    """Scheduled enrichment (every ``every_hours`` hours, or ``runs``) of the silver
+    flight rows added since the last run; the enriched layer after the last run."""
     ensure_utc(spark)
     runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
     deploy = HourlyLayers(new_work_dir(spark, "hourly"))

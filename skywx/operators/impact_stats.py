@@ -93,3 +93,31 @@ def distance_quantiles_per_city(enriched: DataFrame, accuracy: int = 10000) -> D
         .agg(F.count(F.lit(1)).alias("matched"), q.alias("q"))
         .select("country", "city", "matched", F.col("q")[0].alias("median_km"), F.col("q")[1].alias("p90_km"))
     )
+
+
+def aircraft_storm_entries(enriched: DataFrame, labels: Sequence[str] = STORM_DESCRIPTIONS) -> DataFrame:
+    """Moments an aircraft flew into a storm: consecutive matched snapshots of one
+    aircraft where the nearest city changed from a non-storm to a storm report.
+
+    Enriched rows are one per (aircraft, snapshot), so each aircraft's ordered
+    window is bounded by its number of snapshots.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("icao24").orderBy("snapshot_time")
+    storm = is_storm("description", labels)
+    steps = enriched.where(F.col("icao24").isNotNull()).select(
+        "icao24",
+        F.lag("snapshot_time").over(w).alias("from_snapshot"),
+        F.col("snapshot_time").alias("to_snapshot"),
+        F.lag("country").over(w).alias("from_country"),
+        F.lag("city").over(w).alias("from_city"),
+        F.lag(storm).over(w).alias("_was_storm"),
+        F.col("country").alias("to_country"),
+        F.col("city").alias("to_city"),
+        F.col("description").alias("to_description"),
+        storm.alias("_is_storm"),
+    )
+    return steps.where(F.col("from_snapshot").isNotNull() & ~F.col("_was_storm") & F.col("_is_storm")).drop(
+        "_was_storm", "_is_storm"
+    )

@@ -261,3 +261,8 @@ def storm_nowcast_next_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skywx.operators.storm_models import storm_nowcast
 
     return storm_nowcast(_weather(spark, tables_dir))
+
+
+def aircraft_storm_entries(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Consecutive snapshots where an aircraft's nearest city turned from calm to storm."""
+    return impact_stats.aircraft_storm_entries(_enriched(spark, tables_dir, as_of))

@@ -35,6 +35,7 @@ CASES = {
     "storm_exposure_per_aircraft": q.STORM_EXPOSURE_PER_AIRCRAFT,
     "hourly_storm_share": q.HOURLY_STORM_SHARE,
     "airborne_storm_exposure": q.AIRBORNE_STORM_EXPOSURE,
+    "aircraft_storm_entries": q.AIRCRAFT_STORM_ENTRIES,
 }
 
 
