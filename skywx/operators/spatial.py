@@ -145,6 +145,7 @@ def box_pairs(
     weather: DataFrame,
     degrees: float = BOX_DEGREES,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    hours: HourMap | None = None,
 ) -> DataFrame:
     """All (flight row, station) pairs of the flight's weather hour within the box.
 
@@ -153,7 +154,7 @@ def box_pairs(
     ``distance_km``.  Repeated flight rows give repeated pairs.
     """
     stations = stations_of(weather)
-    hours = HourMap(stations)
+    hours = hours or HourMap(stations)
     f = materialized(hours.attach(positioned(flights)))
     s = sized_broadcast(
         replicate_to_neighbour_cells(hours.used_stations(stations), degrees), hours.station_rows * 9, broadcast_max_rows
@@ -195,6 +196,7 @@ def enrich(
     keys: Sequence[str] = ("icao24", "snapshot_time"),
     degrees: float = BOX_DEGREES,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    hours: HourMap | None = None,
 ) -> DataFrame:
     """Attach the nearest station within the box to each group of ``keys``.
 
@@ -203,7 +205,7 @@ def enrich(
     snapshot wins remaining ties).  ``processing_date`` is the UTC date of the
     run and ``year``/``month`` are taken from it; the flight's ``day`` is kept.
     """
-    pairs = box_pairs(flights, weather, degrees, broadcast_max_rows)
+    pairs = box_pairs(flights, weather, degrees, broadcast_max_rows, hours)
     extra = [] if "snapshot_time" in keys else [asc("snapshot_time")]
     best = rank_candidates(pairs, keys, 1, *extra)
     pdate = utc_date(as_of_epoch)

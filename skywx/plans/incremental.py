@@ -81,13 +81,19 @@ def run_stage(
 
     Returns the number of sources taken (0: nothing new, nothing written).
     """
-    count = taken.count()
-    if count == 0:
-        return 0
-    batch = build(taken).withColumn("run", F.lit(run).cast("long"))
-    layers.overwrite_partitions(batch, out_path, partition_by + ["run"])
-    progress.record(taken, run, name_col)
-    return count
+    # The taken names are few; keep them for the count, the write and the
+    # progress record instead of recomputing the anti-join three times.
+    taken = taken.persist()
+    try:
+        count = taken.count()
+        if count == 0:
+            return 0
+        batch = build(taken).withColumn("run", F.lit(run).cast("long"))
+        layers.overwrite_partitions(batch, out_path, partition_by + ["run"])
+        progress.record(taken, run, name_col)
+        return count
+    finally:
+        taken.unpersist()
 
 
 # --------------------------------------------------------------------------- flights
@@ -167,6 +173,6 @@ def enrich_new(
 
     def build(docs: DataFrame) -> DataFrame:
         rows = ready.join(docs, "source_doc", "left_semi")
-        return spatial.enrich(rows, weather, run)
+        return spatial.enrich(rows, weather, run, hours=hours)
 
     return run_stage(taken, "source_doc", build, out_path, ["year", "month"], progress, run)
