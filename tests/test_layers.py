@@ -31,3 +31,19 @@ def test_layer_job_matches_sql(spark, sf0001, name):
     module, sql = CASES[name]
     got = getattr(module, name)(spark, sf0001)
     assert_same_rows(got, duckdb_frame(sf0001, sql), got.columns)
+
+
+def test_month_query_reads_only_that_months_partitions(spark, sf0001):
+    df = U.layer_sql_by_partition(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    scan = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
+    assert "year" in scan and "month" in scan
+    # A month with no partitions gives no rows.
+    assert U.layer_sql_by_partition(spark, sf0001, year=1999, month=1).count() == 0
+
+
+def test_hotspot_report_runs_as_sql_over_the_registered_layer(spark, sf0001):
+    df = jobs.storm_hotspots(spark, sf0001)
+    assert spark.catalog.tableExists("silver_enriched")
+    assert df.columns == ["normal_date", "country", "city", "total_flights", "storm"]
