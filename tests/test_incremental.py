@@ -63,3 +63,30 @@ def test_late_document_is_stamped_by_the_run_after_its_landing(spark, sf0001):
     incremental.ingest_flights(states, f"{root}/s", f"{root}/p", late["landed"] + 1)
     rows = spark.read.parquet(f"{root}/s").where(F.col("source_doc") == late["doc_name"])
     assert taken_early == 0 and rows.select("run").distinct().first()["run"] == late["landed"] + 1
+
+
+def _listing(root):
+    import os
+
+    out = {}
+    for dirpath, _, names in os.walk(root):
+        for n in names:
+            p = os.path.join(dirpath, n)
+            out[p] = os.path.getmtime(p)
+    return out
+
+
+def test_hourly_rerun_without_new_input_changes_no_layer(spark, sf0001):
+    from skywx import jobs
+    from skywx.upsert_jobs import run_hourly
+
+    root = tempfile.mkdtemp(prefix="skywx-hourly-")
+    deploy = jobs.HourlyLayers(root)
+    gold = {name: f"{root}/{name}" for name in ("gold_storm_impact", "gold_flight_weather", "gold_city_history")}
+    run = jobs.flight_run_instant(spark, sf0001)
+    assert run_hourly(spark, sf0001, deploy, gold, run) is True
+    before = _listing(root)
+    assert run_hourly(spark, sf0001, deploy, gold, run + 3600) is False
+    after = _listing(root)
+    changed = {p for p in after if before.get(p) != after[p] and "/_progress/" not in p}
+    assert not changed
