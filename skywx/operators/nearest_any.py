@@ -14,8 +14,9 @@ level on 3-D grids of growing cube size ``s``:
 * the last level's cubes are as wide as the sphere, so every remaining
   position is settled there.
 
-Each level's settled answers are checkpointed to cut the lineage; most
-positions settle at the first, finest level, where candidates are few.
+Each level's settled answers are checkpointed to cut the lineage, and the
+search stops once no position is pending; most positions settle at the
+first, finest level, where candidates are few.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from skywx.operators.ranking import materialized, top_per_group
 from skywx.operators.spatial import HourMap, nearest_order, stations_of
 
 # Cube edge lengths in unit-sphere chord units, finest first; the last covers the sphere.
-LEVELS = (0.04, 0.16, 0.64, 2.0)
+LEVELS = (0.02, 0.1, 0.5, 2.0)
 POSITION_KEYS = ["station_hour", "snapshot_time", "latitude", "longitude"]
 _MARGIN_KM = 1e-6
 
@@ -95,6 +96,8 @@ def nearest_station_any_distance(flights: DataFrame, weather: DataFrame, levels=
         if last:
             break
         pending = pending.join(done.select(*POSITION_KEYS), POSITION_KEYS, "left_anti")
+        if pending.isEmpty():
+            break
     per_position = settled[0]
     for more in settled[1:]:
         per_position = per_position.unionByName(more)

@@ -123,3 +123,39 @@ def test_repeated_rows_give_one_row_per_aircraft_and_snapshot(spark):
 def test_processing_partitions_follow_the_run_date(spark):
     e = spatial.enrich(_flights(spark, [("a", 0.0, 0.0)]), _station(spark, [("A", "X", 0.5, 0.5)]), AS_OF).first()
     assert (str(e["processing_date"]), e["year"], e["month"], e["rank"]) == ("2025-08-31", 2025, 8, 1)
+
+
+def _nearest_anywhere(spark, flights, stations):
+    from skywx.operators.nearest_any import nearest_station_any_distance
+
+    rows = nearest_station_any_distance(_flights(spark, flights), _station(spark, stations)).collect()
+    return {r["icao24"]: (r["city"], round(r["distance_km"], 3)) for r in rows}
+
+
+def _brute_nearest(flight, stations):
+    import math
+
+    def dist(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        x = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, x)))
+
+    return min(stations, key=lambda s: dist(flight, (s[2], s[3])))[0]
+
+
+def test_unbounded_nearest_wraps_and_reaches_far_cities(spark):
+    flights = [("wrap", 0.0, 179.5), ("far", -60.0, -100.0), ("pole", 89.9, 10.0), ("south", -89.0, 0.0)]
+    stations = [("East", "X", 0.0, -179.5), ("North", "X", 60.0, 120.0), ("Mid", "X", 10.0, 10.0)]
+    got = _nearest_anywhere(spark, flights, stations)
+    assert got["wrap"] == ("East", 111.195)
+    for icao, lat, lon in flights:
+        assert got[icao][0] == _brute_nearest((lat, lon), stations)
+
+
+def test_unbounded_nearest_is_never_farther_than_the_box_match(spark):
+    flights = [(f"a{i}", -5.0 + i * 0.7, 3.0 - i * 0.4) for i in range(15)]
+    stations = [("A", "X", 0.0, 0.0), ("B", "Y", -3.0, 1.0), ("C", "X", 4.0, -2.0), ("D", "Z", 40.0, 40.0)]
+    anywhere = _nearest_anywhere(spark, flights, stations)
+    boxed = spatial.enrich(_flights(spark, flights), _station(spark, stations), AS_OF).collect()
+    for r in boxed:
+        assert anywhere[r["icao24"]][1] <= round(r["distance_km"], 3) + 1e-9
