@@ -1,7 +1,8 @@
 """Nearest weather city per aircraft position.
 
-The reference compares every aircraft with every city and keeps pairs within a
-+-2 degree box.  Here the box test becomes an equi-join on grid cells:
+Comparing every aircraft with every city and keeping the pairs within a +-2
+degree box would be a cross product.  Here the box test becomes an equi-join on
+grid cells:
 
 * each position gets the cell ``(floor(lat / d), floor(lon / d))`` with ``d`` a
   hair above the box size, so a partner within the box is at most one cell away;
