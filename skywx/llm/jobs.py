@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.llm import piece_codec, source_mix
+from skywx.llm import exact_search, main_text, piece_codec, source_mix
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -41,3 +41,17 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     return copies.select(
         F.col("document").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, forms and comments."""
+    pages = main_text.extract_main_text(read(spark, tables, "pages").select("page_id", "url", "html")).drop("html")
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str, every: int = 50) -> DataFrame:
+    """The 5 embeddings with the largest inner product for every 50th one, on components scaled to whole numbers."""
+    rows = read(spark, tables, "embeddings")
+    vectors = rows.select(F.col("vec_id").alias("id"), exact_search.quantized(F.col("embedding")).alias("vector"))
+    found = exact_search.nearest_by_product(vectors, vectors.where(F.col("id") % every == 0), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
