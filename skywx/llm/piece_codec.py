@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from skywx.llm.batches import with_columns
 
 SPACE = "▁"
-#: Words remembered per generation, of two, and token pairs, in a worker process (about 150 MB).
-REMEMBERED = 400_000
+#: Words remembered per generation, of two, and token pairs, in a worker process (about 100 MB).
+REMEMBERED = 200_000
 #: Placeholder in the prefix table for a character that is written as its bytes.
 AS_BYTES = -1
 
@@ -141,16 +141,17 @@ class PieceEncoder:
         found.append(struct.pack("<I", sp.eos_id()))
         return b"".join(found)
 
-    def decode(self, ids: bytes | None) -> str:
-        """The text of packed token ids; control ids are silent."""
-        return self.processor.decode(np.frombuffer(ids or b"", "<u4").tolist())
-
 
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@lru_cache(maxsize=2)
+def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def read_model(path: str) -> bytes:
     """The model file's bytes; they travel with the tasks, so executors need no copy of the file."""
     with open(path, "rb") as file:
@@ -175,7 +176,7 @@ def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids") -> Data
     """Adds ``decoded_text``: the text of each row's packed token ids; null ids give an empty text."""
 
     def compute(packed: pa.Array) -> list:
-        decode = _encoder(model).decode
-        return [pa.array([decode(value) for value in packed.to_pylist()], pa.string())]
+        decode = _processor(model).decode
+        return [pa.array([decode(np.frombuffer(value or b"", "<u4").tolist()) for value in packed.to_pylist()], pa.string())]
 
     return with_columns(docs, ids, pa.schema([("decoded_text", pa.string())]), compute)
