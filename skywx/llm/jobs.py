@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.llm import exact_search, main_text, piece_codec, source_mix
+from skywx.llm import exact_search, language_id, main_text, piece_codec, quality_rules, source_mix
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -55,3 +55,19 @@ def nearest_embeddings(spark: SparkSession, tables: str, every: int = 50) -> Dat
     vectors = rows.select(F.col("vec_id").alias("id"), exact_search.quantized(F.col("embedding")).alias("vector"))
     found = exact_search.nearest_by_product(vectors, vectors.where(F.col("id") % every == 0), k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    model = quality_rules.train_quality(docs, read(spark, tables, "labels"))
+    return quality_rules.apply_quality_rules(docs, model).drop("text")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those that name theirs."""
+    docs = read(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language_id.train_languages(docs.where(~held_out))
+    found = language_id.identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("language_score").alias("score"), "language_accepted")
