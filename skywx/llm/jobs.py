@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.llm import exact_search, language_id, main_text, piece_codec, quality_rules, source_mix
+from skywx.llm import exact_search, language_id, main_text, piece_codec, quality_rules, source_mix, trusted_perplexity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -71,3 +71,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = language_id.train_languages(docs.where(~held_out))
     found = language_id.identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("language_score").alias("score"), "language_accepted")
+
+
+def trusted_text_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good, and whether it is in range."""
+    docs = read(spark, tables, "documents").select("doc_id", "text", "lang")
+    model = trusted_perplexity.train_trusted(docs, read(spark, tables, "labels").where("quality = 1"))
+    return trusted_perplexity.score_documents(docs, model).select(
+        "doc_id", "lang", "perplexity", "perplexity_limit", F.col("trusted_like").alias("kept")
+    )

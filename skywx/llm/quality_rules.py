@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from skywx.llm.batches import with_columns
 from skywx.llm.hashed_text import Examples, buckets, byte_grams, collect_examples, sample_by_class
+from skywx.llm.storage import join_ids
 
 BITS = 17
 #: Labelled documents of each class that the classifier is fitted on, about.
@@ -127,7 +128,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_
     classes every document gets a probability of one half or more.
     """
     chosen = sample_by_class(labels.select("doc_id", "quality").dropna(), "doc_id", "quality", per_class)
-    rows = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
+    rows = join_ids(docs.select("doc_id", "text").dropna(), chosen)
     examples = collect_examples(rows, "text", "quality", _features)
     if len(np.unique(examples.classes)) < 2:
         return np.zeros(1 << BITS, np.float32), 1.0, 0.0

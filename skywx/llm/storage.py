@@ -1,15 +1,28 @@
-"""Tables written to the cluster's shared folder, so that later stages don't depend on lost executors."""
+"""Tables in the cluster's shared folder, and joins with a small side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skywx.session import new_work_dir
 
+#: A side of up to this many rows of a few numbers (about 50 MB) is sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Writes a frame as Parquet under the session's checkpoint folder and reads it back."""
+    """Writes a frame as Parquet under the session's checkpoint folder and reads it back.
+
+    Later stages then depend on no executor.
+    """
     spark = frame.sparkSession
     path = new_work_dir(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def join_ids(docs: DataFrame, ids: DataFrame, on: str = "doc_id") -> DataFrame:
+    """Inner join of texts with rows of ids and numbers, which spares the texts a shuffle where the rows are few."""
+    few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(ids) if few else ids, on)
