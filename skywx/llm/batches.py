@@ -9,7 +9,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 #: Text bytes and rows that one slice holds at most; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
@@ -17,8 +17,11 @@ SLICE_ROWS = 2000
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into consecutive slices bounded by the bytes of one text column."""
-    lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+    """Cuts a batch into consecutive slices bounded by the bytes of one text column (a struct's first field)."""
+    texts = batch.column(column)
+    if pa.types.is_struct(texts.type):
+        texts = texts.field(0)
+    lengths = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_pylist()
     start = held = 0
     for row, length in enumerate(lengths):
         if row > start and (held + length > SLICE_BYTES or row - start >= SLICE_ROWS):
@@ -39,7 +42,7 @@ def with_columns(docs: DataFrame, text: str, added: pa.Schema, compute: Callable
     kept = [field for field in docs.schema.fields if field.name.lower() not in names]
     source = "__text"
     value = F.col(f"`{text}`")
-    if docs.schema[text].dataType != BinaryType():
+    if not isinstance(docs.schema[text].dataType, (BinaryType, StructType)):
         value = value.cast("string")
     passed = docs.select(*[F.col(f"`{field.name}`") for field in kept], value.alias(source))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.llm import exact_search, language_id, main_text, piece_codec, quality_rules, source_mix, trusted_perplexity
+from skywx.llm import exact_search, language_id, main_text, piece_codec, quality_rules, repeated_passages, source_mix, trusted_perplexity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -80,3 +80,10 @@ def trusted_text_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return trusted_perplexity.score_documents(docs, model).select(
         "doc_id", "lang", "perplexity", "perplexity_limit", F.col("trusted_like").alias("kept")
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of every document without the 50-word passages that earlier documents hold."""
+    cut = repeated_passages.remove_repeated_passages(read(spark, tables, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", _digest(words).alias("kept_sha256"))

@@ -9,6 +9,8 @@ from skywx.session import new_work_dir
 
 #: A side of up to this many rows of a few numbers (about 50 MB) is sent to every executor.
 BROADCAST_ROWS = 1_000_000
+#: The same for numbers in lists.
+LIST_NUMBERS = 6_000_000
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -26,3 +28,9 @@ def join_ids(docs: DataFrame, ids: DataFrame, on: str = "doc_id") -> DataFrame:
     """Inner join of texts with rows of ids and numbers, which spares the texts a shuffle where the rows are few."""
     few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return docs.join(F.broadcast(ids) if few else ids, on)
+
+
+def join_lists(docs: DataFrame, lists: DataFrame, on: str, column: str, how: str = "inner") -> DataFrame:
+    """The same with rows of an id and a list of numbers, whose total length decides."""
+    numbers = lists.agg(F.sum(F.size(column) + 2)).first()[0] or 0
+    return docs.join(F.broadcast(lists) if numbers <= LIST_NUMBERS else lists, on, how)
