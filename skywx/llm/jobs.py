@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.llm import exact_search, language_id, main_text, piece_codec, quality_rules, repeated_passages, source_mix, trusted_perplexity
+from skywx.llm import exact_search, language_id, main_text, piece_codec, quality_rules, repeated_passages, shingle_join, source_mix, trusted_perplexity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -87,3 +87,9 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     cut = repeated_passages.remove_repeated_passages(read(spark, tables, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", _digest(words).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and its number of links to different texts."""
+    found = shingle_join.similar_texts(read(spark, tables, "documents"))
+    return found.withColumnRenamed("document", "doc_id").withColumnRenamed("group_id", "class_id")
