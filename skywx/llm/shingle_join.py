@@ -299,3 +299,9 @@ def similar_texts(docs: DataFrame, document: str = "doc_id", text: str = "text",
         F.col("copies").alias("n_copies"),
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
     ).union(alone.select("id", "id", "id", F.lit(1).cast("long"), F.lit(0).cast("long")))
+
+
+def keep_one_of_similar(docs: DataFrame, document: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without those whose group has a smaller id; rows without an id stay."""
+    found = similar_texts(docs, document, text).where("document != group_id")
+    return join_ids(docs, stored(found.select(F.col("document").alias(document)).distinct(), "join-dropped"), document, "left_anti")

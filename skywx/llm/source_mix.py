@@ -19,7 +19,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skywx.llm.storage import stored
+from skywx.llm.storage import join_ids, stored
 from skywx.llm.words import word_count
 
 WEIGHTS = (5, 2, 1)
@@ -115,9 +115,9 @@ def mix_documents(docs: DataFrame, document: str = "doc_id", **options) -> DataF
     Needs one row per document; rows with a null document are left out.
     """
     copies = plan_copies(docs, document=document, **options).where("copies > 0")
-    wanted = copies.select(F.col("document").alias("__document"), F.col("copies").cast("int").alias("__copies"))
+    wanted = stored(copies.select(F.col("document").alias(document), F.col("copies").cast("int").alias("__copies")), "mix-copies")
     return (
-        docs.join(wanted, F.col(f"`{document}`") == F.col("__document"))
+        join_ids(docs, wanted, document)
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
         .select(*[F.col(f"`{name}`") for name in docs.columns])
     )

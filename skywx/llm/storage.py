@@ -24,10 +24,10 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def join_ids(docs: DataFrame, ids: DataFrame, on: str = "doc_id") -> DataFrame:
-    """Inner join of texts with rows of ids and numbers, which spares the texts a shuffle where the rows are few."""
+def join_ids(docs: DataFrame, ids: DataFrame, on: str = "doc_id", how: str = "inner") -> DataFrame:
+    """Joins texts with rows of ids and numbers, which spares the texts a shuffle where the rows are few."""
     few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(ids) if few else ids, on)
+    return docs.join(F.broadcast(ids) if few else ids, on, how)
 
 
 def join_lists(docs: DataFrame, lists: DataFrame, on: str, column: str, how: str = "inner") -> DataFrame:
