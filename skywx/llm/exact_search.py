@@ -130,10 +130,11 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                tree = _unpack(batch.column("tree")[row].as_py())
+                packed = batch.column("tree")[row].as_py()
+                tree = _unpack(packed) if packed else None  # a shard may have no vector of this length
                 asking = _unpack(batch.column("queries")[row].as_py())
-                owners, scores, ids = [], [], []
-                for at, own in enumerate(asking["ids"]):
+                owners, scores, ids = [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0, np.int64)]
+                for at, own in enumerate(asking["ids"] if tree else []):
                     found = search_tree(tree, asking["points"][at], own, k, asking["least"][at])
                     if len(found[0]) == k:
                         asking["least"][at] = max(asking["least"][at], found[0][-1])
@@ -159,7 +160,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     result = "width long, block long, queries binary, found binary"
     home = F.pmod("block", F.lit(shards))
-    first = stored(asked.withColumn("shard", home).join(trees, ["width", "shard"]).mapInArrow(search, result), "search-first")
+    first = stored(asked.withColumn("shard", home).join(trees, ["width", "shard"], "left").mapInArrow(search, result), "search-first")
     others = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), lambda shard: shard != home))
     rest = first.select("width", "block", "queries", others.alias("shard")).join(trees, ["width", "shard"]).mapInArrow(search, result)
     found = first.select("found").union(rest.select("found")).mapInArrow(read_found, "query_id long, id long, score long")
