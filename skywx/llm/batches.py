@@ -40,19 +40,17 @@ def with_columns(docs: DataFrame, text: str, added: pa.Schema, compute: Callable
     """
     names = {name.lower() for name in added.names}
     kept = [field for field in docs.schema.fields if field.name.lower() not in names]
-    source = "__text"
     value = F.col(f"`{text}`")
     if not isinstance(docs.schema[text].dataType, (BinaryType, StructType)):
         value = value.cast("string")
-    passed = docs.select(*[F.col(f"`{field.name}`") for field in kept], value.alias(source))
+    # Numbered names inside, since any name may come in.
+    passed = docs.select(*[F.col(f"`{field.name}`").alias(f"kept{at}") for at, field in enumerate(kept)], value.alias("source"))
+    kept_names = [field.name for field in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, source):
-                columns = [part.column(i) for i in range(len(kept))]
-                fields = [part.schema.field(i) for i in range(len(kept))]
-                made = compute(part.column(len(kept)))
-                yield pa.RecordBatch.from_arrays(columns + list(made), schema=pa.schema(fields + list(added)))
-
-    schema = type(docs.schema)(kept + from_arrow_schema(added).fields)
-    return passed.mapInArrow(run, schema)
+            for part in slices(batch, "source"):
+                columns = [*part.columns[:-1], *compute(part.column("source"))]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept_names, *added.names])
+
+    return passed.mapInArrow(run, StructType(kept + from_arrow_schema(added).fields))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.llm.batches import slices, with_columns
-from skywx.llm.storage import join_ids
+from skywx.llm.storage import join_ids, stored
 
 ORDER = 4
 BITS = 6
@@ -70,22 +70,25 @@ def ngrams(text: str | None) -> np.ndarray:
     return codes
 
 
-def count_ngrams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """How often each n-gram occurs in all texts: code, count."""
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """How often each n-gram occurs in the texts (half, text) of either half: half, code, count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << (BITS * ORDER), np.uint32)
+        counts = np.zeros((2, 1 << (BITS * ORDER)), np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
-                for value in part.column(0).to_pylist():
-                    np.add.at(counts, ngrams(value), 1)
-        seen = np.flatnonzero(counts)
-        for at in range(0, len(seen), 100_000):
-            some = seen[at : at + 100_000]
-            yield pa.RecordBatch.from_pydict({"code": some.astype(np.int32), "count": counts[some].astype(np.int64)})
+                for half, value in zip(part.column("half").to_pylist(), part.column("text").to_pylist()):
+                    np.add.at(counts[half], ngrams(value), 1)
+        for half in (0, 1):
+            seen = np.flatnonzero(counts[half])
+            for at in range(0, len(seen), 100_000):
+                some = seen[at : at + 100_000]
+                yield pa.RecordBatch.from_pydict(
+                    {"half": np.full(len(some), half, np.int32), "code": some.astype(np.int32), "count": counts[half][some].astype(np.int64)}
+                )
 
-    found = texts.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "code int, count long")
-    return found.groupBy("code").agg(F.sum("count").alias("count"))
+    found = texts.select("half", "text").mapInArrow(run, "half int, code int, count long")
+    return found.groupBy("half", "code").agg(F.sum("count").alias("count"))
 
 
 def discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,14 +153,21 @@ def train_trusted(docs: DataFrame, trusted: DataFrame) -> TrustedModel:
     """Learns from the documents (doc_id, text, lang) whose id is in ``trusted`` (doc_id).
 
     Quantiles are taken per language; the null key holds those over all of them.
+    For these each half of the documents is scored with a model of the other
+    half, as a model finds the texts that it has learnt too likely.
     """
+    send = docs.sparkSession.sparkContext.broadcast
     texts = join_ids(docs.select("doc_id", "text", "lang").where("text IS NOT NULL"), trusted.select("doc_id").dropna().distinct())
-    counts = count_ngrams(texts).persist()
-    table = docs.sparkSession.sparkContext.broadcast(log_probabilities(counts))
-    counts.unpersist()
-    scored = _with_bits(texts.select("lang", "text"), table, "text").where(F.col("text_symbols") > PRIOR_SYMBOLS)
+    texts = texts.select("lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
+    counts = stored(count_ngrams(texts), "perplexity-counts")
+    halves = [send(log_probabilities(counts.where(F.col("half") != half).select("code", "count"))) for half in (0, 1)]
+    scored = _with_bits(texts.where("half = 0"), halves[0], "text").union(_with_bits(texts.where("half = 1"), halves[1], "text"))
+    scored = scored.where(F.col("text_symbols") > PRIOR_SYMBOLS)
     level = F.percentile_approx(F.col("text_bits") / F.col("text_symbols"), F.array(F.lit(0.5), F.lit(0.95)), F.lit(1000))
     levels = {row[0]: row[2] for row in scored.cube("lang").agg(F.grouping("lang").alias("all"), level).collect() if row[2] and (row[0] or row[1])}
+    for table in halves:
+        table.destroy()
+    table = send(log_probabilities(counts.groupBy("code").agg(F.sum("count").alias("count"))))
     return TrustedModel(table, {lang: (middle, middle + SPREADS * (high - middle)) for lang, (middle, high) in levels.items()})
 
 
