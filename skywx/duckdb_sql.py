@@ -394,7 +394,7 @@ _FIRST = "((floor(epoch((select min(landed_at) from state_vectors)) / 3600) + 1)
 _LAST = "(ceil(epoch((select max(landed_at) from state_vectors)) / 3600) * 3600)"
 
 
-def _run_at(t: str, step: int = 21600) -> str:
+def _run_at(t: str, step: int = 3600) -> str:
     """The first scheduled run at or after epoch ``t`` (null when after the last run)."""
     return (
         f"(case when {t} > {_LAST} then null when {t} <= {_FIRST} then {_FIRST} "

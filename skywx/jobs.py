@@ -179,23 +179,15 @@ def storm_hotspots(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 # --------------------------------------------------------------------------- incremental layers
 
 
-def hourly_run_instants(spark: SparkSession, tables_dir: str, every_hours: int = 1) -> list[int]:
-    """Run instants every ``every_hours`` hours, on the hour, from the first hour
-    after the earliest landing up to the first hour at or after the latest one."""
+def hourly_run_instants(spark: SparkSession, tables_dir: str) -> list[int]:
+    """Run instants on every full hour, from the first one after the earliest
+    landing up to the first one at or after the latest."""
     row = landed.read_state_rows(spark, tables_dir).agg(
         F.unix_seconds(F.min("landed_at")).alias("lo"), F.unix_seconds(F.max("landed_at")).alias("hi")
     ).first()
-    step = 3600 * every_hours
     first = (int(row["lo"]) // 3600 + 1) * 3600
     last = -(-int(row["hi"]) // 3600) * 3600
-    runs = list(range(first, last + 1, step))
-    if runs[-1] < last:
-        runs.append(last)
-    return runs
-
-
-def _without_run(df: DataFrame) -> DataFrame:
-    return df.drop("run") if "run" in df.columns else df
+    return list(range(first, max(first, last) + 1, 3600))
 
 
 def silver_flights_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -203,7 +195,7 @@ def silver_flights_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> D
     returns the layer read back (partition columns year, month restored)."""
     t = _as_of(spark, tables_dir, as_of)
     root = new_work_dir(spark, "silver-flights")
-    incremental.ingest_flights(landed.read_state_rows(spark, tables_dir), f"{root}/table", f"{root}/progress", t)
+    incremental.ingest_flights(landed.read_state_rows(spark, tables_dir), f"{root}/table", f"{root}/progress", t, landed_only=False)
     out = layers.read_layer(spark, f"{root}/table")
     return out.select(*SILVER_FLIGHT_COLUMNS)
 
@@ -213,7 +205,7 @@ def silver_weather_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> D
     (partitioned by country); returns the layer read back."""
     t = _as_of(spark, tables_dir, as_of, weather_only=True)
     root = new_work_dir(spark, "silver-weather")
-    incremental.ingest_weather(landed.read_weather_reports(spark, tables_dir), f"{root}/table", f"{root}/progress", t)
+    incremental.ingest_weather(landed.read_weather_reports(spark, tables_dir), f"{root}/table", f"{root}/progress", t, landed_only=False)
     return layers.read_layer(spark, f"{root}/table").select(*SILVER_WEATHER_COLUMNS)
 
 
@@ -222,11 +214,11 @@ def partitioned_layer_readback(spark: SparkSession, tables_dir: str, as_of=None)
     return silver_weather_ingest(spark, tables_dir, as_of)
 
 
-def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
-    """Scheduled flight ingest runs (every ``every_hours`` hours, or ``runs``) over
+def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+    """Scheduled flight ingest runs (hourly, or ``runs``) over
     newly landed documents; the silver flights layer after the last run."""
     ensure_utc(spark)
-    runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
+    runs = runs or hourly_run_instants(spark, tables_dir)
     root = new_work_dir(spark, "flight-ingest")
     states = landed.read_state_rows(spark, tables_dir)
     for r in runs:
@@ -234,11 +226,11 @@ def flight_ingest_restart(spark: SparkSession, tables_dir: str, runs=None, every
     return layers.read_layer(spark, f"{root}/table").select(*SILVER_FLIGHT_COLUMNS)
 
 
-def weather_ingest_restart(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
-    """Scheduled weather ingest runs (every ``every_hours`` hours, or ``runs``)
+def weather_ingest_restart(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+    """Scheduled weather ingest runs (hourly, or ``runs``)
     over newly landed report files; the silver weather layer after the last run."""
     ensure_utc(spark)
-    runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
+    runs = runs or hourly_run_instants(spark, tables_dir)
     root = new_work_dir(spark, "weather-ingest")
     reports = landed.read_weather_reports(spark, tables_dir)
     for r in runs:
@@ -270,19 +262,19 @@ class HourlyLayers:
         incremental.ingest_weather(landed.read_weather_reports(spark, tables_dir), self.weather, self.progress("weather"), r)
         if incremental.path_exists(spark, self.flights) and incremental.path_exists(spark, self.weather):
             incremental.enrich_new(
-                _without_run(layers.read_layer(spark, self.flights)),
-                _without_run(layers.read_layer(spark, self.weather)),
+                layers.read_layer(spark, self.flights),
+                layers.read_layer(spark, self.weather).drop("run"),
                 self.enriched,
                 self.progress("enriched"),
                 r,
             )
 
 
-def enrich_new_flights(spark: SparkSession, tables_dir: str, runs=None, every_hours: int = 6) -> DataFrame:
-    """Scheduled enrichment (every ``every_hours`` hours, or ``runs``) of the silver
+def enrich_new_flights(spark: SparkSession, tables_dir: str, runs=None) -> DataFrame:
+    """Scheduled enrichment (hourly, or ``runs``) of the silver
     flight rows added since the last run; the enriched layer after the last run."""
     ensure_utc(spark)
-    runs = runs or hourly_run_instants(spark, tables_dir, every_hours)
+    runs = runs or hourly_run_instants(spark, tables_dir)
     deploy = HourlyLayers(new_work_dir(spark, "hourly"))
     for r in runs:
         deploy.run(spark, tables_dir, r)

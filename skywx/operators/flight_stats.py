@@ -64,8 +64,8 @@ def position_latency_per_snapshot(flights: DataFrame) -> DataFrame:
     age = F.col("snapshot_time") - F.col("time_position")
     return (
         flights.where(F.col("time_position").isNotNull())
-        .groupBy("source_doc", "snapshot_time")
-        .agg(F.count(F.lit(1)).alias("fixes"), F.avg(age).alias("mean_age"), F.max(age).alias("max_age"))
+        .groupBy("source_doc")
+        .agg(F.min("snapshot_time").alias("snapshot_time"), F.count(F.lit(1)).alias("fixes"), F.avg(age).alias("mean_age"), F.max(age).alias("max_age"))
     )
 
 
@@ -228,17 +228,6 @@ def late_documents(states: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_volume(states: DataFrame) -> DataFrame:
-    """Documents, states and empty documents per UTC hour of the snapshot time."""
-    hour = F.timestamp_seconds((F.floor(F.col("doc_time") / 3600) * 3600).cast("long"))
-    per_doc = states.groupBy("doc_name", "doc_time").agg(F.count("state").alias("states"))
-    return per_doc.groupBy(hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.sum("states").cast("long").alias("states"),
-        F.count_if(F.col("states") == 0).alias("empty_documents"),
-    )
-
-
 def document_census(docs: DataFrame) -> DataFrame:
     """Per landed document (doc_name, time, states): states listed, short states
     and distinct addresses, computed on the document's arrays before decoding."""

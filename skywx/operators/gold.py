@@ -81,21 +81,22 @@ def flight_weather(enriched: DataFrame, as_of_epoch: int, zone: str = IST_ZONE)
     )
 
 
-def round_half_up_2(x: Column) -> Column:
-    """Round a double half away from zero to 2 places, on its shortest decimal text.
+def exact_sum(values: str) -> Column:
+    """Sum as a decimal, which does not depend on the order of the rows."""
+    return F.sum(F.col(values).cast("decimal(20,10)"))
 
-    Spark's ``round`` on a double already rounds the decimal representation
-    (1.005 gives 1.01), which is the rule the city history publishes.
-    """
-    return F.round(x, 2)
+
+def rounded_mean(total: Column, count: Column) -> Column:
+    """Mean of an exact sum, rounded half away from zero to 2 places; null without values."""
+    return F.round(F.when(count > 0, total / count), 2).cast("double")
 
 
 def city_history(weather: DataFrame) -> DataFrame:
     """Per city (country, city, lat, lon): mean temp and humidity to 2 places, strongest wind."""
     return weather.groupBy(*CITY_KEYS).agg(
-        round_half_up_2(F.avg("temp")).alias("average_temp"),
+        rounded_mean(exact_sum("temp"), F.count("temp")).alias("average_temp"),
         F.max("wind_speed").alias("max_wind"),
-        round_half_up_2(F.avg("humidity")).alias("average_humidity"),
+        rounded_mean(exact_sum("humidity"), F.count("humidity")).alias("average_humidity"),
     )
 
 
@@ -115,12 +116,3 @@ HAVING storm > 0
 def storm_hotspots_sql(spark: SparkSession, table: str) -> DataFrame:
     """The ad hoc storm hotspot report, answered in SQL over a registered table."""
     return spark.sql(STORM_HOTSPOTS_SQL.format(table=table))
-
-
-def storm_hotspots(enriched: DataFrame, labels: Sequence[str] = STORM_DESCRIPTIONS) -> DataFrame:
-    """DataFrame form of the hotspot report (groups with at least one storm position)."""
-    return (
-        enriched.groupBy(event_date().alias("normal_date"), "country", "city")
-        .agg(F.count(F.lit(1)).alias("total_flights"), F.count_if(is_storm("description", labels)).alias("storm"))
-        .where(F.col("storm") > 0)
-    )

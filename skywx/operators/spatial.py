@@ -39,7 +39,7 @@ from skywx.session import checkpoint_root
 
 BOX_DEGREES = 2.0
 # Upper bound on replicated city-cell rows shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 STATION_COLUMNS = SILVER_WEATHER_COLUMNS
 
@@ -65,27 +65,27 @@ def stations_of(weather: DataFrame) -> DataFrame:
 class HourMap:
     """snapshot hour -> station hour (the latest weather run hour at or before it).
 
-    Built from the stations alone: one row per hour between the first and the
+    Built from the weather's run hours alone: one row per hour between the first and the
     last run hour (the hour dimension, bounded by the span of history, not by
     data volume), plus the rule that any later hour uses the last run.  Flights
     are therefore not scanned to build it.
     """
 
-    def __init__(self, stations: DataFrame):
-        stats = stations.agg(
+    def __init__(self, weather: DataFrame):
+        stats = weather.agg(
             F.count(F.lit(1)).alias("rows"), F.min("run_hour").alias("lo"), F.max("run_hour").alias("hi")
         ).first()
         self.station_rows = int(stats["rows"])
         self.first_run = stats["lo"]
         self.last_run = stats["hi"]
-        spark = stations.sparkSession
+        spark = weather.sparkSession
         if self.first_run is None:
             self.table = spark.createDataFrame([], "snap_hour long, station_hour long")
             return
         hours = spark.range(1).select(
             F.explode(F.sequence(F.lit(self.first_run), F.lit(self.last_run), F.lit(3600))).alias("hour")
         )
-        runs = stations.select(F.col("run_hour").alias("hour")).distinct().withColumn("run", F.col("hour"))
+        runs = weather.select(F.col("run_hour").alias("hour")).distinct().withColumn("run", F.col("hour"))
         marks = hours.withColumn("run", F.lit(None).cast("long")).unionByName(runs)
         # The default RANGE frame includes the run of the same hour.
         w = Window.orderBy("hour")
@@ -100,7 +100,7 @@ class HourMap:
         f = flights.withColumn("snap_hour", epoch_hour("snapshot_time"))
         if self.last_run is None:
             return f.withColumn("station_hour", F.lit(None).cast("long")).where(F.lit(how != "inner"))
-        joined = f.join(F.broadcast(self.table), "snap_hour", "left").withColumn(
+        joined = f.join(self.table, "snap_hour", "left").withColumn(
             "station_hour",
             F.coalesce(F.col("station_hour"), F.when(F.col("snap_hour") > F.lit(self.last_run), F.lit(self.last_run))),
         )
@@ -111,12 +111,6 @@ class HourMap:
         return stations.withColumnRenamed("run_hour", "station_hour")
 
 
-def flights_without_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """Flight rows whose snapshot hour has no weather run at or before it."""
-    attached = HourMap(stations_of(weather)).attach(flights, how="left")
-    return attached.where(F.col("station_hour").isNull()).drop("snap_hour", "station_hour")
-
-
 def _cell_size(degrees: float) -> float:
     # Slightly wider than the box so that points within the box are at most one
     # cell apart even when one sits exactly on a cell edge.
@@ -155,7 +149,7 @@ def box_pairs(
     ``distance_km``.  Repeated flight rows give repeated pairs.
     """
     stations = stations_of(weather)
-    hours = hours or HourMap(stations)
+    hours = hours or HourMap(with_run_hour(weather))
     f = materialized(hours.attach(positioned(flights)))
     s = sized_broadcast(
         replicate_to_neighbour_cells(hours.used_stations(stations), degrees), hours.station_rows * 9, broadcast_max_rows
@@ -243,7 +237,6 @@ __all__ = [
     "nearest_order",
     "stations_of",
     "HourMap",
-    "flights_without_weather",
     "replicate_to_neighbour_cells",
     "box_pairs",
     "rank_candidates",

@@ -4,42 +4,36 @@ Every stage keeps a *progress log*: a Parquet folder partitioned by ``run``
 holding the names of the sources (documents, report files, enriched documents)
 that run completed.  A run at instant ``r``
 
-1. takes the sources eligible at ``r`` that no *earlier* run completed
-   (progress rows with ``run < r``),
+1. takes what landed after the last completed run before ``r``, up to ``r``,
 2. writes its output into leaf partitions ``.../run=<r>`` with dynamic
    partition overwrite, and only then
 3. writes its own progress partition ``run=<r>``.
 
-The taken set depends only on the inputs and on earlier runs, so a run that
-stopped anywhere -- before, during or after its write -- and is started again
-with the same ``r`` takes the same set and rewrites the same leaf partitions:
-nothing is lost and nothing is written twice.  Progress advances only after the
-write succeeded.
+A run therefore reads the new inputs only, however long the history is.  What
+it takes depends on the inputs and on earlier runs alone, so a run that stopped
+anywhere -- before, during or after its write -- and is started again with the
+same ``r`` takes the same set and rewrites the same leaf partitions: nothing is
+lost and nothing is written twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skywx.functions.timefmt import instant, name_stamp
+from skywx.functions.timefmt import epoch_hour, instant, name_stamp
 from skywx.operators import spatial
 from skywx.operators.flights import silver_flights
-from skywx.operators.weather import silver_weather
+from skywx.operators.weather import silver_weather, with_run_hour
 from skywx.plans import layers
+from skywx.plans.layers import path_exists
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("run", T.LongType())])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class ProgressLog:
     """Names of the sources each run of a stage completed."""
 
@@ -47,25 +41,30 @@ class ProgressLog:
         self.spark = spark
         self.path = path
 
-    def all(self) -> DataFrame:
+    def last_before(self, run: int) -> int | None:
+        """The latest completed run before ``run``, read from the folder names."""
         if not path_exists(self.spark, self.path):
+            return None
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        names = [status.getPath().getName() for status in found]
+        return max((int(name[4:]) for name in names if name.startswith("run=") and int(name[4:]) < run), default=None)
+
+    def of_run(self, run: int) -> DataFrame:
+        """Names that one run recorded."""
+        if not path_exists(self.spark, f"{self.path}/run={run}"):
             return self.spark.createDataFrame([], PROGRESS_SCHEMA)
-        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path)
-
-    def before(self, run: int) -> DataFrame:
-        """Sources completed by runs earlier than ``run`` (prunes run partitions)."""
-        return self.all().where(F.col("run") < F.lit(run))
+        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).where(F.col("run") == run)
 
     def record(self, names: DataFrame, run: int, name_col: str = "name") -> None:
         rows = names.select(F.col(name_col).alias("name")).distinct().withColumn("run", F.lit(run).cast("long"))
-        # One run's names are few: one file per run keeps the log cheap to list.
-        (
-            rows.coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run")
-            .parquet(self.path)
-        )
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(self.path)
+
+
+def landed_since(landed: Column, last: int | None, run: int) -> Column:
+    """What landed after the last completed run, up to this one."""
+    upto = landed <= instant(run)
+    return upto if last is None else upto & (landed > instant(last))
 
 
 def run_stage(
@@ -76,74 +75,51 @@ def run_stage(
     partition_by: list[str],
     progress: ProgressLog,
     run: int,
-) -> int:
-    """Write ``build(taken)`` for one run, then record ``taken`` as completed.
+) -> bool:
+    """Write ``build(taken)`` for one run, then record the sources of ``taken`` as completed.
 
-    Returns the number of sources taken (0: nothing new, nothing written).
+    Returns whether there was anything to take; if not, nothing is written.
     """
-    # The taken names are few; keep them for the count, the write and the
-    # progress record instead of recomputing the anti-join three times.
-    taken = taken.persist()
-    try:
-        count = taken.count()
-        if count == 0:
-            return 0
-        batch = build(taken).withColumn("run", F.lit(run).cast("long"))
-        layers.overwrite_partitions(batch, out_path, partition_by + ["run"])
-        progress.record(taken, run, name_col)
-        return count
-    finally:
-        taken.unpersist()
+    if taken.isEmpty():
+        return False
+    batch = build(taken).withColumn("run", F.lit(run).cast("long"))
+    layers.overwrite_partitions(batch, out_path, partition_by + ["run"])
+    progress.record(taken, run, name_col)
+    return True
 
 
 # --------------------------------------------------------------------------- flights
 
 
-def new_flight_documents(states: DataFrame, progress: ProgressLog, run: int) -> DataFrame:
-    """Documents landed by ``run`` that no earlier run completed."""
-    landed = states.where(F.col("landed_at") <= instant(run)).select("doc_name").distinct()
-    done = progress.before(run).select(F.col("name").alias("doc_name"))
-    return landed.join(done, "doc_name", "left_anti")
-
-
-def ingest_flights(states: DataFrame, silver_path: str, progress_path: str, run: int) -> int:
-    """One flight ingest run: append silver rows of new documents (partitioned by
-    year, month and run) and record the documents."""
-    spark = states.sparkSession
-    progress = ProgressLog(spark, progress_path)
-    taken = new_flight_documents(states, progress, run)
-
-    def build(docs: DataFrame) -> DataFrame:
-        return silver_flights(states.join(docs, "doc_name", "left_semi"), run)
+def ingest_flights(states: DataFrame, silver_path: str, progress_path: str, run: int, landed_only: bool = True) -> bool:
+    """One flight ingest run: append silver rows of newly landed documents
+    (partitioned by year, month and run) and record the documents.
 
-    return run_stage(taken, "doc_name", build, silver_path, ["year", "month"], progress, run)
+    With ``landed_only`` false, ``run`` only stamps the rows and all are taken.
+    """
+    progress = ProgressLog(states.sparkSession, progress_path)
+    if landed_only:
+        states = states.where(landed_since(F.col("landed_at"), progress.last_before(run), run))
+    return run_stage(states, "doc_name", lambda rows: silver_flights(rows, run), silver_path, ["year", "month"], progress, run)
 
 
 # --------------------------------------------------------------------------- weather
 
 
-def report_files_landed_by(reports: DataFrame, run: int) -> DataFrame:
-    """Report rows of files whose name stamp is at or before ``run``."""
-    return reports.where(name_stamp("file_name") <= instant(run))
-
+def new_reports(reports: DataFrame, progress: ProgressLog, run: int) -> DataFrame:
+    """Reports of files stamped after the last completed run, up to ``run``."""
+    return reports.where(landed_since(name_stamp("file_name"), progress.last_before(run), run))
 
-def new_report_files(reports: DataFrame, progress: ProgressLog, run: int) -> DataFrame:
-    landed = report_files_landed_by(reports, run).select("file_name").distinct()
-    done = progress.before(run).select(F.col("name").alias("file_name"))
-    return landed.join(done, "file_name", "left_anti")
 
-
-def ingest_weather(reports: DataFrame, silver_path: str, progress_path: str, run: int) -> int:
+def ingest_weather(reports: DataFrame, silver_path: str, progress_path: str, run: int, landed_only: bool = True) -> bool:
     """One weather ingest run: append deduplicated silver rows of new files
-    (partitioned by country and run) and record the files."""
-    spark = reports.sparkSession
-    progress = ProgressLog(spark, progress_path)
-    taken = new_report_files(reports, progress, run)
-
-    def build(files: DataFrame) -> DataFrame:
-        return silver_weather(reports.join(files, "file_name", "left_semi"), run)
+    (partitioned by country and run) and record the files.
 
-    return run_stage(taken, "file_name", build, silver_path, ["country"], progress, run)
+    With ``landed_only`` false, ``run`` only stamps the rows and all are taken.
+    """
+    progress = ProgressLog(reports.sparkSession, progress_path)
+    taken = new_reports(reports, progress, run) if landed_only else reports
+    return run_stage(taken, "file_name", lambda rows: silver_weather(rows, run), silver_path, ["country"], progress, run)
 
 
 # --------------------------------------------------------------------------- enrichment
@@ -155,24 +131,38 @@ def enrich_new(
     out_path: str,
     progress_path: str,
     run: int,
-) -> int:
-    """One enrichment run over silver flight documents not enriched yet.
+) -> bool:
+    """One enrichment run over the silver flights written since the last one.
 
-    Weather is limited to files landed by ``run``.  Documents whose snapshot
-    hour has no weather at or before it wait for a later run (they are neither
-    written nor recorded).  Output is partitioned by year, month and run.
+    ``silver_flights_df`` has the ingest's ``run`` column, which limits the scan
+    to new partitions.  Weather is limited to files landed by ``run``.  Documents
+    whose snapshot hour has no weather at or before it are listed as waiting and
+    taken up by the next run.  Output is partitioned by year, month and run.
     """
     spark = silver_flights_df.sparkSession
-    progress = ProgressLog(spark, progress_path)
+    progress, waiting = ProgressLog(spark, progress_path), ProgressLog(spark, f"{progress_path}_waiting")
+    last = progress.last_before(run)
+    pending = silver_flights_df.where(F.col("run") <= run)
+    if last is not None:
+        left = waiting.of_run(last).select(F.col("name").alias("source_doc"))
+        older = pending.where(F.col("run") <= last)
+        pending = pending.where(F.col("run") > last)
+        if not left.isEmpty():
+            pending = pending.unionByName(older.join(left, "source_doc", "left_semi"))
     weather = silver_weather_df.where(name_stamp("source_file") <= instant(run))
-    done = progress.before(run).select(F.col("name").alias("source_doc"))
-    pending = silver_flights_df.join(done, "source_doc", "left_anti")
-    hours = spatial.HourMap(spatial.stations_of(weather))
-    ready = hours.attach(pending).drop("snap_hour", "station_hour")
-    taken = ready.select("source_doc").distinct()
-
-    def build(docs: DataFrame) -> DataFrame:
-        rows = ready.join(docs, "source_doc", "left_semi")
-        return spatial.enrich(rows, weather, run, hours=hours)
-
-    return run_stage(taken, "source_doc", build, out_path, ["year", "month"], progress, run)
+    hours = spatial.HourMap(with_run_hour(weather))
+    if hours.first_run is None:
+        return False
+    early = epoch_hour("snapshot_time") < hours.first_run
+    done = run_stage(
+        pending.where(~early).drop("run"),
+        "source_doc",
+        lambda rows: spatial.enrich(rows, weather, run, hours=hours),
+        out_path,
+        ["year", "month"],
+        progress,
+        run,
+    )
+    if done:
+        waiting.record(pending.where(early), run, "source_doc")
+    return done

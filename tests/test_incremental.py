@@ -20,7 +20,7 @@ def test_rerun_and_replay_write_each_document_once(spark, sf0001):
     silver, progress = f"{root}/silver", f"{root}/progress"
     last = states.agg(F.unix_seconds(F.max("landed_at"))).first()[0]
     first_run = last - 24 * 3600
-    assert incremental.ingest_flights(states, silver, progress, first_run) > 0
+    assert incremental.ingest_flights(states, silver, progress, first_run)
     n1 = _silver_count(spark, silver)
     # The same run again (a replay after a stop) rewrites its own partitions.
     incremental.ingest_flights(states, silver, progress, first_run)
@@ -30,7 +30,7 @@ def test_rerun_and_replay_write_each_document_once(spark, sf0001):
     expected = states.where(F.col("state").isNotNull()).count()
     assert _silver_count(spark, silver) == expected
     # A run with nothing new writes nothing.
-    assert incremental.ingest_flights(states, silver, progress, last + 3600) == 0
+    assert incremental.ingest_flights(states, silver, progress, last + 3600) is False
     assert _silver_count(spark, silver) == expected
 
 
@@ -39,12 +39,10 @@ def test_stop_between_write_and_progress_leaves_no_duplicates(spark, sf0001):
     root = tempfile.mkdtemp(prefix="skywx-inc-")
     silver, progress = f"{root}/silver", f"{root}/progress"
     run = states.agg(F.unix_seconds(F.max("landed_at"))).first()[0]
-    log = incremental.ProgressLog(spark, progress)
-    taken = incremental.new_flight_documents(states, log, run)
     from skywx.operators.flights import silver_flights
     from skywx.plans import layers
 
-    batch = silver_flights(states.join(taken, "doc_name", "left_semi"), run).withColumn("run", F.lit(run).cast("long"))
+    batch = silver_flights(states, run).withColumn("run", F.lit(run).cast("long"))
     layers.overwrite_partitions(batch, silver, ["year", "month", "run"])  # the run stops here, before its progress
     incremental.ingest_flights(states, silver, progress, run)  # restarted with the same instant
     assert _silver_count(spark, silver) == states.where(F.col("state").isNotNull()).count()
