@@ -83,12 +83,3 @@ def name_stamp(name_col) -> Column:
         F.lit("UTC"),
     )
     return F.when(d != "", ts)
-
-
-def name_stamp_epoch(name_col) -> Column:
-    return F.unix_seconds(name_stamp(name_col))
-
-
-def format_stamp(epoch_seconds: int) -> str:
-    """``yyyyMMdd_HHmmss`` text of a UTC epoch instant (used in landed file names)."""
-    return dt.datetime.fromtimestamp(int(epoch_seconds), dt.timezone.utc).strftime("%Y%m%d_%H%M%S")

@@ -116,7 +116,10 @@ def _ranked(spark, tables_dir, as_of, k):
     t = _as_of(spark, tables_dir, as_of)
     flights = silver_flights(landed.read_state_rows(spark, tables_dir), t)
     weather = silver_weather(landed.read_weather_reports(spark, tables_dir), t)
-    return spatial.rank_candidates(spatial.box_pairs(flights, weather), ("icao24", "snapshot_time"), k)
+    pairs = spatial.box_pairs(flights, weather).select(
+        "icao24", "snapshot_time", "latitude", "longitude", "city", "country", "lat", "lon", "weather", "timestamp_sil", "distance_km"
+    )
+    return spatial.rank_candidates(pairs, ("icao24", "snapshot_time"), k)
 
 
 def rank_candidate_stations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -8,12 +8,11 @@ values before the final count.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywx.functions.geo import haversine_km
+from skywx.functions.timefmt import epoch_hour
 from skywx.operators.flights import STATE_SLOTS, decode_slots, positioned, slot_text
 
 
@@ -164,67 +163,39 @@ def feed_of(doc_name_col: str = "doc_name"):
     return F.regexp_extract(F.col(doc_name_col), r"^[^/]*/(.*)/[^/]*$", 1)
 
 
-def _overtaken_counts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each document of one feed: how many documents of the feed have a
-    greater doc_time and an earlier landing (a Fenwick tree over landing ranks)."""
-    order = np.argsort(-pdf["doc_time"].to_numpy(), kind="stable")
-    times = pdf["doc_time"].to_numpy()[order]
-    landed = pdf["landed_us"].to_numpy()[order]
-    ranks = np.searchsorted(np.unique(landed), landed)  # 0-based rank of each landing time
-    size = int(ranks.max()) + 2 if len(ranks) else 2
-    tree = np.zeros(size, dtype=np.int64)
-
-    def add(i):
-        i += 1
-        while i < size:
-            tree[i] += 1
-            i += i & -i
-
-    def prefix(i):  # count of inserted ranks < i
-        total = 0
-        while i > 0:
-            total += tree[i]
-            i -= i & -i
-        return total
-
-    out = np.zeros(len(order), dtype=np.int64)
-    start = 0
-    while start < len(order):
-        end = start
-        while end < len(order) and times[end] == times[start]:
-            end += 1
-        for j in range(start, end):  # only strictly greater doc_time counts
-            out[j] = prefix(int(ranks[j]))
-        for j in range(start, end):
-            add(int(ranks[j]))
-        start = end
-    result = pdf.iloc[order].copy()
-    result["overtaken_by"] = out
-    return result[["doc_name", "overtaken_by"]]
-
-
 def late_documents(states: DataFrame) -> DataFrame:
     """Documents that landed after a document of a later snapshot of the same feed.
 
-    Works on distinct documents (one per landed file, so per feed the group
-    grows with time, not with states).  Each feed is counted in one pandas
-    task with an O(n log n) sweep instead of comparing all pairs.
+    Documents are counted on a grid of snapshot hour by landing hour.  Whole
+    cells of later snapshots and earlier landings add their counts, so the cells
+    compared grow with the hours of history alone.  Single documents are compared
+    only where they share the snapshot hour or the landing hour.
     """
     docs = states.select("doc_name", "doc_time", "landed_at").distinct()
-    keyed = docs.select(
-        "doc_name", "doc_time", "landed_at", feed_of().alias("feed"), F.unix_micros("landed_at").alias("landed_us")
+    docs = docs.withColumns(
+        {"feed": feed_of(), "snapshot_hour": epoch_hour("doc_time"), "landing_hour": epoch_hour(F.unix_seconds("landed_at"))}
+    )
+    cell = ["feed", "snapshot_hour", "landing_hour"]
+    cells = docs.groupBy(*cell).agg(F.count(F.lit(1)).alias("documents"))
+    later = cells.toDF("feed", "later_snapshot", "earlier_landing", "overtaken_by")
+    whole = cells.join(later, "feed").where("later_snapshot > snapshot_hour AND earlier_landing < landing_hour")
+    overtaking = docs.toDF("other_name", "other_time", "other_landed", "feed", "snapshot_hour", "landing_hour")
+    same_snapshot = docs.join(overtaking.drop("landing_hour"), ["feed", "snapshot_hour"]).where(
+        "other_time > doc_time AND other_landed < landed_at"
     )
-    counts = keyed.groupBy("feed").applyInPandas(_overtaken_counts, "doc_name string, overtaken_by long")
+    same_landing = docs.join(overtaking.withColumnRenamed("snapshot_hour", "other_hour"), ["feed", "landing_hour"]).where(
+        "other_hour > snapshot_hour AND other_landed < landed_at"
+    )
+    key = ["doc_name", "doc_time", "landed_at"]
+    counts = [
+        docs.join(whole.groupBy(*cell).agg(F.sum("overtaken_by").alias("overtaken_by")), cell).select(*key, "overtaken_by"),
+        *[pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("overtaken_by")) for pairs in (same_snapshot, same_landing)],
+    ]
     return (
-        docs.join(counts, "doc_name")
-        .where(F.col("overtaken_by") > 0)
-        .select(
-            "doc_name",
-            "doc_time",
-            "landed_at",
-            (F.unix_seconds("landed_at") - F.col("doc_time")).alias("delay_seconds"),
-            "overtaken_by",
-        )
+        counts[0].union(counts[1]).union(counts[2])
+        .groupBy(*key)
+        .agg(F.sum("overtaken_by").alias("overtaken_by"))
+        .select(*key, (F.unix_seconds("landed_at") - F.col("doc_time")).alias("delay_seconds"), "overtaken_by")
     )
 
 

@@ -11,8 +11,10 @@ level on 3-D grids of growing cube size ``s``:
 * any station outside that block is more than ``s`` away in chord length, so a
   best candidate closer than that is the true nearest and the position is
   settled; the others go on to the next, coarser level;
-* the last level's cubes are as wide as the sphere, so every remaining
-  position is settled there.
+* positions that no level settles lie far from every station.  For these the
+  occupied cubes of positions and stations are compared first: a cube of
+  stations is kept only if its nearest corner may be closer than the farthest
+  corner of some other one.  The stations of the kept cubes hold the nearest.
 
 Each level's settled answers are checkpointed to cut the lineage, and the
 search stops once no position is pending; most positions settle at the
@@ -21,8 +23,6 @@ first, finest level, where candidates are few.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +31,12 @@ from skywx.operators.flights import positioned
 from skywx.session import checkpoint_root
 from skywx.operators.ranking import materialized, top_per_group
 from skywx.operators.spatial import HourMap, nearest_order, stations_of
+from skywx.operators.weather import with_run_hour
 
-# Cube edge lengths in unit-sphere chord units, finest first; the last covers the sphere.
-LEVELS = (0.02, 0.1, 0.5, 2.0)
+# Cube edge lengths in unit-sphere chord units, finest first.
+LEVELS = (0.02, 0.1, 0.5)
+# Cube edge lengths for positions and stations that are far apart.
+FAR_POSITIONS, FAR_STATIONS = 0.1, 0.25
 POSITION_KEYS = ["station_hour", "snapshot_time", "latitude", "longitude"]
 _MARGIN_KM = 1e-6
 
@@ -60,7 +63,7 @@ def _station_cubes(stations: DataFrame, size: float) -> DataFrame:
     )
 
 
-def _best_at_level(positions: DataFrame, stations: DataFrame, size: float, last: bool) -> DataFrame:
+def _best_at_level(positions: DataFrame, stations: DataFrame, size: float) -> DataFrame:
     p = (
         positions.withColumn("_cx", _cube(F.col("_x"), size))
         .withColumn("_cy", _cube(F.col("_y"), size))
@@ -71,8 +74,33 @@ def _best_at_level(positions: DataFrame, stations: DataFrame, size: float, last:
         "distance_km", haversine_km("latitude", "longitude", "lat", "lon")
     )
     best = top_per_group(pairs, POSITION_KEYS, nearest_order(), 1)
-    bound = math.inf if last else chord_to_km(size) - _MARGIN_KM
-    return best.withColumn("_settled", F.lit(True) if last else F.col("distance_km") < F.lit(bound))
+    return best.withColumn("_settled", F.col("distance_km") < F.lit(chord_to_km(size) - _MARGIN_KM))
+
+
+def _in_cubes(df: DataFrame, size: float, name: str) -> DataFrame:
+    return df.withColumn(name, F.struct(*[_cube(F.col(axis), size).alias(axis) for axis in ("_x", "_y", "_z")]))
+
+
+def _best_far(positions: DataFrame, stations: DataFrame) -> DataFrame:
+    """The nearest station of positions that may be any distance away."""
+    p = _in_cubes(positions, FAR_POSITIONS, "_near_cube")
+    s = _in_cubes(stations, FAR_STATIONS, "_far_cube")
+    cubes = p.select("station_hour", "_near_cube").distinct().join(s.select("station_hour", "_far_cube").distinct(), "station_hour")
+    least = most = F.lit(0.0)
+    reach = (FAR_POSITIONS + FAR_STATIONS) / 2
+    for axis in ("_x", "_y", "_z"):
+        apart = F.abs((F.col(f"_near_cube.{axis}") + 0.5) * FAR_POSITIONS - (F.col(f"_far_cube.{axis}") + 0.5) * FAR_STATIONS)
+        least = least + F.pow(F.greatest(apart - reach, F.lit(0.0)), F.lit(2.0))
+        most = most + F.pow(apart + reach, F.lit(2.0))
+    bounds = cubes.withColumn("_least", least).withColumn("_most", most)
+    nearest = bounds.groupBy("station_hour", "_near_cube").agg(F.min("_most").alias("_bound"))
+    kept = bounds.join(nearest, ["station_hour", "_near_cube"]).where(F.col("_least") <= F.col("_bound") + 1e-9)
+    pairs = (
+        p.join(kept.select("station_hour", "_near_cube", "_far_cube"), ["station_hour", "_near_cube"])
+        .join(s.drop("_x", "_y", "_z"), ["station_hour", "_far_cube"])
+        .withColumn("distance_km", haversine_km("latitude", "longitude", "lat", "lon"))
+    )
+    return top_per_group(pairs, POSITION_KEYS, nearest_order(), 1).drop("_near_cube", "_far_cube", "_x", "_y", "_z")
 
 
 def nearest_station_any_distance(flights: DataFrame, weather: DataFrame, levels=LEVELS) -> DataFrame:
@@ -80,24 +108,23 @@ def nearest_station_any_distance(flights: DataFrame, weather: DataFrame, levels=
     row group (icao24, snapshot_time), over all stations of that hour."""
     checkpoint_root(flights.sparkSession)
     stations = stations_of(weather)
-    hours = HourMap(stations)
+    hours = HourMap(with_run_hour(weather))
     f = hours.attach(positioned(flights))
     positions = _with_xyz(materialized(f.select(*POSITION_KEYS).distinct()), "latitude", "longitude")
     st = _with_xyz(hours.used_stations(stations), "lat", "lon").select(
         "station_hour", "city", "country", "lat", "lon", "weather", "timestamp_sil", "_x", "_y", "_z"
     )
-    pending = positions
+    pending = positions.checkpoint(eager=True)
     settled = []
-    for i, size in enumerate(levels):
-        last = i == len(levels) - 1
-        best = _best_at_level(pending, st, size, last).checkpoint(eager=True)
+    for size in levels:
+        best = _best_at_level(pending, st, size).checkpoint(eager=True)
         done = best.where(F.col("_settled"))
         settled.append(done.drop("_settled", "_cx", "_cy", "_cz", "_x", "_y", "_z"))
-        if last:
-            break
         pending = pending.join(done.select(*POSITION_KEYS), POSITION_KEYS, "left_anti")
         if pending.isEmpty():
             break
+    else:
+        settled.append(_best_far(pending, st))
     per_position = settled[0]
     for more in settled[1:]:
         per_position = per_position.unionByName(more)

@@ -226,10 +226,15 @@ def unmatched_positions(flights: DataFrame, weather: DataFrame, degrees: float =
     Candidates depend only on the snapshot and the position, so the matched set
     is taken over distinct (snapshot_time, latitude, longitude).
     """
-    f = positioned(flights)
-    spots = f.select("snapshot_time", "latitude", "longitude").distinct()
-    matched = box_pairs(spots, weather, degrees).select("snapshot_time", "latitude", "longitude").distinct()
-    return f.join(matched, ["snapshot_time", "latitude", "longitude"], "left_anti")
+    return positioned(flights).join(matched_spots(flights, weather, degrees), SPOT, "left_anti")
+
+
+SPOT = ["snapshot_time", "latitude", "longitude"]
+
+
+def matched_spots(flights: DataFrame, weather: DataFrame, degrees: float = BOX_DEGREES) -> DataFrame:
+    """Distinct snapshot positions that have a station in the box."""
+    return box_pairs(positioned(flights).select(*SPOT).distinct(), weather, degrees).select(*SPOT).distinct()
 
 
 __all__ = [

@@ -94,7 +94,7 @@ def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is None and path_exists(spark, f"{path}/{SCHEMA_FOLDER}"):
         schema = spark.read.parquet(f"{path}/{SCHEMA_FOLDER}").schema
     rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    for field in rows.schema.fields:
+    for field in (schema or rows.schema).fields:
         if field.metadata.get("text_folder"):
             text = F.when(F.col(field.name).startswith(MARK), F.substr(field.name, F.lit(2))).otherwise(F.col(field.name))
             rows = rows.withColumn(field.name, text)

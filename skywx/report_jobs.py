@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywx import jobs
-from skywx.operators import flight_stats, gold, impact_stats, weather_stats
-from skywx.plans import layers
+from skywx.functions.timefmt import name_stamp, to_epoch_seconds
+from skywx.operators import flight_stats, gold, impact_stats, regions, weather_stats
+from skywx.operators.weather import SILVER_WEATHER_COLUMNS
+from skywx.plans import incremental, layers
 from skywx.session import ensure_utc, new_work_dir
 from skywx.sources import landed
 
@@ -156,16 +158,31 @@ def response_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_fetch_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: land the successful payloads unchanged and report call counts.
 
-    Payloads land as JSON lines under a folder per run name; failed responses
-    and runs without success land nothing.
+    Payloads land under a folder per run name, where the weather ingest can read
+    them; failed responses and runs without success land nothing.
     """
     outcomes = weather_stats.response_outcomes(landed.read_weather_responses(spark, tables_dir))
     landing = new_work_dir(spark, "landing")
-    ok = outcomes.where(F.col("outcome") == "ok").select("run_name", F.col("payload").alias("value"))
-    ok.repartition("run_name").write.mode("append").partitionBy("run_name").text(landing)
+    landed.land_payloads(outcomes.where(F.col("outcome") == "ok"), landing)
     return weather_stats.fetch_summary(outcomes)
 
 
+def weather_fetch_to_silver(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Silver weather from responses: successful payloads land unchanged and are ingested from there.
+
+    ``as_of`` defaults to the latest run among the responses.
+    """
+    ensure_utc(spark)
+    outcomes = weather_stats.response_outcomes(landed.read_weather_responses(spark, tables_dir))
+    root = new_work_dir(spark, "fetch-to-silver")
+    landed.land_payloads(outcomes.where(F.col("outcome") == "ok"), f"{root}/landing")
+    reports = landed.read_landed_payloads(spark, f"{root}/landing")
+    if as_of is None:
+        as_of = outcomes.agg(F.unix_seconds(F.max(name_stamp("run_name")))).first()[0]
+    incremental.ingest_weather(reports, f"{root}/table", f"{root}/progress", to_epoch_seconds(as_of), landed_only=False)
+    return layers.read_layer(spark, f"{root}/table").select(*SILVER_WEATHER_COLUMNS)
+
+
 def location_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested locations that failed, how often, and the last error."""
     return weather_stats.location_failures(weather_stats.response_outcomes(landed.read_weather_responses(spark, tables_dir)))
@@ -266,3 +283,9 @@ def storm_nowcast_next_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aircraft_storm_entries(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Consecutive snapshots where an aircraft's nearest city turned from calm to storm."""
     return impact_stats.aircraft_storm_entries(_enriched(spark, tables_dir, as_of))
+
+
+def storm_hours_by_region_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stormy hours per storm system and UTC day, with systems followed from hour to hour."""
+    systems = regions.storm_systems(regions.stormy_stations(_weather(spark, tables_dir)))
+    return regions.storm_hours_by_day(systems)

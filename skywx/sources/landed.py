@@ -91,6 +91,23 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     return reports.select(landed_name().alias("file_name"), *[f.name for f in schemas.WEATHER_REPORT.fields])
 
 
+#: Separates landed payloads; no JSON text may hold it, while a payload may span lines.
+RECORD_SEPARATOR = "\x1e"
+
+
+def land_payloads(payloads: DataFrame, path: str) -> None:
+    """Land payloads (run_name, payload) unchanged in a folder per run."""
+    rows = payloads.select("run_name", F.col("payload").alias("value")).hint("rebalance", "run_name")
+    rows.write.mode("append").option("lineSep", RECORD_SEPARATOR).partitionBy("run_name").text(path)
+
+
+def read_landed_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Landed payloads as weather reports, one row each, with the run as ``file_name``."""
+    lines = spark.read.schema("value string, run_name string").option("lineSep", RECORD_SEPARATOR).text(path)
+    report = F.from_json("value", schemas.WEATHER_REPORT)
+    return lines.select(F.col("run_name").alias("file_name"), report.alias("report")).select("file_name", "report.*")
+
+
 def read_location_files(spark: SparkSession, path: str) -> DataFrame:
     """Location list files under ``path``: list_name, line_no (1-based), line.
 

@@ -13,17 +13,6 @@ SNAPSHOT_DOCUMENT = T.StructType(
     ]
 )
 
-# Landed states, one row per state vector of a document (a document without
-# states has one row with a null state).
-LANDED_STATES = T.StructType(
-    [
-        T.StructField("doc_name", T.StringType()),
-        T.StructField("doc_time", T.LongType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("state", T.ArrayType(T.StringType())),
-    ]
-)
-
 _CONDITION = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -74,13 +63,3 @@ WEATHER_REPORT = T.StructType(
 
 # Measurements parsed out of the ``main`` text.
 MAIN_MEASUREMENTS = "temp double, humidity bigint"
-
-# Response of one weather request (success payload or error payload, as text).
-WEATHER_RESPONSE = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("run_name", T.StringType()),
-        T.StructField("requested_city", T.StringType()),
-        T.StructField("payload", T.StringType()),
-    ]
-)
