@@ -12,6 +12,8 @@ stamp for weather-only jobs), so a default run is reproducible.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,10 +261,17 @@ class HourlyLayers:
     def progress(self, stage: str) -> str:
         return f"{self.root}/_progress/{stage}"
 
+    def ingest(self, spark: SparkSession, tables_dir: str, r: int) -> bool:
+        """Flight and weather ingest at ``r``, side by side; returns whether either had new rows."""
+        states, reports = landed.read_state_rows(spark, tables_dir), landed.read_weather_reports(spark, tables_dir)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            flights = pool.submit(incremental.ingest_flights, states, self.flights, self.progress("flights"), r)
+            weather = pool.submit(incremental.ingest_weather, reports, self.weather, self.progress("weather"), r)
+            return any([flights.result(), weather.result()])
+
     def run(self, spark: SparkSession, tables_dir: str, r: int) -> None:
-        """Flight ingest, weather ingest, then enrichment of new documents at ``r``."""
-        incremental.ingest_flights(landed.read_state_rows(spark, tables_dir), self.flights, self.progress("flights"), r)
-        incremental.ingest_weather(landed.read_weather_reports(spark, tables_dir), self.weather, self.progress("weather"), r)
+        """Both ingests, then the enrichment of new documents at ``r``."""
+        self.ingest(spark, tables_dir, r)
         if incremental.path_exists(spark, self.flights) and incremental.path_exists(spark, self.weather):
             incremental.enrich_new(
                 layers.read_layer(spark, self.flights),

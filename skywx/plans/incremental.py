@@ -1,13 +1,12 @@
 """Incremental runs over newly landed inputs, with durable progress.
 
-Every stage keeps a *progress log*: a Parquet folder partitioned by ``run``
-holding the names of the sources (documents, report files, enriched documents)
-that run completed.  A run at instant ``r``
+Every stage keeps a *progress log*: a folder that lists the runs it completed.
+All sources that had landed by the last of them are done.  A run at instant ``r``
 
 1. takes what landed after the last completed run before ``r``, up to ``r``,
 2. writes its output into leaf partitions ``.../run=<r>`` with dynamic
    partition overwrite, and only then
-3. writes its own progress partition ``run=<r>``.
+3. adds itself to the progress log.
 
 A run therefore reads the new inputs only, however long the history is.  What
 it takes depends on the inputs and on earlier runs alone, so a run that stopped
@@ -22,43 +21,42 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skywx.functions.timefmt import epoch_hour, instant, name_stamp
+from skywx.functions.timefmt import instant, name_stamp
 from skywx.operators import spatial
 from skywx.operators.flights import silver_flights
 from skywx.operators.weather import silver_weather, with_run_hour
 from skywx.plans import layers
 from skywx.plans.layers import path_exists
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("run", T.LongType())])
-
 
 class ProgressLog:
-    """Names of the sources each run of a stage completed."""
+    """The runs that a stage completed, as one folder ``run=<r>`` each, and a number that each run left."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path
+        self._jvm = spark.sparkContext._jvm
+        self._files = self._at("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+
+    def _names(self, folder: str) -> list[str]:
+        if not self._files.exists(self._at(folder)):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._at(folder))]
 
     def last_before(self, run: int) -> int | None:
-        """The latest completed run before ``run``, read from the folder names."""
-        if not path_exists(self.spark, self.path):
-            return None
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-        names = [status.getPath().getName() for status in found]
-        return max((int(name[4:]) for name in names if name.startswith("run=") and int(name[4:]) < run), default=None)
+        """The latest completed run before ``run``."""
+        runs = [int(name[4:]) for name in self._names("") if name.startswith("run=")]
+        return max((done for done in runs if done < run), default=None)
 
-    def of_run(self, run: int) -> DataFrame:
-        """Names that one run recorded."""
-        if not path_exists(self.spark, f"{self.path}/run={run}"):
-            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
-        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).where(F.col("run") == run)
+    def note_of(self, run: int) -> int:
+        """The number that a completed run left for the next one."""
+        return max(int(name) for name in self._names(f"run={run}") if name.lstrip("-").isdigit())
 
-    def record(self, names: DataFrame, run: int, name_col: str = "name") -> None:
-        rows = names.select(F.col(name_col).alias("name")).distinct().withColumn("run", F.lit(run).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(self.path)
+    def complete(self, run: int, note: int = 0) -> None:
+        self._files.create(self._at(f"run={run}/{note}"), True).close()
 
 
 def landed_since(landed: Column, last: int | None, run: int) -> Column:
@@ -67,24 +65,11 @@ def landed_since(landed: Column, last: int | None, run: int) -> Column:
     return upto if last is None else upto & (landed > instant(last))
 
 
-def run_stage(
-    taken: DataFrame,
-    name_col: str,
-    build: Callable[[DataFrame], DataFrame],
-    out_path: str,
-    partition_by: list[str],
-    progress: ProgressLog,
-    run: int,
-) -> bool:
-    """Write ``build(taken)`` for one run, then record the sources of ``taken`` as completed.
-
-    Returns whether there was anything to take; if not, nothing is written.
-    """
+def write_run(taken: DataFrame, build: Callable[[DataFrame], DataFrame], out_path: str, partition_by: list[str], run: int) -> bool:
+    """Write ``build(taken)`` into the run's own leaf partitions; without input nothing is written."""
     if taken.isEmpty():
         return False
-    batch = build(taken).withColumn("run", F.lit(run).cast("long"))
-    layers.overwrite_partitions(batch, out_path, partition_by + ["run"])
-    progress.record(taken, run, name_col)
+    layers.overwrite_partitions(build(taken).withColumn("run", F.lit(run).cast("long")), out_path, partition_by + ["run"])
     return True
 
 
@@ -93,14 +78,16 @@ def run_stage(
 
 def ingest_flights(states: DataFrame, silver_path: str, progress_path: str, run: int, landed_only: bool = True) -> bool:
     """One flight ingest run: append silver rows of newly landed documents
-    (partitioned by year, month and run) and record the documents.
+    (partitioned by year, month and run).
 
     With ``landed_only`` false, ``run`` only stamps the rows and all are taken.
     """
     progress = ProgressLog(states.sparkSession, progress_path)
     if landed_only:
         states = states.where(landed_since(F.col("landed_at"), progress.last_before(run), run))
-    return run_stage(states, "doc_name", lambda rows: silver_flights(rows, run), silver_path, ["year", "month"], progress, run)
+    found = write_run(states, lambda rows: silver_flights(rows, run), silver_path, ["year", "month"], run)
+    progress.complete(run)
+    return found
 
 
 # --------------------------------------------------------------------------- weather
@@ -113,13 +100,15 @@ def new_reports(reports: DataFrame, progress: ProgressLog, run: int) -> DataFram
 
 def ingest_weather(reports: DataFrame, silver_path: str, progress_path: str, run: int, landed_only: bool = True) -> bool:
     """One weather ingest run: append deduplicated silver rows of new files
-    (partitioned by country and run) and record the files.
+    (partitioned by country and run).
 
     With ``landed_only`` false, ``run`` only stamps the rows and all are taken.
     """
     progress = ProgressLog(reports.sparkSession, progress_path)
     taken = new_reports(reports, progress, run) if landed_only else reports
-    return run_stage(taken, "file_name", lambda rows: silver_weather(rows, run), silver_path, ["country"], progress, run)
+    found = write_run(taken, lambda rows: silver_weather(rows, run), silver_path, ["country"], run)
+    progress.complete(run)
+    return found
 
 
 # --------------------------------------------------------------------------- enrichment
@@ -135,34 +124,24 @@ def enrich_new(
     """One enrichment run over the silver flights written since the last one.
 
     ``silver_flights_df`` has the ingest's ``run`` column, which limits the scan
-    to new partitions.  Weather is limited to files landed by ``run``.  Documents
-    whose snapshot hour has no weather at or before it are listed as waiting and
-    taken up by the next run.  Output is partitioned by year, month and run.
+    to new partitions.  Weather is limited to files landed by ``run``.  Snapshots
+    before the first weather hour wait: each run notes that hour, and if earlier
+    weather has landed since, the next one takes up what it allows to match.
+    Output is partitioned by year, month and run.
     """
-    spark = silver_flights_df.sparkSession
-    progress, waiting = ProgressLog(spark, progress_path), ProgressLog(spark, f"{progress_path}_waiting")
+    progress = ProgressLog(silver_flights_df.sparkSession, progress_path)
     last = progress.last_before(run)
-    pending = silver_flights_df.where(F.col("run") <= run)
-    if last is not None:
-        left = waiting.of_run(last).select(F.col("name").alias("source_doc"))
-        older = pending.where(F.col("run") <= last)
-        pending = pending.where(F.col("run") > last)
-        if not left.isEmpty():
-            pending = pending.unionByName(older.join(left, "source_doc", "left_semi"))
     weather = silver_weather_df.where(name_stamp("source_file") <= instant(run))
     hours = spatial.HourMap(with_run_hour(weather))
     if hours.first_run is None:
         return False
-    early = epoch_hour("snapshot_time") < hours.first_run
-    done = run_stage(
-        pending.where(~early).drop("run"),
-        "source_doc",
-        lambda rows: spatial.enrich(rows, weather, run, hours=hours),
-        out_path,
-        ["year", "month"],
-        progress,
-        run,
-    )
-    if done:
-        waiting.record(pending.where(early), run, "source_doc")
-    return done
+    ready = F.col("snapshot_time") >= hours.first_run
+    pending = silver_flights_df.where(F.col("run") <= run)
+    if last is not None:
+        waited_until = progress.note_of(last)
+        new = F.col("run") > last
+        pending = pending.where(new | (F.col("snapshot_time") < waited_until) if hours.first_run < waited_until else new)
+    taken = pending.where(ready).drop("run")
+    found = write_run(taken, lambda rows: spatial.enrich(rows, weather, run, hours=hours), out_path, ["year", "month"], run)
+    progress.complete(run, hours.first_run)
+    return found

@@ -74,6 +74,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
         _clustered(_for_folders(df, partition_by), partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")  # without rows nothing is written
         .partitionBy(*partition_by)
         .parquet(path)
     )
