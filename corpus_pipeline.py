@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Packed token ids of every document, and whether they decode to the same text."""
     model = piece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    decoded = piece_codec.decode_pieces(piece_codec.encode_pieces(docs, model), model)
-    return decoded.select(
+    return piece_codec.encode_pieces(docs, model, decode=True).select(
         "doc_id",
         "source",
         "lang",

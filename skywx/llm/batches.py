@@ -32,11 +32,14 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
-def with_columns(docs: DataFrame, text: str, added: pa.Schema, compute: Callable[[pa.Array], list]) -> DataFrame:
+def with_columns(
+    docs: DataFrame, text: str, added: pa.Schema, compute: Callable[[pa.Array], list], finish: Callable[[], None] | None = None
+) -> DataFrame:
     """Adds the columns that ``compute`` derives from a text column; replaces columns of the same names.
 
     ``compute`` gets a slice of the text column and returns one array per
     field of ``added``.  Names are compared without regard to case, as Spark does.
+    ``finish`` runs at the end of each task, as worker processes live on.
     """
     names = {name.lower() for name in added.names}
     kept = [field for field in docs.schema.fields if field.name.lower() not in names]
@@ -52,5 +55,8 @@ def with_columns(docs: DataFrame, text: str, added: pa.Schema, compute: Callable
             for part in slices(batch, "source"):
                 columns = [*part.columns[:-1], *compute(part.column("source"))]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept_names, *added.names])
+        if finish:
+            finish()
+        pa.default_memory_pool().release_unused()
 
     return passed.mapInArrow(run, StructType(kept + from_arrow_schema(added).fields))

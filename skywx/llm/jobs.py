@@ -26,8 +26,7 @@ def tokenized_documents(spark: SparkSession, tables: str, model_path: str | None
     ``model_path`` is a sentencepiece model; it defaults to the 32k BPE model in ``TOKENIZER_DIR``.
     """
     model = piece_codec.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = piece_codec.encode_pieces(read(spark, tables, "documents").select("doc_id", "text"), model).drop("text")
-    return piece_codec.decode_pieces(encoded, model).select(
+    return piece_codec.encode_pieces(read(spark, tables, "documents").select("doc_id", "text"), model, decode=True).select(
         "doc_id",
         (F.length("piece_ids") / 4).cast("long").alias("n_tokens"),
         _digest(F.col("piece_ids")).alias("ids_sha256"),

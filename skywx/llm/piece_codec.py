@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from skywx.llm.batches import with_columns
 
 SPACE = "▁"
-#: Words remembered per generation, of two, and token pairs, in a worker process (about 100 MB).
-REMEMBERED = 200_000
+#: Words remembered per generation, of two, and token pairs, in a worker process (about 60 MB).
+REMEMBERED = 100_000
 #: Placeholder in the prefix table for a character that is written as its bytes.
 AS_BYTES = -1
 
@@ -123,6 +123,10 @@ class PieceEncoder:
         ids.reverse()
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def forget(self) -> None:
+        """Frees the memory of the words and pairs met so far."""
+        self.known_words, self.older_words, self.known_pairs = {}, {}, {}
+
     def encode(self, text: str | None) -> bytes:
         """Token ids with begin and end ids, as little-endian unsigned 32-bit integers."""
         sp = self.processor
@@ -152,31 +156,38 @@ def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+def _decode(processor: sentencepiece.SentencePieceProcessor, packed: list[bytes | None]) -> list[str]:
+    return [processor.decode(np.frombuffer(ids or b"", "<u4").tolist()) for ids in packed]
+
+
 def read_model(path: str) -> bytes:
     """The model file's bytes; they travel with the tasks, so executors need no copy of the file."""
     with open(path, "rb") as file:
         return file.read()
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", decode: bool = False) -> DataFrame:
     """Adds ``piece_ids``: each whole text's token ids, packed as little-endian unsigned 32-bit integers.
 
-    A null or empty text has the begin and end ids only.  A column that is
-    already named ``piece_ids`` is replaced; all other columns stay.
+    A null or empty text has the begin and end ids only.  With ``decode``, the
+    text that the ids decode to is added as ``decoded_text`` in the same pass.
+    Columns already named so are replaced; all other columns stay.
     """
+    added = [("piece_ids", pa.binary())] + [("decoded_text", pa.string())] * decode
 
     def compute(texts: pa.Array) -> list:
-        encode = _encoder(model).encode
-        return [pa.array([encode(value) for value in texts.to_pylist()], pa.binary())]
+        encoder = _encoder(model)
+        packed = [encoder.encode(value) for value in texts.to_pylist()]
+        made = [pa.array(packed, pa.binary())]
+        return made + [pa.array(_decode(encoder.processor, packed), pa.string())] if decode else made
 
-    return with_columns(docs, text, pa.schema([("piece_ids", pa.binary())]), compute)
+    return with_columns(docs, text, pa.schema(added), compute, lambda: _encoder(model).forget())
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids") -> DataFrame:
     """Adds ``decoded_text``: the text of each row's packed token ids; null ids give an empty text."""
 
     def compute(packed: pa.Array) -> list:
-        decode = _processor(model).decode
-        return [pa.array([decode(np.frombuffer(value or b"", "<u4").tolist()) for value in packed.to_pylist()], pa.string())]
+        return [pa.array(_decode(_processor(model), packed.to_pylist()), pa.string())]
 
     return with_columns(docs, ids, pa.schema([("decoded_text", pa.string())]), compute)

@@ -29,7 +29,7 @@ from skywx.llm.storage import join_lists, stored
 WINDOW = 50
 ROUNDS = 4
 #: Words whose hashes a worker process remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 

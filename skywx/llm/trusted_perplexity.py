@@ -5,7 +5,7 @@ A symbol stands for a character: letters of the basic alphabet and frequent
 punctuation for themselves, all capitals for one, and other letters for one of
 16.  Counts cover all trusted documents.  They stay spread by context while
 they are joined with the totals of their contexts.  With 64 symbols the result
-has at most 2**24 probabilities, 64 MB, so every task can hold it, and texts
+has at most 2**24 probabilities, 32 MB, so every task can hold it, and texts
 never have to move.
 
 A document is rejected if its perplexity lies far above the usual range of its
@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,18 +75,18 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     """How often each n-gram occurs in the texts (half, text) of either half: half, code, count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << (BITS * ORDER)), np.uint32)
+        seen = [(np.empty(0, np.int32), np.empty(0, np.int64))] * 2
         for batch in batches:
             for part in slices(batch, "text"):
-                for half, value in zip(part.column("half").to_pylist(), part.column("text").to_pylist()):
-                    np.add.at(counts[half], ngrams(value), 1)
-        for half in (0, 1):
-            seen = np.flatnonzero(counts[half])
-            for at in range(0, len(seen), 100_000):
-                some = seen[at : at + 100_000]
-                yield pa.RecordBatch.from_pydict(
-                    {"half": np.full(len(some), half, np.int32), "code": some.astype(np.int32), "count": counts[half][some].astype(np.int64)}
-                )
+                for half in (0, 1):
+                    own = part.filter(pa.compute.equal(part.column("half"), half)).column("text").to_pylist()
+                    if own:
+                        new = np.unique(np.concatenate([ngrams(value) for value in own]), return_counts=True)
+                        codes, place = np.unique(np.concatenate([seen[half][0], new[0]]), return_inverse=True)
+                        counts = np.bincount(place, np.concatenate([seen[half][1], new[1]]))
+                        seen[half] = codes, counts.astype(np.int64)
+        for half, (codes, counts) in enumerate(seen):
+            yield pa.RecordBatch.from_pydict({"half": np.full(len(codes), half, np.int32), "code": codes, "count": counts})
 
     found = texts.select("half", "text").mapInArrow(run, "half int, code int, count long")
     return found.groupBy("half", "code").agg(F.sum("count").alias("count"))
@@ -130,7 +131,8 @@ def log_probabilities(counts: DataFrame) -> np.ndarray:
         longer *= weights[:, None]
         probability = longer.reshape(-1)
         probability += _dense(shares, len(probability), 0.0)
-    return np.log2(np.maximum(probability, 1e-9), dtype=np.float32)
+    # Half precision keeps a sum over a text exact enough and halves the memory of every worker.
+    return np.log2(np.maximum(probability, 1e-9)).astype(np.float16)
 
 
 class TrustedModel(NamedTuple):

@@ -31,3 +31,9 @@ def test_round_trip_keeps_rows_and_replaces_columns_of_the_same_name(spark, docu
         assert row.decoded_text == library.decode(library.encode(row.text or ""))
     assert found.count() == 11
     assert encode_pieces(docs.limit(0), model).count() == 0
+
+
+def test_one_pass_decodes_the_same(spark, documents, model):
+    docs = documents(ODD_TEXTS + [None])
+    once, twice = encode_pieces(docs, model, decode=True), decode_pieces(encode_pieces(docs, model), model)
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))

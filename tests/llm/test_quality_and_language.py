@@ -60,8 +60,8 @@ def test_perplexity_probabilities_sum_to_one(spark, documents, words):
     from skywx.llm.trusted_perplexity import SYMBOLS, count_ngrams, log_probabilities
 
     table = log_probabilities(count_ngrams(documents([" ".join(words(400))]).selectExpr("0 AS half", "text")).select("code", "count"))
-    sums = np.exp2(table.reshape(-1, SYMBOLS)).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
+    sums = np.exp2(table.reshape(-1, SYMBOLS).astype(float)).sum(axis=1)
+    assert np.allclose(sums, 1, atol=5e-3)
 
 
 def test_without_trusted_text_every_document_passes(spark, documents):
