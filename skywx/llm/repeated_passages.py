@@ -44,6 +44,12 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def forget_words() -> None:
+    """Frees the word hashes at the end of a task, as worker processes live on."""
+    _hashes.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A hash of two symbols in order."""
     mixed = (left ^ (left >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
@@ -146,6 +152,7 @@ def symbol_names(docs: DataFrame) -> DataFrame:
                 pairs = np.unique(np.stack([texts[new].astype(np.uint64), names[new]]), axis=1) if new.any() else np.empty((2, 0), np.uint64)
                 ids = part.column("id").to_numpy()
                 yield pa.RecordBatch.from_pydict({"name": _signed(pairs[1].copy()), "id": ids[pairs[0].astype(np.int64)]})
+        forget_words()
 
     return docs.mapInArrow(run, "name long, id long")
 
@@ -166,6 +173,7 @@ def window_fingerprints(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(
                     {"print": _signed(prints), "id": ids[texts], "place": (places - starts[texts]).astype(np.int32)}
                 )
+        forget_words()
 
     return docs.select("id", "text", "names").mapInArrow(run, "print long, id long, place int")
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skywx.llm.batches import slices
-from skywx.llm.repeated_passages import fingerprints, join_texts
+from skywx.llm.repeated_passages import fingerprints, forget_words, join_texts
 from skywx.llm.storage import join_ids, stored
 
 SHINGLE = 5
@@ -78,6 +78,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                         "signature": pa.array(smallest, pa.list_(pa.int32())),
                     }
                 )
+        forget_words()
 
     return docs.mapInArrow(run, "id long, digest binary, signature array<int>")
 
@@ -261,6 +262,7 @@ def _with_shingles(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 found = [values.view(np.int64) for values in shingles(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_pydict({"id": part.column("id"), "shingles": pa.array(found, pa.list_(pa.int64()))})
+        forget_words()
 
     return docs.select("id", "text").mapInArrow(run, "id long, shingles array<long>")
 
