@@ -65,20 +65,23 @@ def plan_copies(
     weights: tuple[int, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
     seed: int = 17,
+    row: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often the mix takes each document: document, source, size, source_size, target, copies.
 
     ``size`` defaults to the words of the text, 0 for a null.  Null sources are
     one source.  Documents of size 0 count as documents but never change a sum.
-    Repeated rows are separate documents.  The offset is drawn from the middle
+    Repeated rows are separate documents; the columns named in ``row`` tell rows
+    of one id apart and are returned too.  The offset is drawn from the middle
     half of the unit interval, where the order by size keeps the error small.
     """
     sized = docs.select(
         F.col(f"`{document}`").alias("document"),
         F.col(f"`{source}`").cast("string").alias("source"),
         (word_count(F.col(f"`{text}`")) if size is None else F.coalesce(size, F.lit(0)).cast("long")).alias("size"),
+        *row,
     )
-    order = ("source", "size", "document")
+    order = ("source", "size", "document", *row)
     slots = stored(
         sized.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("slot", F.monotonically_increasing_id()),
         "mix-order",
@@ -105,19 +108,23 @@ def plan_copies(
         slots.withColumn("part", partition)
         .join(offsets, "part")
         .join(rates, F.col("source").eqNullSafe(F.col("of")))
-        .select("document", "source", "size", "source_size", "target", F.least(copies, F.lit(max_repeats)).alias("copies"))
+        .select("document", "source", "size", "source_size", "target", F.least(copies, F.lit(max_repeats)).alias("copies"), *row)
     )
 
 
-def mix_documents(docs: DataFrame, document: str = "doc_id", **options) -> DataFrame:
+def mix_documents(docs: DataFrame, document: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it, with the columns it came with.
 
-    Needs one row per document; rows with a null document are left out.
+    Ids may be null or repeated, as each row gets a number of its own.  The
+    numbers are stored with the rows, since another read could number them anew.
+    They decide only between rows of the same id and text.
     """
-    copies = plan_copies(docs, document=document, **options).where("copies > 0")
-    wanted = stored(copies.select(F.col("document").alias(document), F.col("copies").cast("int").alias("__copies")), "mix-copies")
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-rows")
+    hashed = numbered.withColumn("__text", F.xxhash64(F.col(f"`{text}`")))
+    copies = plan_copies(hashed, document=document, text=text, row=("__text", "__row"), **options).where("copies > 0")
+    wanted = stored(copies.select("__row", F.col("copies").cast("int").alias("__copies")), "mix-copies")
     return (
-        join_ids(docs, wanted, document)
+        join_ids(numbered, wanted, "__row")
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
         .select(*[F.col(f"`{name}`") for name in docs.columns])
     )

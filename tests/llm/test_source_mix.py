@@ -48,6 +48,21 @@ def test_mix_comes_near_the_targets_and_is_repeatable(spark):
     assert mixed.count() == sum(row.copies for row in found)
 
 
+def test_rows_with_repeated_and_missing_ids_are_taken_as_planned(documents):
+    texts = [(7, "same words here")] * 40 + [(None, f"word {n}") for n in range(40)] + [(n, "x " * n) for n in range(100, 140)]
+    docs = documents(texts)
+    mixed = mix_documents(docs)
+    assert sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))  # one source stays as it is
+    half = documents(texts[:80], source="b").union(documents([(n, "y " * 50) for n in range(200, 240)]))
+    taken = mix_documents(half).collect()
+    planned = {(row.document is None, row.source): 0 for row in plan_copies(half).collect()}
+    for row in plan_copies(half).collect():
+        planned[row.document is None, row.source] += row.copies
+    found = {key: sum((row.doc_id is None, row.source) == key for row in taken) for key in planned}
+    assert found == planned and found[True, "b"] > 0
+    assert sorted(map(str, taken)) == sorted(map(str, mix_documents(half.repartition(5)).collect()))
+
+
 def test_empty_table(spark, documents):
     assert plan_copies(documents([])).collect() == []
     assert mix_documents(documents([])).collect() == []
