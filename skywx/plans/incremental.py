@@ -1,9 +1,13 @@
 """Incremental runs over newly landed inputs, with durable progress.
 
 Every stage keeps a *progress log*: a folder that lists the runs it completed.
-All sources that had landed by the last of them are done.  A run at instant ``r``
+Flight documents carry the instant they landed at, so all that had landed by the
+last run are done.  Weather files carry only the stamp in their name and may be
+written later than that, so the log also lists the files that were read.  A run
+at instant ``r``
 
-1. takes what landed after the last completed run before ``r``, up to ``r``,
+1. takes what landed after the last completed run before ``r``, up to ``r``, or
+   the weather files stamped up to ``r`` that no earlier run read,
 2. writes its output into leaf partitions ``.../run=<r>`` with dynamic
    partition overwrite, and only then
 3. adds itself to the progress log.
@@ -31,10 +35,14 @@ from skywx.plans.layers import path_exists
 
 
 class ProgressLog:
-    """The runs that a stage completed, as one folder ``run=<r>`` each, and a number that each run left."""
+    """The runs that a stage completed, as one folder ``run=<r>`` each, and a number that each run left.
+
+    ``files/run=<r>`` holds the names of the files that a run read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._jvm = spark.sparkContext._jvm
         self._files = self._at("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -58,6 +66,17 @@ class ProgressLog:
     def complete(self, run: int, note: int = 0) -> None:
         self._files.create(self._at(f"run={run}/{note}"), True).close()
 
+    def files_before(self, run: int) -> DataFrame | None:
+        """Names (``file_name``) of the files that runs before ``run`` read; None if there were no such runs."""
+        if not self._names("files"):
+            return None
+        return self._spark.read.schema("file_name string, run long").parquet(f"{self.path}/files").where(F.col("run") < run).select("file_name")
+
+    def add_files(self, taken: DataFrame, run: int) -> None:
+        """Notes the files of ``taken`` as read; call it once their rows are written."""
+        names = taken.select("file_name").distinct().withColumn("run", F.lit(run).cast("long"))
+        layers.overwrite_partitions(names, f"{self.path}/files", ["run"])
+
 
 def landed_since(landed: Column, last: int | None, run: int) -> Column:
     """What landed after the last completed run, up to this one."""
@@ -94,8 +113,9 @@ def ingest_flights(states: DataFrame, silver_path: str, progress_path: str, run:
 
 
 def new_reports(reports: DataFrame, progress: ProgressLog, run: int) -> DataFrame:
-    """Reports of files stamped after the last completed run, up to ``run``."""
-    return reports.where(landed_since(name_stamp("file_name"), progress.last_before(run), run))
+    """Reports of files stamped up to ``run`` that no earlier run read, however late they were written."""
+    stamped, done = reports.where(name_stamp("file_name") <= instant(run)), progress.files_before(run)
+    return stamped if done is None else stamped.join(done, "file_name", "left_anti").select(*reports.columns)
 
 
 def ingest_weather(reports: DataFrame, silver_path: str, progress_path: str, run: int, landed_only: bool = True) -> bool:
@@ -107,6 +127,8 @@ def ingest_weather(reports: DataFrame, silver_path: str, progress_path: str, run
     progress = ProgressLog(reports.sparkSession, progress_path)
     taken = new_reports(reports, progress, run) if landed_only else reports
     found = write_run(taken, lambda rows: silver_weather(rows, run), silver_path, ["country"], run)
+    if found:
+        progress.add_files(taken, run)
     progress.complete(run)
     return found
 

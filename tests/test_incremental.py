@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from skywx.functions.timefmt import name_stamp
 from skywx.plans import incremental
 from skywx.sources import landed
 
@@ -63,6 +64,22 @@ def test_late_document_is_stamped_by_the_run_after_its_landing(spark, sf0001):
     assert taken_early == 0 and rows.select("run").distinct().first()["run"] == late["landed"] + 1
 
 
+def test_weather_file_written_after_the_run_of_its_hour_is_read_by_the_next(spark, sf0001):
+    reports = landed.read_weather_reports(spark, sf0001)
+    names = sorted(row[0] for row in reports.select("file_name").distinct().collect())[:3]
+    stamps = [spark.range(1).select(F.unix_seconds(name_stamp(F.lit(name)))).first()[0] for name in names]
+    root = tempfile.mkdtemp(prefix="skywx-inc-")
+    silver, progress = f"{root}/silver", f"{root}/progress"
+    present = reports.where(F.col("file_name").isin(names[0], names[2]))
+    assert incremental.ingest_weather(present, silver, progress, stamps[2])
+    present = reports.where(F.col("file_name").isin(names))
+    for _ in range(2):  # the second time as after a stop
+        assert incremental.ingest_weather(present, silver, progress, stamps[2] + 60)
+    assert incremental.ingest_weather(present, silver, progress, stamps[2] + 120) is False
+    found = {tuple(row) for row in spark.read.parquet(silver).select("source_file", "run").distinct().collect()}
+    assert found == {(names[0], stamps[2]), (names[2], stamps[2]), (names[1], stamps[2] + 60)}
+
+
 def _listing(root):
     import os
 
