@@ -6,6 +6,9 @@ sliding window of lines: the sums surge where the article begins and dive where
 it ends.  These points are moved out to the borders of the element that holds
 the lines, or of the element that the page marks as its article, so short first
 and last paragraphs stay, and so does text behind an advert.
+
+Some pages stand in a form as a whole.  A form that holds an article or most of
+the page's text is therefore read like any other element.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
     " span strike strong sub sup time tt u var wbr".split()
 )
+#: What a reader fills in, and the text per field that a form needs to be more than its labels.
+FIELD = re.compile(r"<(?:textarea|select|input(?![^>]*\btype\s*=\s*[\"']?(?:hidden|submit|button|image)\b))\b", re.IGNORECASE)
+FIELD_TEXT = 50
+ARTICLE_START = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
 #: Elements, and words of a class, id or role, that mark what is not the article.
 ASIDE_TAGS = set("nav footer aside form button dialog menu".split())
 ASIDE_WORDS = set(
@@ -69,7 +76,9 @@ def _words(attributes: str) -> set[str]:
 class _Page:
     """Lines of a page: text, length outside links, and the article element around each."""
 
-    def __init__(self) -> None:
+    def __init__(self, whole_forms: set[int]) -> None:
+        self.whole_forms = whole_forms  # where the forms start that are read like any other element
+        self.left_forms: list[list[int]] = []  # where the content of each other form starts and ends
         self.lines: list[Line] = []
         self.text: list[str] = []
         self.linked = 0
@@ -95,7 +104,10 @@ class _Page:
             if self.link:
                 self.linked += len(" ".join(html.unescape(text).split()))
 
-    def start(self, tag: str, attributes: str) -> None:
+    def reads_form(self, at: int) -> bool:
+        return at in self.whole_forms or any(name == "form" for name, _, _ in self.open)
+
+    def start(self, tag: str, attributes: str, at: int) -> None:
         if self.dropped is not None:
             if self.dropped in ("p", "li") and (tag == self.dropped or (self.dropped == "p" and tag not in INLINE)):
                 self.dropped = None  # the end tag was left out
@@ -104,8 +116,11 @@ class _Page:
                 return
         words = _words(attributes) if "=" in attributes else set()
         if tag not in ("html", "body") and tag not in VOID:
-            aside = tag in ASIDE_TAGS or words & ASIDE_WORDS or HIDDEN.search(attributes)
-            if aside or (not self.articles and (tag == "header" or words & HEADER_WORDS)):
+            aside = words & ASIDE_WORDS or HIDDEN.search(attributes) or (not self.articles and (tag == "header" or words & HEADER_WORDS))
+            if not aside and tag == "form" and not self.reads_form(at):
+                self.left_forms.append([at])
+                aside = True
+            if aside or (tag in ASIDE_TAGS and tag != "form"):
                 if tag not in INLINE:
                     self.end_line()
                     self.lines += [Line("", 0, self.articles, self.part())] * WINDOW
@@ -125,12 +140,14 @@ class _Page:
             if article:
                 self.articles += (self.seen,)
 
-    def end(self, tag: str) -> None:
+    def end(self, tag: str, at: int) -> None:
         if self.dropped is not None:
             if tag == self.dropped:
                 self.depth -= 1
                 if not self.depth:
                     self.dropped = None
+                    if tag == "form" and self.left_forms and len(self.left_forms[-1]) == 1:
+                        self.left_forms[-1].append(at)
                 return
             if self.dropped not in ("p", "li") or tag in INLINE or all(name != tag for name, _, _ in self.open):
                 return
@@ -148,21 +165,33 @@ class _Page:
                 break
 
 
-def read_lines(page: str) -> list[Line]:
-    """The lines of a page without its markup; removed elements leave blank ones."""
-    parsed, at = _Page(), 0
+def _parse(page: str, whole_forms: set[int]) -> _Page:
+    parsed, at = _Page(whole_forms), 0
     for match in MARKUP.finditer(page):
         if match.start() > at:
             parsed.add(page[at : match.start()])
         at = match.end()
         if match[3]:
             if match[2]:
-                parsed.end(match[3].lower())
+                parsed.end(match[3].lower(), match.start())
             else:
-                parsed.start(match[3].lower(), match[4])
+                parsed.start(match[3].lower(), match[4], at)
     parsed.add(page[at:])
     parsed.end_line()
-    return parsed.lines
+    return parsed
+
+
+def read_lines(page: str) -> list[Line]:
+    """The lines of a page without its markup; removed elements leave blank ones."""
+    parsed = _parse(page, set())
+    around = sum(line.length for line in parsed.lines)
+    whole = set()
+    for start, *end in parsed.left_forms:
+        content = page[start : end[0] if end else len(page)]
+        held = sum(line.length for line in _parse(content, set()).lines)
+        if held > FIELD_TEXT * len(FIELD.findall(content)) and (held > around or ARTICLE_START.search(content)):
+            whole.add(start)
+    return _parse(page, whole).lines if whole else parsed.lines
 
 
 def main_text(page: str | None) -> str:

@@ -22,6 +22,16 @@ PAGES = {
         "<article><script>if (a</b) document.write('<p>no</p>')</script><p title='a > b'>x<!-- <p>no</p> --> y &lt;b&gt; &#233;&nbsp;z</p></article>",
         "x y <b> é z",
     ),
+    "whole page in a form": (
+        f"<body><form id=page method=post><input type=hidden name=state value=1><nav><a>Menu</a></nav><div><h1>Head</h1><p>{PARAGRAPH}</p>"
+        "<p>Last.</p></div><footer>End</footer></form></body>",
+        "Head\nA paragraph with a good number of words & signs in it.\nLast.",
+    ),
+    "article in a form beside longer text": (
+        f"<body><form><article><p>{PARAGRAPH}</p></article></form><div class=comments>{PARAGRAPH * 3}</div><p><a>{PARAGRAPH}</a></p></body>",
+        "A paragraph with a good number of words & signs in it.",
+    ),
+    "only a form to fill in": ("<form><p>Your name <input name=a></p><p>Your mail <input type=email></p></form>", ""),
     "plain text": ("just  text\nhere", "just text here"),
     "nothing": ("<nav><a>Menu</a></nav>", ""),
     "unclosed": ("<div><p>one<p>two<script>never closed", "one\ntwo"),
