@@ -1,12 +1,15 @@
 """Quality by perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of runs of four symbols.
-A symbol stands for a character: letters of the basic alphabet and frequent
-punctuation for themselves, all capitals for one, and other letters for one of
-16.  Counts cover all trusted documents.  They stay spread by context while
-they are joined with the totals of their contexts.  With 64 symbols the result
-has at most 2**24 probabilities, 32 MB, so every task can hold it, and texts
-never have to move.
+The model is an interpolated modified Kneser-Ney model of word pairs over all
+trusted documents.  Below it stands a spelling model, which gives words that no
+trusted document holds a probability by their letters: runs of four symbols,
+where a symbol stands for a character or a group of them.
+
+The word counts grow with the trusted text, so they stay in Spark.  The log
+probability of a text is a sum over its words and pairs: its spelling, plus a
+value for each word and each pair that was seen.  So every document's counted
+words and pairs are joined with these values and summed up.  Only the spelling
+model, at most 2**24 probabilities (32 MB), is sent to every task.
 
 A document is rejected if its perplexity lies far above the usual range of its
 language, which is taken from quantiles over the trusted documents.
@@ -27,11 +30,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.llm.batches import slices, with_columns
+from skywx.llm.repeated_passages import forget_words, join_texts
 from skywx.llm.storage import join_ids, stored
 
 ORDER = 4
 BITS = 6
 SYMBOLS = 1 << BITS
+SPACE = 1
+#: Stands behind the last word of a text, and so before the first.
+END = 0
 ALPHABET = " \nabcdefghijklmnopqrstuvwxyz.,;:!?'\"()-"
 CAPITAL, DIGIT, MARK, OTHER = range(len(ALPHABET) + 1, len(ALPHABET) + 5)
 LETTERS = range(OTHER + 1, OTHER + 17)
@@ -61,13 +68,21 @@ def _symbols() -> np.ndarray:
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """One code per character: its symbol in the lowest bits, the symbols before it above."""
-    characters = np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")
+    """One code per character: its symbol in the lowest bits, the symbols before it in its word above.
+
+    A space follows each word, and one more the last, so words are spelled alike wherever they stand.
+    """
+    spelled = b"".join(word + b" " for word in (text or "").encode("utf-8", "replace").split()) + b" "
+    characters = np.frombuffer(spelled.decode().encode("utf-32-le"), "<u4")
     symbols = np.zeros(len(characters) + ORDER - 1, np.int32)
+    symbols[ORDER - 2] = SPACE
     symbols[ORDER - 1 :] = _symbols()[np.minimum(characters, 0xFFFF)]
-    codes = symbols[: len(characters)]
-    for at in range(1, ORDER):
-        codes = codes << BITS | symbols[at : at + len(characters)]
+    codes = symbols[ORDER - 1 :].copy()
+    inside = np.ones(len(characters), bool)
+    for back in range(1, ORDER):
+        before = symbols[ORDER - 1 - back : len(symbols) - back]
+        codes |= np.where(inside, before, 0) << (BITS * back)
+        inside &= before != SPACE
     return codes
 
 
@@ -92,18 +107,19 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return found.groupBy("half", "code").agg(F.sum("count").alias("count"))
 
 
-def discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One order of the model: each n-gram's discounted share of its context, and the weight left to shorter ones.
-
-    The three discounts follow from how many n-grams were seen once, twice, three and four times.
-    """
+def with_discount(counts: DataFrame) -> DataFrame:
+    """Adds what is taken off each ``count``, by how many n-grams were seen once, twice, three and four times."""
     seen = counts.agg(*[F.count_if(F.col("count") == n).alias(f"n{n}") for n in range(1, 5)]).first()
     once, twice, thrice, often = (max(1, value or 0) for value in seen)
     base = once / (once + 2 * twice)
     steps = [1 - 2 * base * twice / once, 2 - 3 * base * thrice / twice, 3 - 4 * base * often / thrice]
     one, two, more = (min(max(step, 0.05), n - 0.05) for n, step in enumerate(steps, 1))
-    discount = F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
-    rows = counts.withColumn("context", F.shiftright("code", BITS)).withColumn("discount", discount)
+    return counts.withColumn("discount", F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more))
+
+
+def discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One order of the model: each n-gram's discounted share of its context, and the weight left to shorter ones."""
+    rows = with_discount(counts).withColumn("context", F.shiftright("code", BITS))
     contexts = rows.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("taken"))
     shares = rows.join(contexts, "context").select("code", ((F.col("count") - F.col("discount")) / F.col("total")).alias("value"))
     return shares, contexts.select(F.col("context").alias("code"), (F.col("taken") / F.col("total")).alias("value"))
@@ -135,42 +151,127 @@ def log_probabilities(counts: DataFrame) -> np.ndarray:
     return np.log2(np.maximum(probability, 1e-9)).astype(np.float16)
 
 
-class TrustedModel(NamedTuple):
-    """Log probabilities on every executor, and per language the median and highest accepted bits per symbol."""
+def _word_sequence(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words with END behind each text, the hash before each, and where each text starts."""
+    words, starts = join_texts(texts)
+    words[starts[1:] - 1] = END
+    return np.roll(words, 1).view(np.int64), words.view(np.int64), starts
 
-    table: Broadcast
-    ranges: dict[str | None, tuple[float, float]]
+
+def count_pairs(texts: DataFrame, spelling: Broadcast) -> DataFrame:
+    """How often each word follows another, and the bits that spell it: first, second, bits, count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = part.column("text").to_pylist()
+                first, second, _ = _word_sequence(found)
+                codes = np.concatenate([ngrams(text) for text in found])
+                starts = np.append(0, np.flatnonzero(codes & (SYMBOLS - 1) == SPACE)[:-1] + 1)
+                bits = -np.add.reduceat(spelling.value[codes].astype(np.float64), starts)
+                yield pa.RecordBatch.from_pydict({"first": first, "second": second, "bits": bits})
+        forget_words()
+
+    pairs = texts.select("text").mapInArrow(run, "first long, second long, bits double")
+    return pairs.groupBy("first", "second").agg(F.max("bits").alias("bits"), F.count("*").alias("count"))
+
+
+class WordModel(NamedTuple):
+    """The spelling model, the bits that each word costs besides its spelling, and the values of seen words and pairs."""
+
+    spelling: Broadcast
+    word_bits: float
+    values: DataFrame
+
+
+def learn_words(texts: DataFrame, spelling: Broadcast) -> WordModel:
+    """Values (code, value) that add up to the log probability of a text, over that of its spelling."""
+    pairs = stored(count_pairs(texts, spelling), "word-pairs")
+    words = stored(with_discount(pairs.groupBy("second").agg(F.max("bits").alias("bits"), F.count("*").alias("count"))), "words")
+    total, taken = words.agg(F.sum("count"), F.sum("discount")).first()
+    left = taken / total if total else 1.0
+    alone = (F.col("count") - F.col("discount")) / float(total or 1) + left * F.pow(F.lit(2.0), -F.col("bits"))
+    words = words.select(F.col("second"), "bits", alone.alias("alone"))
+    pairs = with_discount(pairs.drop("bits"))
+    contexts = pairs.groupBy("first").agg(F.sum("count").alias("total"), F.sum("discount").alias("taken"))
+    contexts = contexts.select("first", "total", (F.col("taken") / F.col("total")).alias("rest"))
+    gain = F.log2("alone") + F.col("bits") - float(np.log2(left)) + F.log2("rest")
+    single = words.join(contexts, F.col("first") == F.col("second")).select(F.col("second").alias("code"), gain.alias("value"))
+    share = (F.col("count") - F.col("discount")) / F.col("total")
+    turned = F.shiftleft("first", 1).bitwiseOR(F.shiftrightunsigned("first", 63))
+    double = pairs.join(contexts, "first").join(words, "second")
+    double = double.select(turned.bitwiseXOR(F.col("second")).alias("code"), F.log2(1 + share / (F.col("rest") * F.col("alone"))).alias("value"))
+    values = single.union(double).withColumn("value", F.col("value").cast("float"))
+    return WordModel(spelling, -float(np.log2(left)), stored(values, "word-values"))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """The different words and pairs of each text (key, text), counted: key, code, count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                first, second, starts = _word_sequence(part.column("text").to_pylist())
+                codes = (first << 1 | (first.view(np.uint64) >> np.uint64(63)).view(np.int64)) ^ second
+                found = [np.unique(np.append(second[a:b], codes[a:b]), return_counts=True) for a, b in zip(starts, starts[1:])]
+                keys = np.repeat(part.column("key").to_numpy(), [len(own) for own, _ in found])
+                own, counts = (np.concatenate(column) for column in zip(*found))
+                yield pa.RecordBatch.from_pydict({"key": keys, "code": own, "count": counts.astype(np.int32)})
+        forget_words()
+
+    return texts.select("key", "text").mapInArrow(run, "key long, code long, count int")
 
 
-def _with_bits(docs: DataFrame, table: Broadcast, text: str) -> DataFrame:
+def _with_bits(docs: DataFrame, model: WordModel, text: str) -> DataFrame:
+    """Adds ``text_bits`` and ``text_symbols``, both 0 for a text without words.
+
+    Equal texts have one key.  Each holds END once, which tells how many there are.
+    """
+
     def compute(texts: pa.Array) -> list:
         found = [ngrams(value) for value in texts.to_pylist()]
-        bits = [-float(table.value[codes].sum(dtype=np.float64)) for codes in found]
-        return [pa.array(bits, pa.float64()), pa.array([len(codes) for codes in found], pa.int64())]
+        words = [int(np.count_nonzero(codes & (SYMBOLS - 1) == SPACE)) for codes in found]
+        bits = [n * model_bits - float(spelling.value[codes].sum(dtype=np.float64)) for n, codes in zip(words, found)]
+        return [pa.array(bits, pa.float64()), pa.array([len(codes) if n > 1 else 0 for n, codes in zip(words, found)], pa.int64())]
+
+    spelling, model_bits = model.spelling, model.word_bits
+    value = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
+    counted = count_words(docs.select(F.xxhash64(value).alias("key"), value.alias("text")))
+    sums = counted.join(model.values, "code").groupBy("key")
+    sums = sums.agg(F.sum(F.col("value") * F.col("count")).alias("sum"), F.sum(F.when(F.col("code") == END, F.col("count"))).alias("texts"))
+    gains = stored(sums.select(F.col("key").alias("text_key"), (F.col("sum") / F.col("texts")).alias("text_gain")), "text-gains")
+    spelled = with_columns(docs, text, pa.schema([("text_bits", pa.float64()), ("text_symbols", pa.int64())]), compute)
+    joined = join_ids(spelled.withColumn("text_key", F.xxhash64(value)), gains, "text_key", "left")
+    bits = F.when(F.col("text_symbols") > 0, F.col("text_bits") - F.coalesce("text_gain", F.lit(0.0))).otherwise(0.0)
+    return joined.withColumn("text_bits", bits).drop("text_key", "text_gain")
+
 
-    return with_columns(docs, text, pa.schema([("text_bits", pa.float64()), ("text_symbols", pa.int64())]), compute)
+class TrustedModel(NamedTuple):
+    """The model of all trusted texts, and per language the median and highest accepted bits per symbol."""
+
+    words: WordModel
+    ranges: dict[str | None, tuple[float, float]]
 
 
 def train_trusted(docs: DataFrame, trusted: DataFrame) -> TrustedModel:
     """Learns from the documents (doc_id, text, lang) whose id is in ``trusted`` (doc_id).
 
     Quantiles are taken per language; the null key holds those over all of them.
-    For these each half of the documents is scored with a model of the other
+    For these one half of the documents is scored with a model of the other
     half, as a model finds the texts that it has learnt too likely.
     """
     send = docs.sparkSession.sparkContext.broadcast
     texts = join_ids(docs.select("doc_id", "text", "lang").where("text IS NOT NULL"), trusted.select("doc_id").dropna().distinct())
     texts = texts.select("lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
     counts = stored(count_ngrams(texts), "perplexity-counts")
-    halves = [send(log_probabilities(counts.where(F.col("half") != half).select("code", "count"))) for half in (0, 1)]
-    scored = _with_bits(texts.where("half = 0"), halves[0], "text").union(_with_bits(texts.where("half = 1"), halves[1], "text"))
+    spelling = send(log_probabilities(counts.where("half = 0").select("code", "count")))
+    scored = _with_bits(texts.where("half = 1"), learn_words(texts.where("half = 0"), spelling), "text")
     scored = scored.where(F.col("text_symbols") > PRIOR_SYMBOLS)
     level = F.percentile_approx(F.col("text_bits") / F.col("text_symbols"), F.array(F.lit(0.5), F.lit(0.95)), F.lit(1000))
     levels = {row[0]: row[2] for row in scored.cube("lang").agg(F.grouping("lang").alias("all"), level).collect() if row[2] and (row[0] or row[1])}
-    for table in halves:
-        table.destroy()
-    table = send(log_probabilities(counts.groupBy("code").agg(F.sum("count").alias("count"))))
-    return TrustedModel(table, {lang: (middle, middle + SPREADS * (high - middle)) for lang, (middle, high) in levels.items()})
+    spelling.destroy()
+    spelling = send(log_probabilities(counts.groupBy("code").agg(F.sum("count").alias("count"))))
+    return TrustedModel(learn_words(texts, spelling), {lang: (middle, middle + SPREADS * (high - middle)) for lang, (middle, high) in levels.items()})
 
 
 def score_documents(docs: DataFrame, model: TrustedModel, text: str = "text", language: str = "lang") -> DataFrame:
@@ -190,7 +291,7 @@ def score_documents(docs: DataFrame, model: TrustedModel, text: str = "text", la
         return value
 
     added = ("perplexity", "perplexity_limit", "trusted_like")
-    scored = _with_bits(docs.drop(*added), model.table, text)
+    scored = _with_bits(docs.drop(*added), model.words, text)
     level = (F.col("text_bits") + PRIOR_SYMBOLS * of_language(0)) / (F.col("text_symbols") + PRIOR_SYMBOLS)
     return (
         scored.withColumn("perplexity", F.pow(F.lit(2.0), level))

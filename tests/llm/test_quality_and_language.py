@@ -54,6 +54,18 @@ def test_perplexity_on_unseen_rows(spark, documents, words):
     assert score_documents(seen.limit(0), model).count() == 0
 
 
+def test_perplexity_tells_unknown_words_of_usual_letters(spark, documents, words):
+    import random
+
+    draw, known, unknown = random.Random(5), words(300), words(300)  # made up of the same letters
+    good = documents([" ".join(draw.choices(known, k=90)) for _ in range(80)])
+    model = train_trusted(good, good.select("doc_id"))
+    texts = [" ".join(draw.choices(known, k=90)) for _ in range(20)] + [" ".join(draw.choices(unknown, k=90)) for _ in range(20)]
+    found = score_documents(documents(texts + texts[:1] * 3), model).collect()
+    assert {row.doc_id for row in found if row.trusted_like} == {*range(1, 21), 41, 42, 43}
+    assert len({round(row.perplexity, 9) for row in found if row.text == texts[0]}) == 1
+
+
 def test_perplexity_probabilities_sum_to_one(spark, documents, words):
     import numpy as np
 
