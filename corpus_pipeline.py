@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywx.llm import piece_codec, repeated_passages, shingle_join, source_mix, trusted_perplexity
-from skywx.llm.jobs import PIECE_MODEL, read
+from skywx.llm.jobs import PIECE_MODEL, read, trusted_documents
 from skywx.llm.storage import stored
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents whose perplexity under a model of the trusted ones is out of their language's range."""
-    model = trusted_perplexity.train_trusted(docs, read(spark, tables, "labels").where("quality = 1"))
+    model = trusted_perplexity.train_trusted(docs, trusted_documents(spark, tables))
     return trusted_perplexity.score_documents(docs, model).where("trusted_like").select(*docs.columns)
 
 

@@ -72,10 +72,15 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("language_score").alias("score"), "language_accepted")
 
 
+def trusted_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids of the documents labelled good and not toxic."""
+    return read(spark, tables, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
 def trusted_text_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Perplexity of every document under a model of the documents labelled good, and whether it is in range."""
+    """Perplexity of every document under a model of the trusted ones, and whether it is in range."""
     docs = read(spark, tables, "documents").select("doc_id", "text", "lang")
-    model = trusted_perplexity.train_trusted(docs, read(spark, tables, "labels").where("quality = 1"))
+    model = trusted_perplexity.train_trusted(docs, trusted_documents(spark, tables))
     return trusted_perplexity.score_documents(docs, model).select(
         "doc_id", "lang", "perplexity", "perplexity_limit", F.col("trusted_like").alias("kept")
     )

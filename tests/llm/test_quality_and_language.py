@@ -66,6 +66,16 @@ def test_perplexity_tells_unknown_words_of_usual_letters(spark, documents, words
     assert len({round(row.perplexity, 9) for row in found if row.text == texts[0]}) == 1
 
 
+def test_toxic_texts_are_not_trusted(spark, documents, words, tmp_path):
+    from skywx.llm.jobs import trusted_text_verdicts
+
+    texts = [" ".join(words(90)) for _ in range(60)] + [" ".join(words(90, "jkqvwxyz")) for _ in range(20)]  # made up; the last count as toxic
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(1, 81).selectExpr("id AS doc_id", "1 AS quality", "int(id > 60) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {row.doc_id for row in trusted_text_verdicts(spark, str(tmp_path)).where("kept").collect()}
+    assert kept == set(range(1, 61))
+
+
 def test_perplexity_probabilities_sum_to_one(spark, documents, words):
     import numpy as np
 
