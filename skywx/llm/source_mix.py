@@ -72,8 +72,8 @@ def plan_copies(
     ``size`` defaults to the words of the text, 0 for a null.  Null sources are
     one source.  Documents of size 0 count as documents but never change a sum.
     Repeated rows are separate documents; the columns named in ``row`` tell rows
-    of one id apart and are returned too.  The offset is drawn from the middle
-    half of the unit interval, where the order by size keeps the error small.
+    of one id apart and are returned too.  The offset is drawn from the
+    whole unit interval, so each document can be taken with some seed.
     """
     sized = docs.select(
         F.col(f"`{document}`").alias("document"),
@@ -100,7 +100,7 @@ def plan_copies(
     rates = source_targets(totals.select("source", "source_size"), weights, max_repeats)
     rates = rates.join(firsts, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumnRenamed("source", "of")
 
-    offset = 0.25 + random.Random(seed).random() / 2
+    offset = random.Random(seed).random()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rank = place("slot") - F.col("first")
     copies = F.floor((rank + 1) * rate + offset) - F.floor(rank * rate + offset)

@@ -63,6 +63,12 @@ def test_rows_with_repeated_and_missing_ids_are_taken_as_planned(documents):
     assert sorted(map(str, taken)) == sorted(map(str, mix_documents(half.repartition(5)).collect()))
 
 
+def test_only_document_of_a_shrinking_source_can_be_taken(documents):
+    docs = documents(["x " * 100], source="a").union(documents(["x " * 100], source="b")).union(documents(["x " * 1000], source="c"))
+    taken = {seed: {row.source: row.copies for row in plan_copies(docs, max_repeats=100, seed=seed).collect()}["c"] for seed in (2, 17)}
+    assert taken == {2: 1, 17: 0}  # due 0.15 copies
+
+
 def test_empty_table(spark, documents):
     assert plan_copies(documents([])).collect() == []
     assert mix_documents(documents([])).collect() == []
