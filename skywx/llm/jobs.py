@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywx.llm import exact_search, language_id, main_text, piece_codec, quality_rules, repeated_passages, shingle_join, source_mix, trusted_perplexity
+from skywx.llm import (
+    byte_shards,
+    exact_search,
+    language_id,
+    lexical_search,
+    main_text,
+    piece_codec,
+    quality_rules,
+    repeated_passages,
+    shingle_join,
+    source_mix,
+    target_resampling,
+    trusted_perplexity,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -97,3 +110,33 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to, and its number of links to different texts."""
     found = shingle_join.similar_texts(read(spark, tables, "documents"))
     return found.withColumnRenamed("document", "doc_id").withColumnRenamed("group_id", "class_id")
+
+
+def sharded_documents(spark: SparkSession, tables: str, shards: int = 24) -> DataFrame:
+    """The shard of every document and its place there; shards are contiguous and hold like numbers of bytes.
+
+    Equal texts stand together.  ``grown_shard`` is null, as another number of shards moves every cut.
+    """
+    text = F.col("text")
+    rows = read(spark, tables, "documents").select(
+        "doc_id",
+        byte_shards.text_bytes(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    return byte_shards.assign_shards(rows, shards, F.col("size"), F.col("text_hash")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and the ranks of the twentieth drawn by that."""
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    ranked = target_resampling.rank_by_target(docs, read(spark, tables, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_for_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    found = lexical_search.search_documents(read(spark, tables, "documents"), read(spark, tables, "benchmark"), query="item_id")
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
