@@ -207,9 +207,9 @@ select icao24, snapshot_time, time_position, snapshot_time - time_position as ag
 from silver_flights where time_position is not null and snapshot_time - time_position > 300"""
 
 POSITION_LATENCY = f"""{_SF}
-select source_doc, snapshot_time, count(*) as fixes, avg(snapshot_time - time_position) as mean_age,
+select source_doc, min(snapshot_time) as snapshot_time, count(*) as fixes, avg(snapshot_time - time_position) as mean_age,
   max(snapshot_time - time_position) as max_age
-from silver_flights where time_position is not null group by all"""
+from silver_flights where time_position is not null group by source_doc"""
 
 FREQUENT_ADDRESSES = f"""{_SF}
 select icao24, count(*) as rows_estimate from silver_flights where icao24 is not null group by all

@@ -73,6 +73,10 @@ def strip_unicode_space(text) -> Column:
     return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
 
 
+#: Branches of a choice value, in the order they are tried when unwrapping.
+CHOICE_BRANCHES = ("string", "int", "double", "boolean")
+
+
 def unwrap_choice(choice) -> Column:
     """Text of a choice value (a struct with one field per possible type).
 
