@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,14 @@ SLICE_BYTES = 4 << 20
 SLICE_ROWS = 2000
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system at the end of a task, as worker processes live on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into consecutive slices bounded by the bytes of one text column (a struct's first field)."""
     texts = batch.column(column)
@@ -57,6 +66,6 @@ def with_columns(
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept_names, *added.names])
         if finish:
             finish()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return passed.mapInArrow(run, StructType(kept + from_arrow_schema(added).fields))

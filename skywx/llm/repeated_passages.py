@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skywx.llm.batches import slices, with_columns
+from skywx.llm.batches import release_memory, slices, with_columns
 from skywx.llm.storage import join_lists, stored
 
 WINDOW = 50
@@ -47,7 +47,7 @@ _hashes = _WordHashes()
 def forget_words() -> None:
     """Frees the word hashes at the end of a task, as worker processes live on."""
     _hashes.clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:

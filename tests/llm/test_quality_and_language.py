@@ -63,7 +63,7 @@ def test_perplexity_tells_unknown_words_of_usual_letters(spark, documents, words
     texts = [" ".join(draw.choices(known, k=90)) for _ in range(20)] + [" ".join(draw.choices(unknown, k=90)) for _ in range(20)]
     found = score_documents(documents(texts + texts[:1] * 3), model).collect()
     assert {row.doc_id for row in found if row.trusted_like} == {*range(1, 21), 41, 42, 43}
-    assert len({round(row.perplexity, 9) for row in found if row.text == texts[0]}) == 1
+    assert len({round(row.perplexity, 9) for row in found if row.doc_id in (1, 41, 42, 43)}) == 1
 
 
 def test_toxic_texts_are_not_trusted(spark, documents, words, tmp_path):
@@ -81,7 +81,7 @@ def test_perplexity_probabilities_sum_to_one(spark, documents, words):
 
     from skywx.llm.trusted_perplexity import SYMBOLS, count_ngrams, log_probabilities
 
-    table = log_probabilities(count_ngrams(documents([" ".join(words(400))]).selectExpr("0 AS half", "text")).select("code", "count"))
+    table = log_probabilities(count_ngrams(documents([" ".join(words(400))])))
     sums = np.exp2(table.reshape(-1, SYMBOLS).astype(float)).sum(axis=1)
     assert np.allclose(sums, 1, atol=5e-3)
 
