@@ -20,7 +20,7 @@ from skywx.llm.storage import stored
 def drop_poor_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents whose perplexity under a model of the trusted ones is out of their language's range."""
     model = trusted_perplexity.train_trusted(docs, trusted_documents(spark, tables))
-    return trusted_perplexity.score_documents(docs, model).where("trusted_like").select(*docs.columns)
+    return trusted_perplexity.keep_trusted_like(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
