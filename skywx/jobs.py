@@ -22,7 +22,7 @@ from skywx.operators import gold, spatial
 from skywx.operators.flights import SILVER_FLIGHT_COLUMNS, silver_flights
 from skywx.operators.weather import SILVER_WEATHER_COLUMNS, silver_weather
 from skywx.plans import incremental, layers
-from skywx.session import ensure_utc, new_work_dir
+from skywx.session import checkpoint_root, ensure_utc, new_work_dir
 from skywx.sources import landed
 
 
@@ -87,11 +87,14 @@ def require_weather_for_snapshots(spark: SparkSession, tables_dir: str) -> None:
 def silver_enrich_per_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Nearest weather city within the 2-degree box per aircraft and snapshot.
 
+    The rows are appended to the enriched layer by year and month and read back.
     Fails when a snapshot has no weather run at or before its hour, so the run
     is retried instead of silently dropping those aircraft.
     """
     require_weather_for_snapshots(spark, tables_dir)
-    return enriched_rows(spark, tables_dir, as_of)
+    path = new_work_dir(spark, "silver-enriched")
+    layers.append_layer(enriched_rows(spark, tables_dir, as_of), path, ["year", "month"])
+    return layers.read_layer(spark, path).select(*spatial.ENRICHED_COLUMNS)
 
 
 def silver_enrich_per_aircraft(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -165,10 +168,13 @@ def gold_flight_weather(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return layers.publish(table, new_work_dir(spark, "gold-flight-weather"))
 
 
-def gold_city_weather_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Per-city weather summary over all runs, published partitioned by country."""
+def gold_city_weather_history(spark: SparkSession, tables_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
+    """Per-city weather summary over all runs, published partitioned by country.
+
+    Each run replaces the table in ``folder``, by default a fixed one in the checkpoint folder.
+    """
     history = gold.city_history(silver_weather_rows(spark, tables_dir, _as_of(spark, tables_dir, as_of, True)))
-    out = layers.publish(history, new_work_dir(spark, "gold-city-history"), ["country"])
+    out = layers.publish(history, folder or f"{checkpoint_root(spark)}/gold_city_history", ["country"])
     return out.select(*gold.CITY_KEYS, "average_temp", "max_wind", "average_humidity")
 
 

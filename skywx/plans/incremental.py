@@ -34,6 +34,10 @@ from skywx.plans import layers
 from skywx.plans.layers import path_exists
 
 
+#: New weather files that a run names one by one in the filter of its scan.
+NAMED_FILES = 1000
+
+
 class ProgressLog:
     """The runs that a stage completed, as one folder ``run=<r>`` each, and a number that each run left.
 
@@ -113,9 +117,19 @@ def ingest_flights(states: DataFrame, silver_path: str, progress_path: str, run:
 
 
 def new_reports(reports: DataFrame, progress: ProgressLog, run: int) -> DataFrame:
-    """Reports of files stamped up to ``run`` that no earlier run read, however late they were written."""
-    stamped, done = reports.where(name_stamp("file_name") <= instant(run)), progress.files_before(run)
-    return stamped if done is None else stamped.join(done, "file_name", "left_anti").select(*reports.columns)
+    """Reports of files stamped up to ``run`` that no earlier run read, however late they were written.
+
+    The names alone tell which files are new.  An hourly run names its few files
+    in the filter, which reaches the scan and skips all others; a first run over
+    a long history joins with the names.
+    """
+    names, done = reports.select("file_name").distinct().where(name_stamp("file_name") <= instant(run)), progress.files_before(run)
+    if done is not None:
+        names = names.join(done, "file_name", "left_anti")
+    new = [row["file_name"] for row in names.limit(NAMED_FILES + 1).collect()]
+    if len(new) > NAMED_FILES:
+        return reports.join(names, "file_name", "left_semi").select(*reports.columns)
+    return reports.where(F.col("file_name").isin(new))
 
 
 def ingest_weather(reports: DataFrame, silver_path: str, progress_path: str, run: int, landed_only: bool = True) -> bool:
@@ -136,6 +150,29 @@ def ingest_weather(reports: DataFrame, silver_path: str, progress_path: str, run
 # --------------------------------------------------------------------------- enrichment
 
 
+def not_enriched(flights: DataFrame, enriched_path: str, run: int) -> DataFrame:
+    """Flight rows whose aircraft and snapshot no run before ``run`` has enriched.
+
+    A snapshot can arrive in several documents that land hours apart.  Only the
+    enriched rows between the first and last snapshot of ``flights`` are read.
+    """
+    spark = flights.sparkSession
+    first, last = flights.agg(F.min("snapshot_time"), F.max("snapshot_time")).first()
+    if first is None or not path_exists(spark, enriched_path):
+        return flights
+    done = layers.read_layer(spark, enriched_path).where((F.col("run") < run) & F.col("snapshot_time").between(first, last))
+    done = done.select(F.col("icao24").alias("done_icao24"), F.col("snapshot_time").alias("done_snapshot"))
+    same = F.col("icao24").eqNullSafe(F.col("done_icao24")) & (F.col("snapshot_time") == F.col("done_snapshot"))
+    return flights.join(done, same, "left_anti")
+
+
+def stations_needed(weather: DataFrame, hours: spatial.HourMap, flights: DataFrame) -> DataFrame:
+    """The weather rows of the hours that the flights' snapshots are matched with."""
+    snapshots = hours.attach(flights.select("snapshot_time").distinct())
+    needed = [row["station_hour"] for row in snapshots.select("station_hour").distinct().collect()]  # hours, so few
+    return with_run_hour(weather).where(F.col("run_hour").isin(needed)).drop("run_hour")
+
+
 def enrich_new(
     silver_flights_df: DataFrame,
     silver_weather_df: DataFrame,
@@ -149,6 +186,7 @@ def enrich_new(
     to new partitions.  Weather is limited to files landed by ``run``.  Snapshots
     before the first weather hour wait: each run notes that hour, and if earlier
     weather has landed since, the next one takes up what it allows to match.
+    An aircraft's snapshot is enriched once, by the first run that can match it.
     Output is partitioned by year, month and run.
     """
     progress = ProgressLog(silver_flights_df.sparkSession, progress_path)
@@ -163,7 +201,12 @@ def enrich_new(
         waited_until = progress.note_of(last)
         new = F.col("run") > last
         pending = pending.where(new | (F.col("snapshot_time") < waited_until) if hours.first_run < waited_until else new)
-    taken = pending.where(ready).drop("run")
-    found = write_run(taken, lambda rows: spatial.enrich(rows, weather, run, hours=hours), out_path, ["year", "month"], run)
+    taken = not_enriched(pending.where(ready).drop("run"), out_path, run)
+    near = stations_needed(weather, hours, taken)
+
+    def build(rows: DataFrame) -> DataFrame:
+        return spatial.enrich(rows, near, run, hours=spatial.HourMap(with_run_hour(near)))
+
+    found = write_run(taken, build, out_path, ["year", "month"], run)
     progress.complete(run, hours.first_run)
     return found

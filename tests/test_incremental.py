@@ -105,3 +105,45 @@ def test_hourly_rerun_without_new_input_changes_no_layer(spark, sf0001):
     after = _listing(root)
     changed = {p for p in after if before.get(p) != after[p] and "/_progress/" not in p}
     assert not changed
+
+
+def _two_feeds(spark, landed_apart=3600):
+    """Made-up rows: one snapshot that two feeds send, the second an hour after the first, and a city nearby."""
+    states = [[f"abc{i:03d}", "X", "IN", None, None, str(77.0 + i / 100), "28.6", "100", "false", "1"] + [None] * 7 for i in range(18)]
+    start = 1_761_900_000 // 3600 * 3600
+    rows = [(f"flights/{feed}/a.json", start, start + delay, state) for feed, delay in (("one", 60), ("two", 60 + landed_apart)) for state in states]
+    # The second feed also lists an aircraft that the first one had without a position.
+    rows += [("flights/one/a.json", start, start + 60, ["ffe001", *[None] * 16]), ("flights/two/a.json", start, start + 60 + landed_apart, ["ffe001", *states[0][1:]])]
+    frame = spark.createDataFrame(rows, "doc_name string, doc_time long, landed long, state array<string>")
+    weather = spark.createDataFrame(
+        [("weather/one/reports_20251031_080000.json", "Delhi", "IN", 28.6, 77.1, "Rain", "moderate rain")],
+        "source_file string, city string, country string, lat double, lon double, weather string, description string",
+    )
+    stamp = {"temp": "double", "humidity": "bigint", "wind_speed": "double", "observed_time": "bigint", "timestamp_sil": "timestamp"}
+    return frame.withColumn("landed_at", F.timestamp_seconds("landed")).drop("landed"), weather.withColumns({n: F.lit(None).cast(t) for n, t in stamp.items()}), start
+
+
+def test_a_snapshot_in_two_runs_is_enriched_once(spark):
+    from skywx.plans import layers
+
+    states, weather, start = _two_feeds(spark)
+    root = tempfile.mkdtemp(prefix="skywx-feeds-")
+    for run in (start + 3600, start + 7200, start + 7200):  # the last one is a replay
+        incremental.ingest_flights(states, f"{root}/silver", f"{root}/p", run)
+        incremental.enrich_new(layers.read_layer(spark, f"{root}/silver"), weather, f"{root}/enriched", f"{root}/q", run)
+    rows = layers.read_layer(spark, f"{root}/enriched").collect()
+    assert len(rows) == len({(row.icao24, row.snapshot_time) for row in rows}) == 19
+    assert {row.run for row in rows if row.icao24 != "ffe001"} == {start + 3600}
+    assert {row.run for row in rows if row.icao24 == "ffe001"} == {start + 7200}
+
+
+def test_weather_runs_name_new_files_in_the_scan(spark, sf0001):
+    reports = landed.read_weather_reports(spark, sf0001)
+    progress = incremental.ProgressLog(spark, tempfile.mkdtemp(prefix="skywx-files-"))
+    stamps = [row[0] for row in reports.select(F.unix_seconds(name_stamp("file_name"))).distinct().orderBy(F.lit(1)).collect()]
+    stamps.sort()
+    progress.add_files(incremental.new_reports(reports, progress, stamps[-2]), stamps[-2])
+    new = incremental.new_reports(reports, progress, stamps[-1])
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "file_name" in plan.split("PushedFilters: [")[1].split("]")[0]
+    assert {row[0] for row in new.select(F.unix_seconds(name_stamp("file_name"))).distinct().collect()} == {stamps[-1]}
