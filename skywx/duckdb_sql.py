@@ -512,3 +512,49 @@ steps as (select icao24, lag(snapshot_time) over w as from_snapshot, snapshot_ti
   from enriched where icao24 is not null window w as (partition by icao24 order by snapshot_time))
 select icao24, from_snapshot, to_snapshot, from_country, from_city, to_country, to_city, to_description
 from steps where from_snapshot is not null and not was_storm and is_storm"""
+
+
+CLOSE_ENCOUNTERS = f"""{_SF},
+r as (select distinct snapshot_time, icao24, latitude, longitude, geo_altitude::DOUBLE as height from silver_flights
+  where icao24 is not null and latitude is not null and longitude is not null and geo_altitude is not null and on_ground = false),
+p as (select a.snapshot_time, a.icao24 as icao24_a, b.icao24 as icao24_b, abs(a.height - b.height) as m,
+    {_hav('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} as km
+  from r a join r b on a.snapshot_time = b.snapshot_time and a.icao24 < b.icao24)
+select snapshot_time, icao24_a, icao24_b, km as distance_km, m as altitude_diff_m
+from (select *, row_number() over (partition by snapshot_time, icao24_a, icao24_b order by round(km, 9), m) as rn
+      from p where km <= 9.26 and m <= 304.8) where rn = 1"""
+
+_FLIGHTS_FLOWN = f"""
+s as (select icao24, snapshot_time, count(distinct (latitude, longitude)) as spots, min(latitude) as latitude,
+    min(longitude) as longitude, max(coalesce(on_ground, false)) as grounded from silver_flights
+  where icao24 is not null and latitude is not null and longitude is not null group by all),
+g as (select *, count(*) filter (where grounded) over (partition by icao24 order by snapshot_time) as flight from s
+  where icao24 not in (select icao24 from s where spots > 1)),
+l as (select *, {_hav('lag(latitude) over w', 'lag(longitude) over w', 'latitude', 'longitude')} as leg_km,
+    first_value(latitude) over w as lat0, first_value(longitude) over w as lon0
+  from g where not grounded window w as (partition by icao24, flight order by snapshot_time)),
+d as (select icao24, min(snapshot_time) as start_time, max(snapshot_time) as end_time, count(*) as snapshots, sum(leg_km) as track_km,
+    max_by({_hav('lat0', 'lon0', 'latitude', 'longitude')}, snapshot_time) as direct_km from l group by icao24, flight having count(*) > 1),
+flown as (select *, case when track_km <> 0 then direct_km / track_km end as efficiency from d)"""
+
+FLIGHT_EFFICIENCY = f"{_SF},{_FLIGHTS_FLOWN}\nselect * from flown"
+
+ROUTE_STORM_IMPACT = f"""{_EN},{_FLIGHTS_FLOWN},
+m as (select f.icao24, f.start_time, f.end_time, f.efficiency, e.snapshot_time, e.country, e.city, coalesce({_STORM}, false) as storm
+  from flown f join enriched e on e.icao24 = f.icao24 and e.snapshot_time between f.start_time and f.end_time),
+r as (select o.country as origin_country, o.city as origin_city, t.country as destination_country, t.city as destination_city, o.efficiency,
+    exists (select 1 from m where m.icao24 = o.icao24 and m.start_time = o.start_time and m.storm) as storm
+  from m o join m t on o.icao24 = t.icao24 and o.start_time = t.start_time and o.snapshot_time = o.start_time and t.snapshot_time = t.end_time)
+select origin_country, origin_city, destination_country, destination_city, count(*) as flights, count(*) filter (where storm) as storm_flights,
+  avg(efficiency) filter (where storm) as storm_efficiency, avg(efficiency) filter (where not storm) as clear_efficiency from r group by all"""
+
+CITY_TRAFFIC_WEATHER = f"""{_EN},
+h as (select country, city, lat, lon, epoch({_RUN_HOUR})::BIGINT as hour, max(coalesce({_STORM}, false)) as stormy,
+    avg(temp::DECIMAL(20, 10)) as temp, avg(humidity) as humidity, avg(wind_speed::DECIMAL(20, 10)) as wind from silver_weather group by all),
+t as (select country, city, lat, lon, snapshot_time // 3600 * 3600 as hour, count(*) as traffic from enriched group by all),
+j as (select h.*, coalesce(traffic, 0)::DOUBLE as traffic from h left join t on h.country is not distinct from t.country
+  and h.city is not distinct from t.city and h.lat = t.lat and h.lon = t.lon and h.hour = t.hour)
+select country, city, lat, lon, count(*) as hours,
+  {", ".join(f"""case when count(distinct {c}) > 1 and count(distinct case when {c} is not null then traffic end) > 1
+    then round(corr(traffic, {c}), 6) end as {c}_correlation""" for c in ("temp", "humidity", "wind"))},
+  avg(traffic) filter (where stormy) as storm_traffic, avg(traffic) filter (where not stormy) as clear_traffic from j group by all"""

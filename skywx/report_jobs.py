@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skywx import jobs
 from skywx.functions.timefmt import name_stamp, to_epoch_seconds
-from skywx.operators import flight_stats, gold, impact_stats, regions, weather_stats
+from skywx.operators import encounters, flight_stats, gold, impact_stats, regions, routes, weather_stats
 from skywx.operators.weather import SILVER_WEATHER_COLUMNS
 from skywx.plans import incremental, layers
 from skywx.session import ensure_utc, new_work_dir
@@ -289,3 +289,26 @@ def storm_hours_by_region_day(spark: SparkSession, tables_dir: str) -> DataFrame
     """Stormy hours per storm system and UTC day, with systems followed from hour to hour."""
     systems = regions.storm_systems(regions.stormy_stations(_weather(spark, tables_dir)))
     return regions.storm_hours_by_day(systems)
+
+
+# --------------------------------------------------------------------------- tracks and routes
+
+
+def close_encounters(spark: SparkSession, tables_dir: str, max_km: float = encounters.SEPARATION_KM, max_m: float = encounters.SEPARATION_M) -> DataFrame:
+    """Pairs of airborne aircraft closer than the usual separation, per snapshot."""
+    return encounters.close_encounters(_flights(spark, tables_dir), max_km, max_m)
+
+
+def flight_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights cut at ground contact, with the distance flown against the direct one."""
+    return routes.flight_efficiency(_flights(spark, tables_dir))
+
+
+def route_storm_impact(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Flights per pair of cities, how many met a storm, and how direct they were."""
+    return routes.route_storm_impact(routes.flight_efficiency(_flights(spark, tables_dir, as_of)), _enriched(spark, tables_dir, as_of))
+
+
+def city_traffic_weather(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """How the air traffic near each city goes with its weather."""
+    return routes.city_traffic_weather(jobs.silver_weather_rows(spark, tables_dir, as_of), _enriched(spark, tables_dir, as_of))

@@ -36,6 +36,10 @@ CASES = {
     "hourly_storm_share": q.HOURLY_STORM_SHARE,
     "airborne_storm_exposure": q.AIRBORNE_STORM_EXPOSURE,
     "aircraft_storm_entries": q.AIRCRAFT_STORM_ENTRIES,
+    "close_encounters": q.CLOSE_ENCOUNTERS,
+    "flight_efficiency": q.FLIGHT_EFFICIENCY,
+    "route_storm_impact": q.ROUTE_STORM_IMPACT,
+    "city_traffic_weather": q.CITY_TRAFFIC_WEATHER,
 }
 
 
