@@ -1,7 +1,8 @@
 """Formatting chat records of different layouts as training text with a loss mask.
 
-A record is a variant value.  The hash of its nested field paths selects a
-declarative mapping that turns it into turns of role and text.  The template
+A record is a variant value.  The hashes of its nested field paths select a
+declarative mapping that turns it into turns of role and text: the first one
+whose fields are all there.  Further fields are ignored.  The template
 then marks each turn with control strings, escapes whatever looks like a
 control string inside roles and texts, and notes where assistant texts lie.
 """
@@ -11,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Field paths of each known layout, and the SQL that maps a variant ``record`` to its turns.
 MESSAGES = "transform(variant_get(record, '$.{list}', 'array<struct<{role}:string,{text}:string>>'), m -> named_struct('role', {as_role}, 'text', m.{text}))"
 SHORT_ROLES = "CASE m.`from` WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.`from` END"
 FIELD = "variant_get(record, '$.{}', 'string')"
@@ -21,21 +21,22 @@ def _exchange(question: str, answer: str) -> str:
     return f"array(named_struct('role', 'user', 'text', {question}), named_struct('role', 'assistant', 'text', {answer}))"
 
 
+def _turn(text: str) -> str:
+    return f"array(named_struct('role', {FIELD.format('role')}, 'text', {FIELD.format(text)}))"
+
+
+#: The field paths that each known layout needs (``[]`` stands for the elements of a list), and the SQL
+#: that maps a variant ``record`` to its turns.  The first layout that fits a record counts.
 LAYOUTS = {
-    "OBJECT<role, text>": f"array(named_struct('role', {FIELD.format('role')}, 'text', {FIELD.format('text')}))",
-    "OBJECT<content, role>": f"array(named_struct('role', {FIELD.format('role')}, 'text', {FIELD.format('content')}))",
-    "OBJECT<messages: ARRAY<OBJECT<content, role>>>": MESSAGES.format(
-        list="messages", role="role", text="content", as_role="m.role"
-    ),
-    "OBJECT<conversations: ARRAY<OBJECT<from, value>>>": MESSAGES.format(
-        list="conversations", role="`from`", text="value", as_role=SHORT_ROLES
-    ),
-    "OBJECT<completion, prompt>": _exchange(FIELD.format("prompt"), FIELD.format("completion")),
-    "OBJECT<prompt, response>": _exchange(FIELD.format("prompt"), FIELD.format("response")),
-    "OBJECT<instruction, output>": _exchange(FIELD.format("instruction"), FIELD.format("output")),
-    "OBJECT<input, instruction, output>": _exchange(
+    ("messages[].role", "messages[].content"): MESSAGES.format(list="messages", role="role", text="content", as_role="m.role"),
+    ("conversations[].from", "conversations[].value"): MESSAGES.format(list="conversations", role="`from`", text="value", as_role=SHORT_ROLES),
+    ("instruction", "output"): _exchange(
         f"concat_ws('\\n\\n', {FIELD.format('instruction')}, nullif({FIELD.format('input')}, ''))", FIELD.format("output")
     ),
+    ("prompt", "completion"): _exchange(FIELD.format("prompt"), FIELD.format("completion")),
+    ("prompt", "response"): _exchange(FIELD.format("prompt"), FIELD.format("response")),
+    ("role", "text"): _turn("text"),
+    ("role", "content"): _turn("content"),
 }
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Control strings start with one of these; a backslash behind each keeps texts from forming any.
@@ -52,17 +53,28 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, OPENERS + r"\\", "$1")
 
 
-def layout(record: Column) -> Column:
-    """The nested field paths of a variant value, without the types of its values."""
-    return F.regexp_replace(F.schema_of_variant(record), r": [A-Z]+(\([0-9, ]*\))?(?=[,>])", "")
+def _has(path: str) -> str:
+    """SQL that tells whether a record has a field path; a field that is null counts."""
+    whole, _, inner = path.partition("[].")
+    if not inner:
+        return f"variant_get(record, '$.{path}', 'variant') IS NOT NULL"
+    return f"exists(try_variant_get(record, '$.{whole}', 'array<variant>'), m -> try_variant_get(m, '$.{inner}', 'variant') IS NOT NULL)"
+
+
+def path_hashes(record: str = "record") -> Column:
+    """The hashes of the field paths of a variant column that some layout needs."""
+    paths = dict.fromkeys(path for needed in LAYOUTS for path in needed)
+    found = [F.when(F.expr(_has(path).replace("(record,", f"(`{record}`,")), F.xxhash64(F.lit(path))) for path in paths]
+    return F.array_compact(F.array(*found))
 
 
-def canonical_turns(record: str = "record") -> Column:
-    """Turns (role, text) of a variant column by the mapping of its layout; null for an unknown layout."""
+def canonical_turns(record: str = "record", paths: str = "paths") -> Column:
+    """Turns (role, text) of a variant column by the first layout whose field paths are there; null without one."""
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for paths, mapping in LAYOUTS.items():
+    for needed, mapping in reversed(LAYOUTS.items()):
         known = F.expr(mapping.replace("(record,", f"(`{record}`,"))
-        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(paths)), known).otherwise(turns)
+        fits = F.size(F.array_except(F.array(*[F.xxhash64(F.lit(path)) for path in needed]), F.col(paths))) == 0
+        turns = F.when(fits, known).otherwise(turns)
     return turns
 
 
@@ -79,7 +91,7 @@ def format_chats(records: DataFrame, conversation: str = "conv_id", turn: str =
         F.col(f"`{conversation}`").alias("conversation"), F.col(f"`{turn}`").alias("turn"), F.col(f"`{record}`").alias("record")
     )
     turns = (
-        taken.withColumn("fingerprint", F.xxhash64(layout(F.col("record"))))
+        taken.withColumn("paths", path_hashes())
         .withColumn("turns", canonical_turns())
         .select("conversation", "turn", F.col("turns").isNull().alias("unknown"), F.posexplode_outer("turns").alias("at", "said"))
         .select(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.llm.batches import release_memory, slices, with_columns
-from skywx.llm.storage import join_lists, stored
+from skywx.llm.storage import join_lists, stored, whole_rows
 
 WINDOW = 50
 ROUNDS = 4
@@ -231,15 +231,15 @@ def remove_repeated_passages(docs: DataFrame, document: str = "doc_id", text: st
     are, and so do rows without an id.  Rows of one id don't count as copies of
     each other.
     """
-    ranges = repeated_ranges(docs, document, text).withColumnRenamed("document", "__document")
-    joined = join_lists(docs.withColumn("__document", F.col(f"`{document}`").cast("long")), ranges, "__document", "ranges", "left")
-    source = F.struct(F.col(f"`{text}`").cast("string").alias("text"), "ranges")
+    rows = docs.select(whole_rows(docs.drop(text)), F.col(f"`{document}`").cast("long").alias("document"), F.col(f"`{text}`").cast("string").alias("text"))
+    joined = join_lists(rows, repeated_ranges(docs, document, text), "document", "ranges", "left")
 
-    def compute(rows: pa.Array) -> list:
-        found = [(None, 0, 0) if row["text"] is None else cut_words(row["text"], row["ranges"] or []) for row in rows.to_pylist()]
-        texts, words, removed = zip(*found) if found else ((), (), ())
+    def compute(found: pa.Array) -> list:
+        cuts = [(None, 0, 0) if row["text"] is None else cut_words(row["text"], row["ranges"] or []) for row in found.to_pylist()]
+        texts, words, removed = zip(*cuts) if cuts else ((), (), ())
         return [pa.array(texts, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())]
 
-    added = pa.schema([(text, pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
-    cut = with_columns(joined.withColumn("__source", source), "__source", added, compute)
-    return cut.select(*[F.col(f"`{name}`") for name in docs.columns if name not in ("n_words", "n_removed")], "n_words", "n_removed")
+    added = pa.schema([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
+    cut = with_columns(joined.select("row", F.struct("text", "ranges").alias("text")), "text", added, compute)
+    kept = [name for name in docs.columns if name not in ("n_words", "n_removed")]
+    return cut.select(*[F.col("text").alias(text) if name == text else F.col(f"row.`{name}`") for name in kept], "n_words", "n_removed")

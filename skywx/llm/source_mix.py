@@ -19,7 +19,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skywx.llm.storage import join_ids, stored
+from skywx.llm.storage import join_ids, stored, whole_rows
 from skywx.llm.words import word_count
 
 WEIGHTS = (5, 2, 1)
@@ -112,19 +112,16 @@ def plan_copies(
     )
 
 
-def mix_documents(docs: DataFrame, document: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mix_documents(docs: DataFrame, document: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it, with the columns it came with.
 
     Ids may be null or repeated, as each row gets a number of its own.  The
     numbers are stored with the rows, since another read could number them anew.
     They decide only between rows of the same id and text.
     """
-    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-rows")
-    hashed = numbered.withColumn("__text", F.xxhash64(F.col(f"`{text}`")))
-    copies = plan_copies(hashed, document=document, text=text, row=("__text", "__row"), **options).where("copies > 0")
-    wanted = stored(copies.select("__row", F.col("copies").cast("int").alias("__copies")), "mix-copies")
-    return (
-        join_ids(numbered, wanted, "__row")
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
-        .select(*[F.col(f"`{name}`") for name in docs.columns])
-    )
+    numbered = stored(docs.select(whole_rows(docs), F.monotonically_increasing_id().alias("number")), "mix-rows")
+    value = F.col(f"row.`{text}`")
+    hashed = numbered.select("number", F.col(f"row.`{document}`").alias("document"), F.col(f"row.`{source}`").alias("source"), value.alias("text"), F.xxhash64(value).alias("hash"))
+    copies = plan_copies(hashed, document="document", text="text", source="source", row=("hash", "number"), **options).where("copies > 0")
+    wanted = stored(copies.select("number", F.col("copies").cast("int").alias("copies")), "mix-copies")
+    return join_ids(numbered, wanted, "number").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

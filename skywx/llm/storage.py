@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.session import new_work_dir
@@ -24,6 +24,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def whole_rows(docs: DataFrame) -> Column:
+    """All columns of a frame as one, ``row``, so that no added column can clash with them."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+
+
 def join_ids(docs: DataFrame, ids: DataFrame, on: str = "doc_id", how: str = "inner") -> DataFrame:
     """Joins texts with rows of ids and numbers, which spares the texts a shuffle where the rows are few."""
     few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from skywx.llm.batches import slices, with_columns
-from skywx.llm.storage import join_ids, stored
+from skywx.llm.storage import join_ids, stored, whole_rows
 from skywx.llm.terms import term_values
 
 BUCKETS = 10_000
@@ -226,7 +226,7 @@ def draw_like_target(docs: DataFrame, target: DataFrame, document: str = "doc_id
 
     Rows are stored with a number each, since another read could number them anew.
     """
-    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "target-rows")
-    keyed = numbered.select(F.col(f"`{document}`").alias("document"), F.col(f"`{text}`").alias("text"), "__row")
-    drawn = rank_by_target(keyed, target.select(F.col(f"`{text}`").alias("text")), document="document", text="text", **options)
-    return join_ids(numbered, drawn.where("rank IS NOT NULL").select("__row"), "__row").select(*[F.col(f"`{name}`") for name in docs.columns])
+    numbered = stored(docs.select(whole_rows(docs), F.monotonically_increasing_id().alias("number")), "target-rows")
+    keyed = numbered.select("number", F.col(f"row.`{document}`").alias("document"), F.col(f"row.`{text}`").alias("text"))
+    ranked = rank_by_target(keyed, target.select(F.col(f"`{text}`").alias("text")), document="document", text="text", **options)
+    return join_ids(numbered, ranked.where("rank IS NOT NULL").select("number"), "number").select("row.*")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from skywx.llm.batches import slices, with_columns
 from skywx.llm.repeated_passages import forget_words, join_texts
-from skywx.llm.storage import join_ids, stored
+from skywx.llm.storage import join_ids, stored, whole_rows
 
 ORDER = 4
 BITS = 6
@@ -399,6 +399,5 @@ def keep_trusted_like(docs: DataFrame, model: TrustedModel, text: str = "text",
     """The rows whose perplexity is in range, with all their columns.  Text and language alone decide."""
     key = F.xxhash64(F.col(f"`{text}`"), F.col(f"`{language}`"))
     texts = docs.select(key.alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang"))
-    rejected = score_documents(texts, model).where("NOT trusted_like").select(F.col("key").alias("__rejected")).distinct()
-    kept = join_ids(docs.withColumn("__rejected", key), stored(rejected, "rejected-texts"), "__rejected", "left_anti")
-    return kept.select(*[F.col(f"`{name}`") for name in docs.columns])
+    rejected = stored(score_documents(texts, model).where("NOT trusted_like").select("key").distinct(), "rejected-texts")
+    return join_ids(docs.select(whole_rows(docs), key.alias("key")), rejected, "key", "left_anti").select("row.*")

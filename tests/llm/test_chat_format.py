@@ -48,3 +48,23 @@ def test_nulls_repeated_and_missing_rows(spark):
     assert [tuple(turn) for turn in found[1].turns] == [("", "first"), ("user", ""), ("user", "")]
     assert found[2].turns == []
     assert formatted(spark, []) == {}
+
+
+def test_further_fields_are_ignored(spark):
+    said = [{"role": role, "content": text, "name": "x", "weight": 1} for role, text in TURNS]
+    said[1].pop("name")
+    short = [{"from": "human", "value": "q", "at": None}, {"from": "gpt", "value": "a"}]
+    rows = [
+        (1, 0, json.dumps({"messages": said, "id": 7, "meta": {"role": "none", "tags": ["a"]}})),
+        (2, 0, json.dumps({"conversations": short, "prompt": "unused"})),
+        (3, 0, json.dumps({"role": "user", "text": "q", "time": 1.5})),
+        (3, 1, json.dumps({"role": "assistant", "content": "a", "messages": None})),
+        (4, 0, json.dumps({"instruction": "q", "output": "a", "source": {"url": "u"}})),
+        (5, 0, json.dumps({"messages": "no list"})),
+        (6, 0, json.dumps([1, 2])),
+    ]
+    found = formatted(spark, rows)
+    assert [tuple(turn) for turn in found[1].turns] == TURNS
+    for conversation in (2, 3, 4):
+        assert [tuple(turn) for turn in found[conversation].turns] == [("user", "q"), ("assistant", "a")]
+    assert found[5].unknown_records == found[6].unknown_records == 1

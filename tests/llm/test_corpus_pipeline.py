@@ -58,3 +58,13 @@ def test_whole_pipeline(spark, corpus):
     rows = corpus_pipeline.run(spark, tables).collect()
     assert {row.doc_id for row in rows}.isdisjoint({121, 122}) and len({row.doc_id for row in rows}) > 60
     assert all(row.decodes and row.n_tokens == len(row.piece_ids) / 4 for row in rows)
+
+
+def test_columns_of_any_name_come_back(spark, corpus):
+    docs, tables = corpus
+    names = ("row", "number", "document", "copies", "ranges", "bits", "key", "__row", "__source", "text_bits", "text_key", "place")
+    named = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    for stage in ("quality_classifier", "near_copies", "repeated_passages", "source_mix"):
+        found = STAGES[stage](spark, named, tables)
+        assert found.columns == named.columns
+        assert all(row[name] == f"{name}{row.doc_id}" for row in found.collect() for name in names)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from skywx.llm.main_text import extract_main_text, main_text
@@ -33,6 +35,7 @@ PAGES = {
     ),
     "only a form to fill in": ("<form><p>Your name <input name=a></p><p>Your mail <input type=email></p></form>", ""),
     "plain text": ("just  text\nhere", "just text here"),
+    "stray quotes": ("<body><p title=Bob's>one</p><div class=\"x\"\">two</div><p id='a' \">it's three</p></body>", "one\ntwo\nit's three"),
     "nothing": ("<nav><a>Menu</a></nav>", ""),
     "unclosed": ("<div><p>one<p>two<script>never closed", "one\ntwo"),
 }
@@ -48,3 +51,10 @@ def test_every_row_stays(spark):
     rows = [(1, None, "old"), (2, "", "old"), (2, "", "old"), (3, "<p>" + "word " * 100_000, "old")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, main_text string")).collect()
     assert sorted(len(row.main_text) for row in found) == [0, 0, 0, 499_999]
+
+
+def test_unclosed_tags_take_linear_time():
+    begun = time.perf_counter()
+    for piece in ("<a ", "</ ", "<a b=", "<a b='", "<script ", "<!-- ", "<p x=\"'", "<![ "):
+        assert main_text("<p>text</p>" + piece * 100_000) == "text"
+    assert time.perf_counter() - begun < 20
