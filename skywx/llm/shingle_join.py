@@ -227,7 +227,12 @@ def _candidates(classes: DataFrame, recall: float, seed: int) -> DataFrame:
     """Edges (id, root) between classes whose signatures look similar."""
     chance = 1 / (SIMILARITY * PLACES)
     random_places = random.Random(seed)
-    first = [(run, place) for run in range(runs_for(recall)) for place in range(PLACES) if random_places.random() < chance]
+    first = []
+    for run in range(runs_for(recall)):
+        places: list[int] = []
+        while not places:  # a run without a first path would find nothing
+            places = [place for place in range(PLACES) if random_places.random() < chance]
+        first += [(run, place) for place in places]
     step = F.explode(F.array(*[F.struct(F.lit(run).alias("run"), F.lit(place).alias("place")) for run, place in first]))
     rows = classes.select("id", "signature", step.alias("step")).select(
         "id", F.xxhash64("step.run", "step.place", F.get("signature", F.col("step.place"))).alias("path")
