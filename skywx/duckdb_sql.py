@@ -558,3 +558,47 @@ select country, city, lat, lon, count(*) as hours,
   {", ".join(f"""case when count(distinct {c}) > 1 and count(distinct case when {c} is not null then traffic end) > 1
     then round(corr(traffic, {c}), 6) end as {c}_correlation""" for c in ("temp", "humidity", "wind"))},
   avg(traffic) filter (where stormy) as storm_traffic, avg(traffic) filter (where not stormy) as clear_traffic from j group by all"""
+
+COUNTRY_TEMPERATURE_TRENDS = f"""{_SW},
+h as (select country, city, lat, lon, epoch({_RUN_HOUR}) / 86400 as day, avg(temp) as temp
+  from silver_weather where temp is not null group by all),
+c as (select *, count(*) over w as hours, avg(day) over w as mean_day, avg(temp) over w as level from h
+  window w as (partition by country, city, lat, lon)),
+levels as (select country, count(*) as cities, avg(level) as mean_temp, min(level) as coldest_city_temp, max(level) as warmest_city_temp
+  from (select distinct country, city, lat, lon, level from c) group by country)
+select l.*, (select case when max(hours) > 1 then round(sum((day - mean_day) * (temp - level)) / sum((day - mean_day) ** 2), 6) end
+  from c where c.country is not distinct from l.country) as trend_per_day from levels l"""
+
+HOURLY_RUN_HEALTH = f"""with {_OUTCOMES},
+s as (select doc_time // 3600 * 3600 as hour, count(distinct doc_name) as documents,
+    max(floor(epoch(landed_at) - doc_time))::BIGINT as max_delay_seconds, count(state) as states,
+    count(*) filter (where state is not null and len(state) >= 17 and {_bad_slots()} = 0) as good_states
+  from state_vectors group by all),
+r as (select epoch(strptime(regexp_extract(run_name, '(\\d{{8}}_\\d{{6}})', 1), '%Y%m%d_%H%M%S'))::BIGINT // 3600 * 3600 as hour,
+    count(*) as responses, count(*) filter (where outcome = 'ok') as good_responses from routed group by all),
+every as (select hour from s union select hour from r),
+hours as (select unnest(range(min(hour), max(hour) + 1, 3600)) as hour from every),
+j as (select hour, coalesce(documents, 0) as documents, max_delay_seconds, coalesce(states, 0) as states, coalesce(good_states, 0) as good_states,
+  coalesce(responses, 0) as responses, coalesce(good_responses, 0) as good_responses from hours left join s using (hour) left join r using (hour))
+select to_timestamp(hour) at time zone 'UTC' as hour_start, * exclude (hour), coalesce(max_delay_seconds >= 3600, true) as late,
+  good_states * 1000 <= states * 995 as flights_failing, good_responses * 1000 <= responses * 995 as weather_failing from j"""
+
+# Spherical triangle of start, storm and end of the path, with half-angle sines against rounding.
+STORM_AHEAD_WARNINGS = f"""with {pairs_cte()},
+storms as (select distinct run_hour, country, city, lat, lon from stations where {_STORM}),
+t as (select f.snapshot_time, f.icao24, s.country, s.city, s.lat, s.lon, f.velocity::DOUBLE * 60 / 6371000 as per_minute,
+    {_hav('f.latitude::DOUBLE', 'f.longitude::DOUBLE', 's.lat', 's.lon')} / 6371 as away,
+    atan2(sin(radians(s.lon - f.longitude::DOUBLE)) * cos(radians(s.lat)),
+      cos(radians(f.latitude::DOUBLE)) * sin(radians(s.lat))
+      - sin(radians(f.latitude::DOUBLE)) * cos(radians(s.lat)) * cos(radians(s.lon - f.longitude::DOUBLE))) - radians(f.true_track::DOUBLE) as turn
+  from flights f join hour_map using (snap_hour) join storms s on s.run_hour = station_hour
+  where icao24 is not null and true_track is not null and velocity >= 0 and not on_ground),
+a as (select *, per_minute * 60 as length, atan2(sin(away) * cos(turn), cos(away)) as nearest from t),
+d as (select *, case when nearest >= 0 and nearest <= length then abs(asin(sin(away) * sin(turn))) else away end as beside,
+  2 * asin(sqrt(least(1, sin((away - length) / 2) ** 2 + sin(away) * sin(length) * sin(turn / 2) ** 2))) as from_end from a),
+k as (select *, 6371 * least(beside, from_end) as km,
+  case when nearest >= 0 and nearest <= length then nearest when from_end < away then length else 0 end as angle from d)
+select snapshot_time, icao24, country, city, lat, lon,
+  arg_min(km, (round(km, 9), angle)) as distance_km,
+  arg_min(case when angle > 0 then angle / per_minute else 0 end, (round(km, 9), angle)) as minutes_ahead
+from k where km <= 50 group by all"""

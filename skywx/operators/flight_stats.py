@@ -8,7 +8,7 @@ values before the final count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywx.functions.geo import haversine_km
@@ -145,16 +145,24 @@ def flight_slot_quality(states: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_states(states: DataFrame) -> DataFrame:
-    """Short or unreadable states with their document name and the reason."""
-    typed = decode_slots("state")
-    unreadable = F.lit(False)
+def is_short() -> Column:
+    """Whether a state has fewer slots than it should."""
+    return F.size("state") < len(STATE_SLOTS)
+
+
+def is_unreadable() -> Column:
+    """Whether a state holds a value that is not of its slot's type."""
+    typed, unreadable = decode_slots("state"), F.lit(False)
     for i, (_, kind) in enumerate(STATE_SLOTS):
         if kind != "string":
             unreadable = unreadable | (slot_text("state", i).isNotNull() & typed[i].isNull())
-    short = F.size("state") < 17
-    return states.where(F.col("state").isNotNull() & (short | unreadable)).select(
-        "doc_name", "state", F.when(short, F.lit("short")).otherwise(F.lit("unreadable")).alias("reason")
+    return unreadable
+
+
+def quarantined_states(states: DataFrame) -> DataFrame:
+    """Short or unreadable states with their document name and the reason."""
+    return states.where(F.col("state").isNotNull() & (is_short() | is_unreadable())).select(
+        "doc_name", "state", F.when(is_short(), F.lit("short")).otherwise(F.lit("unreadable")).alias("reason")
     )
 
 

@@ -12,7 +12,19 @@ from pyspark.sql import functions as F
 
 from skywx import jobs
 from skywx.functions.timefmt import name_stamp, to_epoch_seconds
-from skywx.operators import encounters, flight_stats, gold, impact_stats, regions, routes, weather_stats
+from skywx.operators import (
+    city_plan,
+    encounters,
+    flight_stats,
+    gold,
+    impact_stats,
+    regions,
+    routes,
+    run_health,
+    storm_paths,
+    trends,
+    weather_stats,
+)
 from skywx.operators.weather import SILVER_WEATHER_COLUMNS
 from skywx.plans import incremental, layers
 from skywx.session import ensure_utc, new_work_dir
@@ -312,3 +324,38 @@ def route_storm_impact(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 def city_traffic_weather(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """How the air traffic near each city goes with its weather."""
     return routes.city_traffic_weather(jobs.silver_weather_rows(spark, tables_dir, as_of), _enriched(spark, tables_dir, as_of))
+
+
+# --------------------------------------------------------------------------- planning and monitoring
+
+
+def country_temperature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each country's cities warm or cool, and how far apart they lie."""
+    return trends.country_temperature_trends(_weather(spark, tables_dir))
+
+
+def weather_city_plan(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Places for new weather cities that would serve the most positions now without weather."""
+    return city_plan.weather_city_plan(jobs.unmatched_aircraft(spark, tables_dir), k)
+
+
+def storm_ahead_warnings(
+    spark: SparkSession, tables_dir: str, minutes: float = storm_paths.MINUTES, max_km: float = storm_paths.MAX_KM
+) -> DataFrame:
+    """Stormy cities near the path that each airborne aircraft is about to fly."""
+    t = jobs._as_of(spark, tables_dir, None)
+    return storm_paths.storm_ahead_warnings(_flights(spark, tables_dir, t), jobs.silver_weather_rows(spark, tables_dir, t), minutes, max_km)
+
+
+def hourly_run_health(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Per hour, how late and how complete the landed data was.
+
+    The report is written to ``folder`` as ``hours``, and the hours to look at
+    beside it as ``alerts``.
+    """
+    ensure_utc(spark)
+    folder = folder or new_work_dir(spark, "run-health")
+    health = run_health.hourly_run_health(landed.read_state_rows(spark, tables_dir), landed.read_weather_responses(spark, tables_dir))
+    report = layers.publish(health, f"{folder}/hours")
+    layers.replace_layer(run_health.alerts(report), f"{folder}/alerts")
+    return report

@@ -40,6 +40,9 @@ CASES = {
     "flight_efficiency": q.FLIGHT_EFFICIENCY,
     "route_storm_impact": q.ROUTE_STORM_IMPACT,
     "city_traffic_weather": q.CITY_TRAFFIC_WEATHER,
+    "country_temperature_trends": q.COUNTRY_TEMPERATURE_TRENDS,
+    "hourly_run_health": q.HOURLY_RUN_HEALTH,
+    "storm_ahead_warnings": q.STORM_AHEAD_WARNINGS,
 }
 
 
