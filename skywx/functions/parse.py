@@ -8,8 +8,11 @@ instead of raising, so one bad slot never fails a run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters a plain JSON integer / number literal may hold.
 INTEGER_CHARS = "0123456789+-"
@@ -85,3 +88,44 @@ def unwrap_choice(choice) -> Column:
     """
     c = _col(choice)
     return F.coalesce(*[c[b].cast("string") for b in CHOICE_BRANCHES])
+
+
+def _by_first_part(fields: Mapping[str, str]) -> dict[str, dict[str, str]]:
+    """Groups ``a.b`` and ``a.c`` under ``a``, with what is left of their paths."""
+    groups: dict[str, dict[str, str]] = {}
+    for path, kind in fields.items():
+        first, _, rest = path.partition(".")
+        groups.setdefault(first, {})[rest] = kind
+    return groups
+
+
+def _retyped(value: Column, data_type: T.DataType, fields: Mapping[str, str], path: str) -> Column:
+    """``value`` with the listed fields in their new types; the empty path stands for the value itself."""
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda item: _retyped(item, data_type.elementType, fields, path))
+    if "" in fields:
+        kind = fields[""]
+        return strict_typed(value, kind) if isinstance(data_type, T.StringType) else value.try_cast(kind)
+    if not isinstance(data_type, T.StructType):
+        raise ValueError(f"{path} has no fields")
+    changed = value
+    for name, inner in _by_first_part(fields).items():
+        if name not in data_type.names:
+            raise ValueError(f"no field {name} in {path}")
+        changed = changed.withField(f"`{name}`", _retyped(value.getField(name), data_type[name].dataType, inner, f"{path}.{name}"))
+    return changed
+
+
+def resolve_types(df: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Rows with the fields at the given paths, such as ``wind.speed``, in the given types.
+
+    Paths lead into structs and through arrays of them.  Text becomes a value only
+    if it is a plain literal of the type (see :func:`strict_typed`), anything else
+    gives null.  All other fields, null structs and the order of columns stay as they are.
+    """
+    columns = {}
+    for name, inner in _by_first_part(fields).items():
+        if name not in df.columns:
+            raise ValueError(f"no column {name}")
+        columns[name] = _retyped(F.col(f"`{name}`"), df.schema[name].dataType, inner, name)
+    return df.withColumns(columns)

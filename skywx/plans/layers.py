@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,11 @@ def _for_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df
 
 
+def folder_text(name: str) -> Column:
+    """The text that a folder value stands for."""
+    return F.when(F.col(name).startswith(MARK), F.substr(name, F.lit(2))).otherwise(F.col(name))
+
+
 def _keep_schema(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     if not path_exists(df.sparkSession, f"{path}/{SCHEMA_FOLDER}"):
         rows = df.sparkSession.createDataFrame([], df.schema)
@@ -97,8 +102,7 @@ def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
     rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     for field in (schema or rows.schema).fields:
         if field.metadata.get("text_folder"):
-            text = F.when(F.col(field.name).startswith(MARK), F.substr(field.name, F.lit(2))).otherwise(F.col(field.name))
-            rows = rows.withColumn(field.name, text)
+            rows = rows.withColumn(field.name, folder_text(field.name))
     return rows
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skywx import jobs, report_jobs
+from skywx.functions.parse import resolve_types
 from skywx.operators import city_plan, run_health, storm_paths, trends
 
 HOUR = 1761912000  # 2025-10-31 12:00 UTC
@@ -90,3 +91,15 @@ def test_hours_without_data_raise_every_alert(spark, sf0001):
     folder = f"{jobs.new_work_dir(spark, 'health-test')}"
     report = report_jobs.hourly_run_health(spark, sf0001, folder)
     assert spark.read.parquet(f"{folder}/alerts").count() == report.where(F.expr("late OR flights_failing OR weather_failing")).count()
+
+
+def test_nested_text_gets_the_listed_types(spark):
+    schema = "id int, `a b` struct<x:string,y:string,deep:struct<z:string>>, list array<struct<n:string,t:string>>, scores array<string>"
+    rows = [(1, ("5", "7", ("1.5",)), [("3", "x"), ("n/a", None)], ["1", " 2"]), (2, None, None, None), (3, (None, None, None), [None], [])]
+    found = resolve_types(spark.createDataFrame(rows, schema), {"a b.x": "double", "a b.deep.z": "double", "list.n": "int", "scores": "int", "id": "bigint"})
+    assert found.schema.simpleString() == (
+        "struct<id:bigint,a b:struct<x:double,y:string,deep:struct<z:double>>,list:array<struct<n:int,t:string>>,scores:array<int>>"
+    )
+    assert [tuple(row) for row in found.collect()] == [(1, (5.0, "7", (1.5,)), [(3, "x"), (None, None)], [1, None]), (2, None, None, None), (3, (None, None, None), [None], [])]
+    with pytest.raises(ValueError):
+        resolve_types(found, {"a b.missing": "int"})
