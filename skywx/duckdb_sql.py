@@ -602,3 +602,13 @@ select snapshot_time, icao24, country, city, lat, lon,
   arg_min(km, (round(km, 9), angle)) as distance_km,
   arg_min(case when angle > 0 then angle / per_minute else 0 end, (round(km, 9), angle)) as minutes_ahead
 from k where km <= 50 group by all"""
+
+_IMPACT = f"select {_EVENT_DATE} as date, country, city, count(*) as n, count(*) filter (where {_STORM}) as storm from enriched group by all"
+_ON_TIME = f"""(select * from weather_reports where {_FILE_STAMP} // 3600 - (select min({_FILE_STAMP}) // 3600 from weather_reports) not between 6 and 11)"""
+
+STORM_IMPACT_CORRECTION = f"""with before as (with {enriched_cte().replace("from weather_reports", f"from {_ON_TIME}")} {_IMPACT}),
+after as ({_EN} {_IMPACT}),
+sides as (select *, 1 as old from before union all select *, 0 from after),
+sums as (select date, country, city, coalesce(sum(n) filter (where old = 1), 0) as old_count, coalesce(sum(n) filter (where old = 0), 0) as new_count,
+  coalesce(sum(storm) filter (where old = 1), 0) as old_storm, coalesce(sum(storm) filter (where old = 0), 0) as new_storm from sides group by all)
+select * from sums where old_count <> new_count or old_storm <> new_storm"""

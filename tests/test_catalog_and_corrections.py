@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from skywx import jobs, table_jobs, upsert_jobs
+from compare import assert_same_rows, duckdb_frame
+from skywx import duckdb_sql, jobs, table_jobs, upsert_jobs
 from skywx.functions.timefmt import to_epoch_seconds
-from skywx.plans import catalog, layers
+from skywx.operators import gold, spatial
+from skywx.operators.weather import with_run_hour
+from skywx.plans import catalog, corrections, layers
 
 RUNS = ("2025-10-31 12:00:00", "2025-11-03 00:00:00")
 
@@ -40,3 +44,36 @@ def test_partitions_added_later_appear_after_registering_again(spark):
     layers.append_layer(spark.createDataFrame([("A", 1)], "country string, n int"), other, ["country"])
     catalog.register_table(spark, name, other, ["country"])
     assert spark.table(name).count() == 1 and layers.read_layer(spark, path).agg(F.sum("n")).first()[0] == 3
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_correction_matches_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = upsert_jobs.storm_impact_correction(spark, folder)
+    assert_same_rows(found, duckdb_frame(folder, duckdb_sql.STORM_IMPACT_CORRECTION), found.columns)
+
+
+def test_stopped_correction_run_again_gives_the_tables_of_a_full_run(spark, sf0001, monkeypatch):
+    run = jobs.flight_run_instant(spark, sf0001)
+    flights, weather = jobs.silver_flight_rows(spark, sf0001, run), jobs.silver_weather_rows(spark, sf0001, run)
+    hours = sorted(row.run_hour for row in with_run_hour(weather).select("run_hour").distinct().collect())
+    late = hours[6:12]
+    tables = corrections.CorrectableTables(spark, jobs.new_work_dir(spark, "correction-test"))
+    on_time = with_run_hour(weather).where(~F.col("run_hour").isin(late)).drop("run_hour")
+    tables.write(flights, on_time, corrections.snapshot_hours(flights), run)
+    affected = corrections.affected_hours(flights, weather, late)
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables.impact_shares, "write_hours", stop)
+        with pytest.raises(RuntimeError):
+            tables.write(flights, weather, affected, run)
+    full = spatial.enrich(flights, weather, run)
+    for _ in range(2):  # the second time, nothing is left to correct
+        tables.write(flights, weather, affected, run)
+        impact, expected = tables.storm_impact(), gold.storm_impact(full, run).drop("timestamp")
+        assert impact.exceptAll(expected).isEmpty() and expected.exceptAll(impact).isEmpty()
+        history = tables.flight_weather.read().drop("snap_hour", "version")
+        assert history.exceptAll(gold.flight_weather(full, run)).isEmpty() and history.count() == full.count()
