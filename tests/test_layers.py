@@ -47,3 +47,14 @@ def test_hotspot_report_runs_as_sql_over_the_registered_layer(spark, sf0001):
     df = jobs.storm_hotspots(spark, sf0001)
     assert spark.catalog.tableExists("silver_enriched")
     assert df.columns == ["normal_date", "country", "city", "total_flights", "storm"]
+
+
+RUN_COLUMNS = {"processing_date", "year", "month", "day", "timestamp", "timestamp_ist"}
+
+
+@pytest.mark.parametrize("name", ["enrich_new_flights", "storm_impact_upsert", "flight_weather_append"])
+def test_fewer_longer_runs_give_the_same_matches(spark, sf0001, name):
+    module, sql = CASES[name]
+    hourly = jobs.hourly_run_instants(spark, sf0001)
+    got = getattr(module, name)(spark, sf0001, runs=[hourly[len(hourly) // 3], hourly[len(hourly) // 2], hourly[-1]])
+    assert_same_rows(got, duckdb_frame(sf0001, sql), [column for column in got.columns if column not in RUN_COLUMNS])
