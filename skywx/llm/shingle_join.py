@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from skywx.llm.batches import slices
 from skywx.llm.repeated_passages import fingerprints, forget_words, join_texts
-from skywx.llm.storage import join_ids, stored
+from skywx.llm.storage import growing, join_ids, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -102,7 +102,7 @@ def in_blocks(rows: DataFrame, key: str, most: int) -> DataFrame:
     Each two rows of a key meet in one pair of blocks, with at most about ``most`` rows a block.
     """
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / most).alias("blocks"))
-    dealt = rows.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")))
+    dealt = rows.join(growing(sizes), key).withColumn("block", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")))
     other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return other.select(
         *rows.columns,
@@ -212,9 +212,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("root").alias("id"), F.col("id").alias("root")))
         least = both.groupBy("id").agg(F.least(F.min("root"), F.col("id")).alias("least"))
-        edges = both.join(least, "id").where("root > id").select(F.col("root").alias("id"), F.col("least").alias("root")).distinct()
+        edges = both.join(growing(least), "id").where("root > id").select(F.col("root").alias("id"), F.col("least").alias("root")).distinct()
         least = edges.groupBy("id").agg(F.min("root").alias("least"))
-        smaller = edges.join(least, "id")
+        smaller = edges.join(growing(least), "id")
         edges = smaller.select("id", F.col("least").alias("root")).union(smaller.where("root != least").select(F.col("root").alias("id"), F.col("least").alias("root")))
         edges = stored(edges.distinct(), "join-edges")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "root"))).first()
@@ -240,10 +240,10 @@ def _candidates(classes: DataFrame, recall: float, seed: int) -> DataFrame:
     found = None
     for taken in range(1, STEPS + 1):
         sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        rows = stored(rows.join(sizes, "path"), "join-paths")
+        rows = stored(rows.join(growing(sizes), "path"), "join-paths")
         last = taken == STEPS
         ready = rows if last else rows.where(F.col("size") <= BUCKET_ROWS)
-        pairs = in_blocks(ready.select("path", "id"), "path", BUCKET_ROWS).join(classes.select("id", "signature"), "id")
+        pairs = in_blocks(ready.select("path", "id"), "path", BUCKET_ROWS).join(growing(classes.select("id", "signature")), "id")
         edges = stored(map_pairs(pairs.select("pair", "side", "id", "signature"), _similar_signatures, "id long, root long").distinct(), "join-candidates")
         found = edges if found is None else found.union(edges)
         large = rows.where(F.col("size") > BUCKET_ROWS)
@@ -254,7 +254,7 @@ def _candidates(classes: DataFrame, recall: float, seed: int) -> DataFrame:
             lambda place: F.pmod(F.xxhash64("path", place), F.lit(1 << 20)) < int(chance * (1 << 20)),
         )
         rows = (
-            large.join(classes.select("id", "signature"), "id")
+            large.join(growing(classes.select("id", "signature")), "id")
             .select("id", "path", "signature", F.explode(places).alias("place"))
             .select("id", F.xxhash64("path", "place", F.get("signature", F.col("place"))).alias("path"))
         )
@@ -292,13 +292,13 @@ def similar_texts(docs: DataFrame, document: str = "doc_id", text: str = "text",
     members = reached.select("id", F.col("root").alias("group")).union(reached.select(F.col("root").alias("id"), F.col("root").alias("group")).distinct())
     members = stored(members, "join-members")
     sets = stored(_with_shingles(join_ids(rows, members.select("id"), "id").dropDuplicates(["id"])), "join-shingles")
-    pairs = in_blocks(members, "group", GROUP_ROWS).join(sets, "id")
+    pairs = in_blocks(members, "group", GROUP_ROWS).join(growing(sets), "id")
     compared = stored(map_pairs(pairs.select("pair", "side", "id", "shingles"), _similar_shingles, "id long, root long, links long"), "join-links")
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(compared.select("id", "root"))
-    known = classes.join(links, "id", "left").join(groups, "id", "left").select("digest", F.col("id").alias("text_id"), "copies", "links", "root")
-    result = signed.select("id", "digest").join(known, "digest").drop("digest")
-    alone = rows.select("id").join(signed.select("id"), "id", "left_anti")
+    known = classes.join(growing(links), "id", "left").join(growing(groups), "id", "left").select("digest", F.col("id").alias("text_id"), "copies", "links", "root")
+    result = signed.select("id", "digest").join(growing(known), "digest").drop("digest")
+    alone = rows.select("id").join(growing(signed.select("id")), "id", "left_anti")
     return result.select(
         F.col("id").alias("document"),
         F.coalesce("root", "text_id").alias("group_id"),

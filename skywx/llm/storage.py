@@ -29,6 +29,14 @@ def whole_rows(docs: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
 
 
+def growing(frame: DataFrame) -> DataFrame:
+    """A side of a join that grows with the texts, so that it's never gathered on the driver for a broadcast.
+
+    Files of packed numbers look small enough for that, but take many times their size in memory.
+    """
+    return frame.hint("merge")
+
+
 def join_ids(docs: DataFrame, ids: DataFrame, on: str = "doc_id", how: str = "inner") -> DataFrame:
     """Joins texts with rows of ids and numbers, which spares the texts a shuffle where the rows are few."""
     few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS

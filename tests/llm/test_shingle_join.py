@@ -51,3 +51,10 @@ def test_one_document_of_each_group_stays(spark, documents, words):
     assert keep_one_of_similar(documents([])).count() == 0
     repeated = similar_texts(documents([(1, "same row here"), (1, "same row here")])).collect()
     assert [tuple(row) for row in repeated] == [(1, 1, 1, 2, 0)] * 2
+
+
+def test_tables_that_grow_are_not_broadcast(spark, documents, words, capsys):
+    text = words(100)
+    similar_texts(documents([" ".join(text), " ".join([*text, "end"]), "other words"])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
