@@ -25,15 +25,15 @@ def release_memory() -> None:
         trim(0)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into consecutive slices bounded by the bytes of one text column (a struct's first field)."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into consecutive slices of at most ``most`` bytes of one text column (a struct's first field)."""
     texts = batch.column(column)
     if pa.types.is_struct(texts.type):
         texts = texts.field(0)
     lengths = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_pylist()
     start = held = 0
     for row, length in enumerate(lengths):
-        if row > start and (held + length > SLICE_BYTES or row - start >= SLICE_ROWS):
+        if row > start and (held + length > most or row - start >= SLICE_ROWS):
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += length

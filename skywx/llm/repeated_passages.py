@@ -24,10 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.llm.batches import release_memory, slices, with_columns
-from skywx.llm.storage import join_lists, stored, whole_rows
+from skywx.llm.storage import growing, join_lists, stored, whole_rows
 
 WINDOW = 50
 ROUNDS = 4
+#: Text bytes whose windows are named at once; the numbers beside them take about 20 times as much memory.
+WINDOW_BYTES = 1 << 20
 #: Words whose hashes a worker process remembers.
 REMEMBERED = 150_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -144,7 +146,7 @@ def symbol_names(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", WINDOW_BYTES):
                 symbols, starts = join_texts(part.column("text").to_pylist())
                 places, texts = whole_windows(starts)
                 names = window_names(symbols, places)
@@ -162,7 +164,7 @@ def window_fingerprints(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", WINDOW_BYTES):
                 symbols, starts = join_texts(part.column("text").to_pylist())
                 places, texts = whole_windows(starts)
                 shared = np.unique(part.column("names").flatten().to_numpy())
@@ -198,9 +200,9 @@ def repeated_ranges(docs: DataFrame, document: str = "doc_id", text: str = "text
     """
     rows = docs.select(F.col(f"`{document}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text")).dropna()
     names = stored(symbol_names(rows), "passage-names")
-    shared = names.join(_shared(names, "name").select("name"), "name").groupBy("id").agg(F.collect_set("name").alias("names"))
+    shared = names.join(growing(_shared(names, "name").select("name")), "name").groupBy("id").agg(F.collect_set("name").alias("names"))
     prints = stored(window_fingerprints(join_lists(rows, stored(shared, "passage-shared"), "id", "names")), "passage-prints")
-    later = prints.join(_shared(prints, "print"), "print").where("id > first_id")
+    later = prints.join(growing(_shared(prints, "print")), "print").where("id > first_id")
     places = later.groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("places"))
     return stored(places.select(F.col("id").alias("document"), _ranges(F.col("places")).alias("ranges")), "passage-ranges")
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from skywx.llm import repeated_passages
 from skywx.llm.repeated_passages import WINDOW, cut_words, remove_repeated_passages, window_names
 
 
@@ -71,3 +73,31 @@ def test_window_names_depend_on_the_window_alone():
 def test_cut_keeps_white_space_around():
     assert cut_words("a\nb c\td", [1, 3]) == ("a\nd", 4, 2)
     assert cut_words("a é c", [0, 2, 2, 3]) == ("", 3, 3)
+
+
+def test_shared_windows_are_not_broadcast(spark, documents, words, monkeypatch):
+    shared = words(60)
+    plans = []
+    store = repeated_passages.stored
+    monkeypatch.setattr(repeated_passages, "stored", lambda frame, name: plans.append(frame._jdf.queryExecution().toString()) or store(frame, name))
+    found = repeated_passages.repeated_ranges(documents([" ".join(shared), " ".join(["new", *shared])])).collect()
+    assert [(row.document, row.ranges) for row in found] == [(2, [1, 61])]
+    joins = [plan for plan in plans if "SortMergeJoin" in plan]
+    assert len(joins) == 2 and not any("BroadcastHashJoin" in plan for plan in joins)
+
+
+def test_windows_are_named_in_small_slices(words, monkeypatch):
+    sizes = []
+    name = repeated_passages.window_names
+    monkeypatch.setattr(repeated_passages, "window_names", lambda symbols, places: sizes.append(len(symbols)) or name(symbols, places))
+    text = " ".join(words(60_000))
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 4], "text": [text] * 4})
+
+    class Docs:
+        """Runs the function on one batch in this process."""
+
+        def mapInArrow(self, run, schema):
+            return list(run(iter([batch])))
+
+    assert repeated_passages.symbol_names(Docs())
+    assert len(sizes) == 2 and max(sizes) * 5 < 2 * repeated_passages.WINDOW_BYTES
