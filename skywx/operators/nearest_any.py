@@ -3,41 +3,43 @@
 Comparing every position with every station of its hour would be a cross
 product.  Instead positions and stations are placed on the unit sphere, where
 great-circle order equals straight-line (chord) order, and searched level by
-level on 3-D grids of growing cube size ``s``:
-
-* each station is copied to the 27 cubes around its own; a position joins the
-  stations of its cube on ``(station_hour, cube)``, so it sees every station of
-  the 3 x 3 x 3 block around it;
-* any station outside that block is more than ``s`` away in chord length, so a
-  best candidate closer than that is the true nearest and the position is
-  settled; the others go on to the next, coarser level;
+level on 3-D grids of cubes, with growing reach:
+
+* each station is copied to the cubes within the level's reach of it; a position is
+  compared with the stations of its cube, so it sees every station within reach;
+* a best candidate closer than the reach is the true nearest and the position is
+  settled; the others go on to the next, farther level;
 * positions that no level settles lie far from every station.  For these the
   occupied cubes of positions and stations are compared first: a cube of
   stations is kept only if its nearest corner may be closer than the farthest
   corner of some other one.  The stations of the kept cubes hold the nearest.
 
 Each level's settled answers are checkpointed to cut the lineage, and the
-search stops once no position is pending; most positions settle at the
-first, finest level, where candidates are few.
+search stops once no position is pending; most positions settle at the first level.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywx.functions.geo import chord_to_km, haversine_km, unit_vector
 from skywx.operators.flights import positioned
+from skywx.operators.nearest_spots import nearest_in_tiles
 from skywx.session import checkpoint_root
 from skywx.operators.ranking import materialized, top_per_group
 from skywx.operators.spatial import HourMap, nearest_order, stations_of
 from skywx.operators.weather import with_run_hour
 
-# Cube edge lengths in unit-sphere chord units, finest first.
-LEVELS = (0.02, 0.1, 0.5)
+# Reach of each level in unit-sphere chord units, nearest first, and the cubes' edge length in reaches.
+LEVELS = (0.05, 0.25)
+CUBE_REACHES = 4
 # Cube edge lengths for positions and stations that are far apart.
 FAR_POSITIONS, FAR_STATIONS = 0.1, 0.25
-POSITION_KEYS = ["station_hour", "snapshot_time", "latitude", "longitude"]
+POSITION_KEYS = ["station_hour", "latitude", "longitude"]
+CUBE = ["station_hour", "_cx", "_cy", "_cz"]
 _MARGIN_KM = 1e-6
 
 
@@ -50,31 +52,18 @@ def _with_xyz(df: DataFrame, lat: str, lon: str) -> DataFrame:
     return df.withColumn("_x", x).withColumn("_y", y).withColumn("_z", z)
 
 
-def _station_cubes(stations: DataFrame, size: float) -> DataFrame:
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    return (
-        stations.withColumn("_dx", F.explode(offsets))
-        .withColumn("_dy", F.explode(offsets))
-        .withColumn("_dz", F.explode(offsets))
-        .withColumn("_cx", _cube(F.col("_x"), size) + F.col("_dx"))
-        .withColumn("_cy", _cube(F.col("_y"), size) + F.col("_dy"))
-        .withColumn("_cz", _cube(F.col("_z"), size) + F.col("_dz"))
-        .drop("_dx", "_dy", "_dz", "_x", "_y", "_z")
-    )
-
-
-def _best_at_level(positions: DataFrame, stations: DataFrame, size: float) -> DataFrame:
-    p = (
-        positions.withColumn("_cx", _cube(F.col("_x"), size))
-        .withColumn("_cy", _cube(F.col("_y"), size))
-        .withColumn("_cz", _cube(F.col("_z"), size))
-    )
-    s = _station_cubes(stations, size)
-    pairs = p.join(s, ["station_hour", "_cx", "_cy", "_cz"]).withColumn(
+def _best_at_level(positions: DataFrame, stations: DataFrame, reach: float) -> DataFrame:
+    size, margin = CUBE_REACHES * reach, reach * 1.000001
+    p, s = positions, stations.select("station_hour", "lat", "lon", "_x", "_y", "_z")
+    for axis, cube in zip(("_x", "_y", "_z"), CUBE[1:]):
+        p = p.withColumn(cube, _cube(F.col(axis), size))
+        s = s.withColumn(cube, F.explode(F.sequence(_cube(F.col(axis) - margin, size), _cube(F.col(axis) + margin, size))))
+    spots = nearest_in_tiles(p.drop("_x", "_y", "_z"), s.drop("_x", "_y", "_z"), CUBE, math.inf)
+    pairs = spots.join(stations.drop("_x", "_y", "_z"), ["station_hour", "lat", "lon"]).withColumn(
         "distance_km", haversine_km("latitude", "longitude", "lat", "lon")
     )
     best = top_per_group(pairs, POSITION_KEYS, nearest_order(), 1)
-    return best.withColumn("_settled", F.col("distance_km") < F.lit(chord_to_km(size) - _MARGIN_KM))
+    return best.withColumn("_settled", F.col("distance_km") < F.lit(chord_to_km(reach) - _MARGIN_KM))
 
 
 def _in_cubes(df: DataFrame, size: float, name: str) -> DataFrame:
@@ -116,10 +105,10 @@ def nearest_station_any_distance(flights: DataFrame, weather: DataFrame, levels=
     )
     pending = positions.checkpoint(eager=True)
     settled = []
-    for size in levels:
-        best = _best_at_level(pending, st, size).checkpoint(eager=True)
+    for reach in levels:
+        best = _best_at_level(pending, st, reach).checkpoint(eager=True)
         done = best.where(F.col("_settled"))
-        settled.append(done.drop("_settled", "_cx", "_cy", "_cz", "_x", "_y", "_z"))
+        settled.append(done.drop("_settled"))
         pending = pending.join(done.select(*POSITION_KEYS), POSITION_KEYS, "left_anti")
         if pending.isEmpty():
             break
@@ -128,6 +117,6 @@ def nearest_station_any_distance(flights: DataFrame, weather: DataFrame, levels=
     per_position = settled[0]
     for more in settled[1:]:
         per_position = per_position.unionByName(more)
-    rows = f.select("icao24", *POSITION_KEYS).distinct().join(per_position, POSITION_KEYS)
+    rows = f.select("icao24", "snapshot_time", *POSITION_KEYS).distinct().join(per_position, POSITION_KEYS)
     best_rows = top_per_group(rows, ["icao24", "snapshot_time"], nearest_order(), 1)
     return best_rows.select("icao24", "snapshot_time", "latitude", "longitude", "city", "country", "lat", "lon", "distance_km")

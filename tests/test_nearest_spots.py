@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from skywx.functions.geo import haversine_km
 from skywx.operators import spatial
+from skywx.operators.nearest_spots import nearest_in_tiles
 from test_edge_cases import _flights, _station
 
 KEYS = ("icao24", "snapshot_time")
@@ -40,3 +43,13 @@ def test_nearest_pairs_do_not_grow_with_the_stations_in_the_box(busy):
     flights, weather = busy
     assert spatial.box_pairs(flights, weather).count() > 30 * flights.count()
     assert spatial.nearest_pairs(flights, weather).count() < 1.5 * flights.count()
+
+
+def test_one_tile_without_a_box_gives_the_nearest_station_alone(busy):
+    flights, weather = busy
+    positions = flights.where("abs(latitude) < 80").select(F.lit(0).cast("long").alias("station_hour"), "latitude", "longitude").distinct()
+    stations = weather.select(F.lit(0).cast("long").alias("station_hour"), "lat", "lon").distinct()
+    found = nearest_in_tiles(positions, stations, ["station_hour"], math.inf)
+    pairs = positions.join(stations, "station_hour").withColumn("km", haversine_km("latitude", "longitude", "lat", "lon"))
+    nearest = pairs.groupBy("latitude", "longitude").agg(F.min_by(F.struct("lat", "lon"), "km").alias("spot")).select("latitude", "longitude", "spot.*")
+    assert sorted(found.drop("station_hour").collect()) == sorted(nearest.collect())
