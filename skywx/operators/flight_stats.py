@@ -35,18 +35,23 @@ def aircraft_density_grid(flights: DataFrame) -> DataFrame:
     ).agg(F.count_distinct("icao24").alias("aircraft"), F.count(F.lit(1)).alias("positions"))
 
 
+def rows_of_repeated_addresses(flights: DataFrame) -> DataFrame:
+    """The rows of addresses reported more than once in their snapshot, with the number of ``rows``."""
+    keys = ["snapshot_time", "icao24"]
+    counts = flights.where(F.col("icao24").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return flights.join(counts.where(F.col("rows") > 1), keys)
+
+
 def repeated_addresses_per_snapshot(flights: DataFrame) -> DataFrame:
-    """Addresses reported more than once in one snapshot."""
+    """Addresses reported more than once in one snapshot.
+
+    Most addresses are reported once, so their positions and callsigns are never gathered.
+    """
     pos = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.struct("latitude", "longitude"))
     return (
-        flights.where(F.col("icao24").isNotNull())
-        .groupBy("snapshot_time", "icao24")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(pos).alias("distinct_positions"),
-            F.count_distinct("callsign").alias("callsigns"),
-        )
-        .where(F.col("rows") > 1)
+        rows_of_repeated_addresses(flights)
+        .groupBy("snapshot_time", "icao24", "rows")
+        .agg(F.count_distinct(pos).alias("distinct_positions"), F.count_distinct("callsign").alias("callsigns"))
     )
 
 
