@@ -30,7 +30,7 @@ from skywx.operators.flights import positioned
 from skywx.operators.nearest_spots import nearest_in_tiles
 from skywx.session import checkpoint_root
 from skywx.operators.ranking import materialized, top_per_group
-from skywx.operators.spatial import HourMap, nearest_order, stations_of
+from skywx.operators.spatial import HourMap, first_at_spot, nearest_order, stations_of
 from skywx.operators.weather import with_run_hour
 
 # Reach of each level in unit-sphere chord units, nearest first, and the cubes' edge length in reaches.
@@ -100,7 +100,7 @@ def nearest_station_any_distance(flights: DataFrame, weather: DataFrame, levels=
     hours = HourMap(with_run_hour(weather))
     f = hours.attach(positioned(flights))
     positions = _with_xyz(materialized(f.select(*POSITION_KEYS).distinct()), "latitude", "longitude")
-    st = _with_xyz(hours.used_stations(stations), "lat", "lon").select(
+    st = _with_xyz(first_at_spot(hours.used_stations(stations), 1), "lat", "lon").select(
         "station_hour", "city", "country", "lat", "lon", "weather", "timestamp_sil", "_x", "_y", "_z"
     )
     pending = positions.checkpoint(eager=True)

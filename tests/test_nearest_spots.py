@@ -45,6 +45,18 @@ def test_nearest_pairs_do_not_grow_with_the_stations_in_the_box(busy):
     assert spatial.nearest_pairs(flights, weather).count() < 1.5 * flights.count()
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_places_reported_many_times_do_not_repeat_positions(busy, k):
+    flights, weather = busy
+    often = weather.crossJoin(weather.sparkSession.range(20).select("id"))
+    often = often.withColumn("city", F.concat_ws("-", "city", F.lpad("id", 2, "0"))).drop("id")
+    pairs = spatial.nearest_pairs(flights, often, k)
+    assert pairs.count() < 1.5 * k * k * flights.count()
+    columns = ["icao24", "rank", "city", F.round("distance_km", 9)]
+    every = spatial.rank_candidates(spatial.box_pairs(flights, often), KEYS, k).select(*columns)
+    assert sorted(spatial.rank_candidates(pairs, KEYS, k).select(*columns).collect()) == sorted(every.collect())
+
+
 def test_one_tile_without_a_box_gives_the_nearest_station_alone(busy):
     flights, weather = busy
     positions = flights.where("abs(latitude) < 80").select(F.lit(0).cast("long").alias("station_hour"), "latitude", "longitude").distinct()
