@@ -10,7 +10,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 #: Text bytes and rows that one slice holds at most; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
@@ -18,7 +18,7 @@ SLICE_ROWS = 2000
 
 
 def release_memory() -> None:
-    """Gives freed memory back to the system at the end of a task, as worker processes live on."""
+    """Gives freed memory back to the system, as worker processes live on."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
     if trim:
@@ -52,20 +52,29 @@ def with_columns(
     """
     names = {name.lower() for name in added.names}
     kept = [field for field in docs.schema.fields if field.name.lower() not in names]
-    value = F.col(f"`{text}`")
-    if not isinstance(docs.schema[text].dataType, (BinaryType, StructType)):
-        value = value.cast("string")
+    value, kind = F.col(f"`{text}`"), docs.schema[text].dataType
     # Numbered names inside, since any name may come in.
-    passed = docs.select(*[F.col(f"`{field.name}`").alias(f"kept{at}") for at, field in enumerate(kept)], value.alias("source"))
+    passed = {f"kept{at}": F.col(f"`{field.name}`") for at, field in enumerate(kept)}
     kept_names = [field.name for field in kept]
+    if text in kept_names and isinstance(kind, (StringType, BinaryType, StructType)):
+        source = f"kept{kept_names.index(text)}"  # texts that stay are not passed twice
+    else:
+        source = "source"
+        passed[source] = value if isinstance(kind, (BinaryType, StructType)) else value.cast("string")
+
+    def extended(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch, source):
+            columns = [*part.columns[: len(kept)], *compute(part.column(source))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept_names, *added.names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "source"):
-                columns = [*part.columns[:-1], *compute(part.column("source"))]
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept_names, *added.names])
+            yield from extended(batch)
+            del batch  # freed before the next one is read
+            release_memory()
         if finish:
             finish()
         release_memory()
 
-    return passed.mapInArrow(run, StructType(kept + from_arrow_schema(added).fields))
+    rows = docs.select(*[column.alias(name) for name, column in passed.items()])
+    return rows.mapInArrow(run, StructType(kept + from_arrow_schema(added).fields))
