@@ -7,6 +7,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skywx.operators.encounters import close_encounters
@@ -111,3 +112,18 @@ def test_merged_files_hold_every_row_once(spark, sf0001, monkeypatch):
     incremental.ingest_flights(states, f"{path}/table", f"{path}/progress", last)
     assert len(rows()) == states.where("state IS NOT NULL").count() == layers.read_layer(spark, f"{path}/table").count()
     assert table.compact() and set(files().values()) == {1} and len(rows()) == states.where("state IS NOT NULL").count()
+
+
+def test_merged_files_are_written_without_sorting_their_rows(spark, tmp_path, monkeypatch):
+    path, setting = f"{tmp_path}/table", "spark.sql.maxConcurrentOutputFileWriters"
+    for run in (1, 2):
+        rows = spark.range(10).selectExpr("id", "2025 AS year", "id % 2 AS month", f"{run} AS run")
+        layers.append_layer(rows, path, ["year", "month", "run"])
+    open_files = {}
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *rest: open_files.update({to: spark.conf.get(setting, "0")}) or write(self, to, *rest))
+    table = CompactedLayer(spark, path)
+    assert table.compact() and table.read().count() == 20
+    # Spark sorts by partition unless a task may write several files at once.
+    assert int(open_files[table.merged_path]) > 1
+    assert spark.conf.get(setting, "0") == "0"
